@@ -82,7 +82,10 @@ CURATED_ARTICLES_SQL = r"""
 WITH latest AS (
     SELECT * FROM landed_articles
     WHERE id <> -1
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch DESC, landed_at DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id
+        ORDER BY batch DESC, landed_at DESC, title, url, summary, source_country, authors, publish_time NULLS LAST
+    ) = 1
 )
 SELECT array_to_string(l.authors, ',') AS authors,
        l.id,

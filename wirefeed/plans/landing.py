@@ -196,7 +196,10 @@ _VALID_TIME = r"regexp_matches(publish_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{
 
 _KEPT = """
 SELECT * FROM landed_articles WHERE id <> -1
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch DESC, landed_at DESC) = 1
+QUALIFY row_number() OVER (
+        PARTITION BY id
+        ORDER BY batch DESC, landed_at DESC, title, url, summary, source_country, authors, publish_time NULLS LAST
+    ) = 1
 """
 
 COMPACT_LANDING_STORE_SQL = "SELECT DISTINCT * FROM landed_articles"
