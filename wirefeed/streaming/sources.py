@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from wirefeed.catalog import table_path
 from wirefeed.sinks.files import JSON_LINES
 
 
@@ -35,5 +36,16 @@ def file_stream(
 def table_stream(
     spark: SparkSession, root: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream over the files of one stored table in a folder of tables."""
+    """A stream over the files of one stored table in a folder of tables.
+
+    A table stored as a folder of part files is streamed as that folder; a
+    table stored as one file is streamed from the tables folder, restricted
+    to that file name.
+    """
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     return file_stream(spark, root, schema, file_glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
