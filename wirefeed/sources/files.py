@@ -57,7 +57,8 @@ def scan_evolved(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
 def read_landing_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read the landing store (JSON Lines partitioned by ``batch``) with a declared schema.
 
-    ``batch`` comes back from the folder names with its declared type; an
-    empty store gives no rows but every column.
+    ``batch`` comes back from the folder names with its declared type, and
+    columns keep the declared order; an empty store gives no rows but every
+    column.
     """
-    return scan_json_schema(spark, path, schema)
+    return scan_json_schema(spark, path, schema).select(*schema.fieldNames())
