@@ -144,7 +144,9 @@ def test_stratified_sample_bounds_and_reproducible(spark, tables):
         assert abs(k - 0.1 * total) <= _bound(total, 0.1)
 
 
-def test_country_model_predicts_known_codes(spark, tables, scratch):
+def test_country_model_predicts_known_codes(spark, data_dir, scratch):
+    # At sf0.1 outlets repeat enough for a url-based model; see the notes for sf0.01.
+    tables = f"{data_dir}/sf0.1"
     out = lookups.infer_missing_country(spark, tables, model_path=f"{scratch}/model")
     codes = {r[0].lower() for r in lookups.catalog.country_codes(spark, tables).select("Code").collect()}
     rows = out.collect()
@@ -152,7 +154,7 @@ def test_country_model_predicts_known_codes(spark, tables, scratch):
     assert len(rows) == unmatched
     assert all(r["predicted_code"] in codes and 0.0 <= r["confidence"] <= 1.0 for r in rows)
     accuracy = spark.read.json(f"{scratch}/model/held_out_accuracy").first()["accuracy"]
-    assert accuracy > 0.5
+    assert accuracy >= 0.80
     from pyspark.ml import PipelineModel
 
     assert PipelineModel.load(f"{scratch}/model/model") is not None
