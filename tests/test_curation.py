@@ -113,3 +113,16 @@ def test_compaction_keeps_curation(spark, tables):
 def test_title_upper_case_is_full_unicode(spark):
     df = spark.createDataFrame([("straße ﬁsh",)], "t string")
     assert df.select(F.upper("t")).first()[0] == "STRASSE FISH"
+
+
+def test_small_operators(spark):
+    from wirefeed.operators.dedup import dedup_by_key, lowercase_columns, register_view, union_batches
+
+    a = spark.createDataFrame([(1, "x", 1), (1, "y", 2)], "ID long, Title string, batch int")
+    b = spark.createDataFrame([(1, "x")], "ID long, Title string")
+    assert lowercase_columns(a).columns == ["id", "title", "batch"]
+    assert union_batches(a, b).count() == 3
+    assert dedup_by_key(a, ["ID"]).count() == 1
+    assert dedup_by_key(a, ["ID"], [F.col("batch").desc()]).first()["Title"] == "y"
+    register_view(a, "batches_view")
+    assert spark.sql("SELECT count(*) FROM batches_view").first()[0] == 2

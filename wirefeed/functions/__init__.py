@@ -13,6 +13,7 @@ from wirefeed.functions.text import (
     NOT_GIVEN,
     clean_text,
     default_unmatched,
+    join_authors,
     lower_code,
     search_text,
     strip_unicode,
@@ -33,6 +34,7 @@ __all__ = [
     "clean_text_value",
     "default_unmatched",
     "id_kind",
+    "join_authors",
     "is_json_null",
     "lower_code",
     "member",

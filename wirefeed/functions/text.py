@@ -63,3 +63,8 @@ def search_text(query: str) -> str:
     if query is None or not 3 <= len(query) <= 100:
         raise ValueError("search text must be 3 to 100 characters long")
     return query
+
+
+def join_authors(col: Column, sep: str = ",") -> Column:
+    """Join an authors list with a bare separator; ``[]`` gives ``""`` and NULL stays NULL."""
+    return F.array_join(col, sep)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirefeed.functions.text import NOT_GIVEN, lower_code, upper_title
+from wirefeed.functions.text import NOT_GIVEN, join_authors, lower_code, upper_title
 from wirefeed.functions.times import cast_publish_time
 from wirefeed.operators.dedup import filter_valid_id, latest_per_key
 from wirefeed.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, join_lookup
@@ -25,7 +25,7 @@ def latest_landed(landed: DataFrame) -> DataFrame:
 def shape_curated(latest: DataFrame) -> DataFrame:
     """Reformat kept landed rows into curated columns, except the country name."""
     return latest.select(
-        F.array_join("authors", ",").alias("authors"),
+        join_authors(F.col("authors")).alias("authors"),
         F.col("id"),
         cast_publish_time(F.col("publish_time")).alias("publish_time"),
         lower_code(F.col("source_country")).alias("source_country"),

@@ -41,3 +41,30 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     copies collapse before the shuffle.
     """
     return df.distinct()
+
+
+def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None) -> DataFrame:
+    """One row per key.
+
+    Without ``order_by`` any row of the key may survive (``dropDuplicates``,
+    combined map-side); with it, the first row in that order survives.
+    """
+    if order_by is None:
+        return df.dropDuplicates(list(keys))
+    return latest_per_key(df, keys, order_by)
+
+
+def union_batches(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Bag union of two crawl batches, duplicates kept; columns are matched by name."""
+    return new.unionByName(old, allowMissingColumns=True)
+
+
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to lower case."""
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
+def register_view(df: DataFrame, name: str = "source_table") -> DataFrame:
+    """Expose ``df`` to SQL under ``name`` for this session."""
+    df.createOrReplaceTempView(name)
+    return df

@@ -82,6 +82,15 @@ def clean_article(article: Column) -> list[Column]:
     ]
 
 
+def normalize_articles(raw: DataFrame, article: str = "article") -> DataFrame:
+    """Clean a DataFrame of raw article variants into the landed fields; drops no rows.
+
+    Other columns of ``raw`` are kept in front of the cleaned fields.
+    """
+    keep = [c for c in raw.columns if c != article]
+    return raw.select(*keep, *clean_article(F.col(article)))
+
+
 def clean_elements(elements: DataFrame) -> DataFrame:
     """Unnested page elements (``page_id``, ``crawl_run``, ``position``, ``article``) to landed rows."""
     return elements.select(
