@@ -205,3 +205,22 @@ def test_paging_positions(spark, tables):
     assert [r["id"] for r in page] == full[5:12]
     assert [r["position"] for r in page] == list(range(5, 12))
     assert articles.sort_and_page_articles(spark, tables, "ASC", len(full) + 3, 10).count() == 0
+
+
+def test_exact_median_matches_sorting(spark):
+    import random
+
+    from wirefeed.operators.sketches import exact_median
+
+    rng = random.Random(11)
+    rows = [("a", float(rng.randint(0, 50))) for _ in range(5001)]
+    rows += [("b", rng.gauss(0, 1)) for _ in range(4000)]
+    rows += [("c", 3.0), ("d", 1.0), ("d", 2.0), ("e", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, ["g"], "v", accuracy=100).collect()}
+    for g in "abcd":
+        values = sorted(v for k, v in rows if k == g)
+        n = len(values)
+        want = (values[(n - 1) // 2] + values[n // 2]) / 2
+        assert got[g][0] == n and got[g][1] == pytest.approx(want, abs=1e-12)
+    assert "e" not in got

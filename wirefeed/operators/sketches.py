@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # HLL sketch size 2^14 registers: relative standard error about 0.8%.
@@ -26,3 +26,47 @@ def approx_distinct(col: Column, lg_k: int = HLL_LG_K) -> Column:
 def approx_quantiles(col: Column, probabilities: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> Column:
     """Quantile estimates that are actual values of the group (Greenwald-Khanna)."""
     return F.percentile_approx(col, list(probabilities), accuracy)
+
+
+# Accuracy of the sketch that brackets an exact median: the values collected
+# per group are about 6 / MEDIAN_ACCURACY of the group.
+MEDIAN_ACCURACY = 100_000
+
+
+def exact_median(df: DataFrame, group: Sequence[str], value: str, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for even counts).
+
+    Two passes instead of one aggregation buffer holding every value of a
+    group.  The first pass builds a quantile sketch per group and takes a
+    value bracket around the middle rank that is wider than the sketch's rank
+    error, so the middle values surely lie inside it.  The second pass counts
+    the values below the bracket and collects only the values inside it, a
+    small fraction of the group, then picks the middle ranks exactly.  The
+    per-group bracket table is small, so adaptive execution broadcasts it into
+    the second pass instead of shuffling the rows by group.
+    Returns ``group`` columns, ``n`` and ``median``.
+    """
+    eps = 1.0 / accuracy
+    probs = [max(0.0, 0.5 - 3 * eps), min(1.0, 0.5 + 3 * eps)]
+    v = F.col(value)
+    stats = (
+        df.where(v.isNotNull())
+        .groupBy(*group)
+        .agg(F.count(v).alias("_n"), F.percentile_approx(v, probs, accuracy).alias("_q"))
+        .select(*group, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    )
+    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
+    per_group = (
+        df.where(v.isNotNull())
+        .join(stats, list(group))
+        .groupBy(*group)
+        .agg(
+            F.first("_n").alias("n"),
+            F.count(F.when(v < F.col("_lo"), F.lit(1))).alias("_below"),
+            F.array_sort(F.collect_list(F.when(inside, v))).alias("_window"),
+        )
+    )
+    low = F.floor((F.col("n") - 1) / 2) - F.col("_below") + 1
+    high = F.floor(F.col("n") / 2) - F.col("_below") + 1
+    median = (F.element_at("_window", low.cast("int")) + F.element_at("_window", high.cast("int"))) / F.lit(2.0)
+    return per_group.select(*group, "n", median.alias("median"))

@@ -12,7 +12,7 @@ from wirefeed.functions.times import cast_publish_time, seconds_between, valid_i
 from wirefeed.operators.curation import add_country_name, latest_landed, shape_curated
 from wirefeed.operators.dedup import distinct_rows, filter_valid_id, latest_per_key
 from wirefeed.operators.sampling import bernoulli_sample
-from wirefeed.operators.sketches import approx_distinct, approx_quantiles
+from wirefeed.operators.sketches import approx_distinct, approx_quantiles, exact_median
 from wirefeed.schemas import CURATED_COLUMNS, LANDED, LANDED_COLUMNS
 from wirefeed.session import new_run_dir
 from wirefeed.sinks.files import write_partitioned
@@ -111,11 +111,17 @@ def _lags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_to_landing_lag(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch: rows with a valid time, exact median lag and largest lag in seconds."""
-    return _lags(spark, root).groupBy("batch").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.median("lag").alias("median_lag_seconds"),
-        F.max("lag").alias("max_lag_seconds"),
+    """Per batch: rows with a valid time, exact median lag and largest lag in seconds.
+
+    The median is exact but computed in two passes (sketch bracket, then an
+    exact pick among the few values inside it), so no task ever holds all
+    lags of a batch.
+    """
+    lags = _lags(spark, root)
+    medians = exact_median(lags, ["batch"], "lag")
+    largest = lags.groupBy("batch").agg(F.max("lag").alias("max_lag_seconds"))
+    return medians.join(largest, "batch").select(
+        "batch", F.col("n").alias("rows"), F.col("median").alias("median_lag_seconds"), "max_lag_seconds"
     )
 
 
