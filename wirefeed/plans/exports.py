@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wirefeed.plans.articles import curated
+from wirefeed.plans.articles import CURATED_ARTICLES_SQL, curated
 from wirefeed.schemas import CURATED, CURATED_COLUMNS
 from wirefeed.session import new_run_dir
 from wirefeed.sinks.files import LOSSLESS_CSV, sink_csv, sink_json, sink_snapshot, write_partitioned
@@ -101,3 +101,9 @@ def json_lines_export(spark: SparkSession, root: str, out: str | None = None, mo
     out = out or new_run_dir(spark, "curated_json")
     sink_json(curated(spark, root), out, mode=mode)
     return scan_json_schema(spark, out, CURATED).select(*CURATED_COLUMNS)
+
+
+PARTITIONED_ARTICLE_EXPORT_SQL = f"""
+WITH curated AS ({CURATED_ARTICLES_SQL})
+SELECT *, DATE '2025-12-01' AS date_extract FROM curated
+"""

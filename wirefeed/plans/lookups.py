@@ -73,3 +73,18 @@ def infer_missing_country(spark: SparkSession, root: str, model_path: str | None
     accuracy(predict_country(model, held_out)).write.mode("overwrite").json(f"{model_path}/held_out_accuracy")
     unmatched = rows.where(~F.col("_matched"))
     return predict_country(model, unmatched).select("id", "predicted_code", "confidence")
+
+
+COUNTRY_LOOKUP_VALIDATION_SQL = r"""
+WITH c AS (
+    SELECT Name, Code,
+           count(*) FILTER (WHERE Code IS NOT NULL) OVER (PARTITION BY lower(Code)) AS code_rows,
+           count(*) OVER (PARTITION BY Name) AS name_rows
+    FROM country_codes
+)
+SELECT Name, Code, 'bad_code' AS problem FROM c WHERE Code IS NULL OR NOT regexp_matches(Code, '^[A-Za-z]{2}$')
+UNION ALL SELECT Name, Code, 'duplicate_code' FROM c WHERE Code IS NOT NULL AND code_rows > 1
+UNION ALL SELECT Name, Code, 'duplicate_name' FROM c WHERE Name IS NOT NULL AND name_rows > 1
+UNION ALL SELECT Name, Code, 'padded' FROM c
+    WHERE regexp_matches(Name, '^\s|\s$') OR regexp_matches(Code, '^\s|\s$')
+"""
