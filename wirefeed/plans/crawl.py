@@ -35,7 +35,7 @@ def valid_keywords(col) -> F.Column:
 
 
 def validate_search_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Judge every search request before it is sent; invalid ones get a reason."""
+    """Check every search request before it is sent; invalid ones get a reason."""
     valid = valid_keywords(F.col("keywords"))
     return catalog.search_requests(spark, root).select(
         "request_id",

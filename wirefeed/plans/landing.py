@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wirefeed import catalog
 from wirefeed.functions.text import NOT_GIVEN
 from wirefeed.functions.times import cast_publish_time, seconds_between, valid_iso_time
-from wirefeed.operators.curation import add_country_name, latest_landed, shape_curated
+from wirefeed.operators.curation import add_country_name, latest_landed
 from wirefeed.operators.dedup import distinct_rows, filter_valid_id, latest_per_key
 from wirefeed.operators.sampling import bernoulli_sample
 from wirefeed.operators.sketches import approx_distinct, approx_quantiles, exact_median
