@@ -312,3 +312,39 @@ FROM pq
 LEFT JOIN aq ON aq.keywords IS NOT DISTINCT FROM pq.keywords AND aq.language IS NOT DISTINCT FROM pq.language
 LEFT JOIN vq ON vq.keywords IS NOT DISTINCT FROM pq.keywords AND vq.language IS NOT DISTINCT FROM pq.language
 """
+
+
+def planned_page_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid search request: planned page calls, how many have a good fetched page, and which are missing.
+
+    A planned page is covered when some fetched page of the same query
+    (keywords, language, sort, direction, compared exactly) at the same offset
+    is good.  ``missing_offsets`` lists uncovered offsets ascending; it is
+    bounded by the request's own page count.
+    """
+    planned = plan_search_pages(spark, root)
+    fetched = (
+        with_page_state(catalog.api_pages(spark, root))
+        .where(F.col("fault").isNull())
+        .select(*QUERY, "page_offset")
+        .distinct()
+        .withColumn("_covered", F.lit(True))
+    )
+    joined = planned.join(fetched, [*QUERY, "page_offset"], "left")
+    return joined.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("planned_pages"),
+        F.count("_covered").alias("covered_pages"),
+        F.sort_array(F.collect_list(F.when(F.col("_covered").isNull(), F.col("page_offset")))).alias("missing_offsets"),
+    )
+
+
+PLANNED_PAGE_COVERAGE_SQL = f"""
+WITH plan AS ({PLAN_SEARCH_PAGES_SQL}),
+good AS (SELECT DISTINCT keywords, language, sort, direction, page_offset FROM ({_PAGES}) WHERE fault IS NULL)
+SELECT p.request_id, count(*) AS planned_pages, count(g.page_offset) AS covered_pages,
+       coalesce(list_sort(list(p.page_offset) FILTER (WHERE g.page_offset IS NULL)), []::BIGINT[]) AS missing_offsets
+FROM plan p
+LEFT JOIN good g ON g.keywords = p.keywords AND g.language = p.language AND g.sort = p.sort
+                AND g.direction = p.direction AND g.page_offset = p.page_offset
+GROUP BY p.request_id
+"""

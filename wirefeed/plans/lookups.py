@@ -14,6 +14,7 @@ from wirefeed.operators.classify import (
     holdout_split,
     predict_country,
 )
+from wirefeed.plans.articles import CURATED_ARTICLES_SQL
 from wirefeed.session import new_run_dir
 
 
@@ -88,3 +89,51 @@ UNION ALL SELECT Name, Code, 'duplicate_name' FROM c WHERE Name IS NOT NULL AND
 UNION ALL SELECT Name, Code, 'padded' FROM c
     WHERE regexp_matches(Name, '^\s|\s$') OR regexp_matches(Code, '^\s|\s$')
 """
+
+
+def url_host(url) -> F.Column:
+    """The lower-cased host of a url; empty when the text is not a url."""
+    return F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)", 1))
+
+
+def outlet_country_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per outlet (url host) of curated articles: how consistently it carries one country code.
+
+    ``dominant_code`` is the most frequent code (ties to the smaller code) and
+    ``dominant_share`` its share of the outlet's articles.  Outlets whose
+    share is low point at inconsistent codes; high shares are what the
+    country model relies on.  Counts are per (host, code) first, so a large
+    outlet costs one row per code.
+    """
+    from wirefeed.plans.articles import curated
+
+    per_code = (
+        curated(spark, root)
+        .groupBy(url_host(F.col("url")).alias("host"), "source_country")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return per_code.groupBy("host").agg(
+        F.sum("_n").alias("articles"),
+        F.count(F.lit(1)).alias("codes"),
+        F.min_by("source_country", F.struct(-F.col("_n"), F.col("source_country"))).alias("dominant_code"),
+        F.max("_n").alias("_top"),
+    ).select(
+        "host",
+        "articles",
+        "codes",
+        "dominant_code",
+        (F.col("_top") / F.col("articles")).alias("dominant_share"),
+    )
+
+
+OUTLET_COUNTRY_PROFILE_SQL = f"""
+WITH curated AS ({CURATED_ARTICLES_SQL}),
+c AS (
+    SELECT lower(regexp_extract(url, '^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)', 1)) AS host, source_country, count(*) AS n
+    FROM curated GROUP BY ALL
+)
+SELECT host, sum(n) AS articles, count(*) AS codes,
+       arg_min(source_country, (-n, source_country)) AS dominant_code,
+       max(n) / sum(n) AS dominant_share
+FROM c GROUP BY host
+"""
