@@ -224,3 +224,15 @@ def test_exact_median_matches_sorting(spark):
         want = (values[(n - 1) // 2] + values[n // 2]) / 2
         assert got[g][0] == n and got[g][1] == pytest.approx(want, abs=1e-12)
     assert "e" not in got
+
+
+def test_deep_paging_matches_top_k(spark, tables, monkeypatch):
+    from wirefeed.operators import search
+
+    shallow = [tuple(r) for r in articles.sort_and_page_articles(spark, tables, "DESC", 40, 25).collect()]
+    monkeypatch.setattr(search, "DEEP_PAGE_ROWS", 10)
+    deep = [tuple(r) for r in articles.sort_and_page_articles(spark, tables, "DESC", 40, 25).orderBy("position").collect()]
+    assert sorted(shallow) == deep
+    every = search.numbered(articles.curate_articles(spark, tables), search.sort_key("publish_time"), 5)
+    positions = sorted(r["position"] for r in every.select("position").collect())
+    assert positions == list(range(len(positions)))

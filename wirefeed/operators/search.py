@@ -41,17 +41,49 @@ def sort_articles(df: DataFrame, by: str = "publish_time", direction: str = "ASC
     return df.orderBy(*sort_key(by, direction))
 
 
+# Pages ending beyond this position are cut from a range-partitioned sort
+# instead of a bounded top-k, whose per-task buffer grows with the offset.
+DEEP_PAGE_ROWS = 1_000_000
+
+
+def numbered(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` with ``position``: the 0-based place of each row in ``order`` (a total order).
+
+    The rows are range-partitioned and sorted within partitions; the rows
+    per partition (one small number per partition) give each partition's
+    first position, so no task ever holds more than its own range.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_in_part", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    starts = sizes.select(
+        "_part",
+        (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_start"),
+    ).fillna(0, ["_start"])
+    return ranged.join(F.broadcast(starts), "_part").select(
+        (F.col("_start") + F.col("_in_part")).alias("position"), *df.columns
+    )
+
+
 def page_offset_limit(
     df: DataFrame, by: str = "publish_time", direction: str = "ASC", offset: int = 0, number: int = 10
 ) -> DataFrame:
     """Rows at positions ``offset .. offset+number-1`` of the API order, with ``position``.
 
-    Planned as a bounded top-k (``TakeOrderedAndProject``): every task keeps
-    only ``offset + number`` rows, so the full table is never sorted.
+    A shallow page is a bounded top-k (``TakeOrderedAndProject``): every task
+    keeps only ``offset + number`` rows.  A deep page is cut from
+    :func:`numbered`, which never needs more than one range per task.
     """
     if offset < 0 or number < 0:
         raise ValueError("offset and number must not be negative")
     order = sort_key(by, direction)
+    if offset + number > DEEP_PAGE_ROWS:
+        rows = numbered(df, order)
+        return rows.where((F.col("position") >= offset) & (F.col("position") < offset + number))
     page = df.orderBy(*order).offset(offset).limit(number) if offset else df.orderBy(*order).limit(number)
     # The page holds at most ``number`` rows, so numbering it in one task is cheap.
     position = F.lit(offset).cast("bigint") + F.row_number().over(Window.orderBy(*order)) - 1
