@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirefeed.functions.text import WHITESPACE_CLASS
+from wirefeed.session import shared_dir
 
 BANDS = 16
 ROWS = 8
@@ -78,25 +79,62 @@ def near_duplicates(
     """Pairs ``(key_a < key_b)`` whose shingle sets have Jaccard similarity >= ``threshold``.
 
     ``similarity`` is the Jaccard value of the pair's shingle-hash sets, exact
-    up to 64-bit hash collisions.  The shingle hashes are computed once per
-    document, below a ``posexplode`` over the band numbers, so each band row
-    computes only its own ``rows`` MinHash values.
+    up to 64-bit hash collisions.  Documents with identical shingle sets are
+    first collapsed to one representative, so a large group of copies costs
+    one signature and no bucket work; its pairs (similarity 1.0) and its
+    members' pairs with other texts are expanded only in the output.  The
+    shingle hashes are computed once per text, below a ``posexplode`` over
+    the band numbers, so each band row computes only its own ``rows`` MinHash
+    values.
     """
+    shared_dir(docs.sparkSession)
     tokens = docs.select(F.col(key).alias("_k"), words(F.col(text)).alias("_w"))
-    sets = tokens.select("_k", shingle_hashes(F.col("_w")).alias("_h"))
-    banded = sets.select("_k", "_h", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("_band"))
-    buckets = banded.select("_k", "_band", band_bucket(F.col("_h"), F.col("_band"), rows).alias("_bucket"))
+    sets = tokens.select("_k", F.array_sort(shingle_hashes(F.col("_w"))).alias("_h")).withColumn(
+        "_hh", F.xxhash64("_h")
+    )
+    # One representative per distinct set; the partial aggregate collapses a
+    # large group of copies map-side, and the join back is an equi-join that
+    # adaptive execution splits if one set is very common.  The checkpoint
+    # materialises (key, representative, set) once and cuts the lineage, so
+    # the later steps do not recompute the input.
+    # The join compares sets null-safely next to their (never null) hash:
+    # a plain equality on the set would make Catalyst push an inferred
+    # not-null test on it below the projection, recomputing the shingles.
+    firsts = sets.groupBy("_hh", "_h").agg(F.min("_k").alias("_r")).select(
+        F.col("_hh").alias("_fhh"), F.col("_h").alias("_fh"), "_r"
+    )
+    same = (F.col("_hh") == F.col("_fhh")) & F.col("_h").eqNullSafe(F.col("_fh"))
+    keyed = sets.join(firsts, same).select("_k", "_r", "_h").checkpoint()
+    members = keyed.select("_k", "_r")
+    reps = keyed.where(F.col("_k") == F.col("_r"))
+
+    reps = reps.select("_r", "_h")
+    banded = reps.select("_r", "_h", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("_band"))
+    buckets = banded.select("_r", "_band", band_bucket(F.col("_h"), F.col("_band"), rows).alias("_bucket"))
     a = buckets.alias("a")
     b = buckets.alias("b")
     candidates = (
         a.join(b, (F.col("a._band") == F.col("b._band")) & (F.col("a._bucket") == F.col("b._bucket")))
-        .where(F.col("a._k") < F.col("b._k"))
-        .select(F.col("a._k").alias("key_a"), F.col("b._k").alias("key_b"))
+        .where(F.col("a._r") < F.col("b._r"))
+        .select(F.col("a._r").alias("rep_a"), F.col("b._r").alias("rep_b"))
         .distinct()
     )
-    left = sets.select(F.col("_k").alias("key_a"), F.col("_h").alias("_sa"))
-    right = sets.select(F.col("_k").alias("key_b"), F.col("_h").alias("_sb"))
-    scored = candidates.join(left, "key_a").join(right, "key_b").select(
-        "key_a", "key_b", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity")
+    left = reps.select(F.col("_r").alias("rep_a"), F.col("_h").alias("_sa"))
+    right = reps.select(F.col("_r").alias("rep_b"), F.col("_h").alias("_sb"))
+    similar = (
+        candidates.join(left, "rep_a")
+        .join(right, "rep_b")
+        .select("rep_a", "rep_b", jaccard(F.col("_sa"), F.col("_sb")).alias("similarity"))
+        .where(F.col("similarity") >= F.lit(threshold))
+    )
+    ma = members.select(F.col("_k").alias("_ka"), F.col("_r").alias("rep_a"))
+    mb = members.select(F.col("_k").alias("_kb"), F.col("_r").alias("rep_b"))
+    across = similar.join(ma, "rep_a").join(mb, "rep_b").select(
+        F.least("_ka", "_kb").alias("key_a"), F.greatest("_ka", "_kb").alias("key_b"), "similarity"
+    )
+    copies = (
+        ma.join(mb, F.col("rep_a") == F.col("rep_b"))
+        .where(F.col("_ka") < F.col("_kb"))
+        .select(F.col("_ka").alias("key_a"), F.col("_kb").alias("key_b"), F.lit(1.0).alias("similarity"))
     )
-    return scored.where(F.col("similarity") >= F.lit(threshold))
+    return across.unionByName(copies)

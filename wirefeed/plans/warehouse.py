@@ -47,7 +47,9 @@ def upsert_change_summary(spark: SparkSession, root: str) -> DataFrame:
     )
     counts = classified.groupBy("action").agg(F.count(F.lit(1)).alias("ids"))
     every = spark.createDataFrame([(a,) for a in ACTIONS], "action string")
-    return every.join(counts, "action", "left").select("action", F.coalesce("ids", F.lit(0)).cast("bigint").alias("ids"))
+    return F.broadcast(every).join(counts, "action", "left").select(
+        "action", F.coalesce("ids", F.lit(0)).cast("bigint").alias("ids")
+    )
 
 
 def article_changelog(spark: SparkSession, root: str) -> DataFrame:
