@@ -348,3 +348,82 @@ LEFT JOIN good g ON g.keywords = p.keywords AND g.language = p.language AND g.so
                 AND g.direction = p.direction AND g.page_offset = p.page_offset
 GROUP BY p.request_id
 """
+
+_WS = r"[\t-\r\x1c-\x20\x85\p{Z}]"
+
+
+def _clean_sql(member: str) -> str:
+    value = f"json_extract(article, '$.{member}')"
+    text = (
+        f"CASE WHEN json_type({value}) = 'VARCHAR' THEN json_extract_string(article, '$.{member}') "
+        f"ELSE CAST({value} AS VARCHAR) END"
+    )
+    return (
+        f"CASE WHEN {value} IS NULL OR json_type({value}) = 'NULL' OR "
+        f"(json_type({value}) = 'VARCHAR' AND json_extract_string(article, '$.{member}') = '') THEN 'Not Given' "
+        f"ELSE array_to_string(list_filter(list_transform(string_split({text}, chr(10)), "
+        f"lambda l: regexp_replace(l, '^{_WS}+|{_WS}+$', '', 'g')), lambda l: l <> ''), chr(10)) END"
+    )
+
+
+def _strip_sql(value: str) -> str:
+    return f"regexp_replace({value}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+_AUTHORS_SQL = f"""
+CASE
+    WHEN json_extract(article, '$.authors') IS NULL OR json_type(article, '$.authors') = 'NULL' THEN []::VARCHAR[]
+    WHEN json_type(article, '$.authors') = 'VARCHAR' THEN
+        CASE WHEN json_extract_string(article, '$.authors') = '' THEN []::VARCHAR[]
+             ELSE [{_strip_sql("json_extract_string(article, '$.authors')")}] END
+    WHEN json_type(article, '$.authors') = 'ARRAY' THEN
+        list_transform(
+            list_filter(json_extract(article, '$.authors[*]'), lambda e: json_type(e) <> 'NULL'),
+            lambda e: CASE WHEN json_type(e) = 'VARCHAR' THEN {_strip_sql("json_extract_string(e, '$')")}
+                           ELSE CAST(e AS VARCHAR) END)
+    WHEN json_type(article, '$.authors') = 'BOOLEAN' THEN
+        CASE WHEN json_extract_string(article, '$.authors') = 'true' THEN ['true'] ELSE []::VARCHAR[] END
+    WHEN json_type(article, '$.authors') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN
+        CASE WHEN TRY_CAST(json_extract_string(article, '$.authors') AS DOUBLE) = 0 THEN []::VARCHAR[]
+             ELSE [CAST(json_extract(article, '$.authors') AS VARCHAR)] END
+    WHEN json_type(article, '$.authors') = 'OBJECT' AND CAST(json_extract(article, '$.authors') AS VARCHAR) = '{{}}' THEN []::VARCHAR[]
+    ELSE [CAST(json_extract(article, '$.authors') AS VARCHAR)]
+END
+"""
+
+_TIME_SQL = r"""
+CASE WHEN json_type(article, '$.publish_date') = 'VARCHAR'
+      AND regexp_matches(json_extract_string(article, '$.publish_date'), '^\d{4}-\d{1,2}-\d{1,2}\s+\d{1,2}:\d{1,2}:\d{1,2}$')
+THEN strftime(TRY_CAST(printf('%s-%02d-%02d %02d:%02d:%02d',
+        regexp_extract(json_extract_string(article, '$.publish_date'), '^(\d{4})', 1),
+        CAST(regexp_extract(json_extract_string(article, '$.publish_date'), '^\d{4}-(\d{1,2})', 1) AS INTEGER),
+        CAST(regexp_extract(json_extract_string(article, '$.publish_date'), '^\d{4}-\d{1,2}-(\d{1,2})', 1) AS INTEGER),
+        CAST(regexp_extract(json_extract_string(article, '$.publish_date'), '\s(\d{1,2}):', 1) AS INTEGER),
+        CAST(regexp_extract(json_extract_string(article, '$.publish_date'), ':(\d{1,2}):', 1) AS INTEGER),
+        CAST(regexp_extract(json_extract_string(article, '$.publish_date'), ':(\d{1,2})$', 1) AS INTEGER)) AS TIMESTAMP),
+    '%Y-%m-%dT%H:%M:%S') END
+"""
+
+_CLEANED = f"""
+SELECT page_id, position,
+       CASE WHEN json_type(article, '$.id') = 'UBIGINT' AND TRY_CAST(json_extract_string(article, '$.id') AS BIGINT) > 0
+            THEN TRY_CAST(json_extract_string(article, '$.id') AS BIGINT) ELSE -1 END AS id,
+       {_clean_sql("title")} AS title,
+       {_clean_sql("url")} AS url,
+       {_clean_sql("summary")} AS summary,
+       {_clean_sql("source_country")} AS source_country,
+       {_AUTHORS_SQL} AS authors,
+       {_TIME_SQL} AS publish_time,
+       crawl_run AS batch,
+       article
+FROM ({_ELEMENTS})
+"""
+
+CRAWL_PAGES_TO_LANDING_SQL = f"""
+SELECT * EXCLUDE (article) FROM ({_CLEANED})
+"""
+
+FILTER_RAW_LANGUAGE_SQL = f"""
+SELECT * EXCLUDE (article) FROM ({_CLEANED})
+WHERE json_type(article, '$.language') = 'VARCHAR' AND json_extract_string(article, '$.language') = 'en'
+"""

@@ -55,3 +55,55 @@ def near_duplicate_summaries(spark: SparkSession, root: str, threshold: float =
     return near_duplicates(docs, "id", "summary", threshold).select(
         F.col("key_a").alias("id_a"), F.col("key_b").alias("id_b"), "similarity"
     )
+
+
+# SQL statements of the same results over the stored tables (DuckDB dialect):
+# components as reachability through a recursive query, then the least label.
+STORY_CLUSTERS_SQL = """
+WITH RECURSIVE
+r AS (SELECT id, url, title, summary FROM landed_articles WHERE id <> -1),
+g AS (
+    SELECT DISTINCT 'u:' || url AS grp, id FROM r WHERE url <> 'Not Given'
+    UNION
+    SELECT DISTINCT 't:' || CAST(to_json([title, summary]) AS VARCHAR), id FROM r
+    WHERE title <> 'Not Given' AND summary <> 'Not Given'
+),
+m AS (SELECT grp, min(id) AS center FROM g GROUP BY grp),
+e AS (
+    SELECT g.id AS src, m.center AS dst FROM g JOIN m USING (grp) WHERE g.id <> m.center
+    UNION
+    SELECT m.center, g.id FROM g JOIN m USING (grp) WHERE g.id <> m.center
+),
+walk(node, label) AS (
+    SELECT DISTINCT id, id FROM r
+    UNION
+    SELECT e.dst, w.label FROM walk w JOIN e ON e.src = w.node
+),
+c AS (SELECT node, min(label) AS cluster_id FROM walk GROUP BY node)
+SELECT node AS id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
+"""
+
+COAUTHOR_COMPONENTS_SQL = """
+WITH RECURSIVE
+k AS (
+    SELECT * FROM landed_articles WHERE id <> -1
+    QUALIFY row_number() OVER (
+        PARTITION BY id
+        ORDER BY batch DESC, landed_at DESC, title, url, summary, source_country, authors, publish_time NULLS LAST
+    ) = 1
+),
+c AS (SELECT * FROM (SELECT DISTINCT id, unnest(authors) AS author FROM k) WHERE author <> ''),
+m AS (SELECT id, min(author) AS center FROM c GROUP BY id),
+e AS (
+    SELECT c.author AS src, m.center AS dst FROM c JOIN m USING (id) WHERE c.author <> m.center
+    UNION
+    SELECT m.center, c.author FROM c JOIN m USING (id) WHERE c.author <> m.center
+),
+walk(node, label) AS (
+    SELECT DISTINCT author, author FROM c
+    UNION
+    SELECT e.dst, w.label FROM walk w JOIN e ON e.src = w.node
+),
+comp AS (SELECT node, min(label) AS component FROM walk GROUP BY node)
+SELECT node AS author, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""
