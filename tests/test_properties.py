@@ -100,3 +100,24 @@ def test_upsert_is_idempotent_and_keeps_keys_unique(spark, target, source):
     assert a == sorted(tuple(r) for r in twice.collect())
     assert sorted(r[0] for r in a) == sorted(target | source)
     assert all(v == "new" for k, v, _ in a if k in source)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 3), st.sampled_from("IUD")), max_size=40), width=st.integers(1, 5))
+def test_sequence_context_across_pieces(spark, rows, width):
+    from wirefeed.operators.sequences import sequence_context
+
+    data = [(k, seq, op) for seq, (k, op) in enumerate(rows)] + [(k, None, "B") for k in {k for k, _ in rows}]
+    df = spark.createDataFrame(data or [], "k bigint, seq bigint, op string")
+    got = sequence_context(df, ["k"], "seq", previous=["op"], following=["seq"], flag=(F.col("op") != "D").cast("int"), width=width)
+    want = []
+    for key in {k for k, _, _ in data}:
+        ordered = sorted((r for r in data if r[0] == key), key=lambda r: -1 if r[1] is None else r[1])
+        running = 0
+        for i, (k, seq, op) in enumerate(ordered):
+            running += op != "D"
+            prev = ordered[i - 1][2] if i else None
+            nxt = ordered[i + 1][1] if i + 1 < len(ordered) else None
+            want.append((k, seq, op, prev, nxt, running))
+    key = lambda r: (r[0], -1 if r[1] is None else r[1])
+    assert sorted((tuple(r) for r in got.collect()), key=key) == sorted(want, key=key)
