@@ -78,3 +78,24 @@ def test_delete_statement():
     assert delete_statement("orders", "changes", ["order_id"]) == (
         'DELETE FROM orders t WHERE EXISTS (SELECT 1 FROM changes s WHERE t."order_id" = s."order_id" AND s."deleted")'
     )
+
+
+def test_crawl_stream_resumes_from_stored_offset(spark, scratch):
+    from wirefeed.sources.api_pages import crawl_to_landing_rows
+    from wirefeed.streaming.crawl import stream_resume_crawl
+
+    def fake_api(params):
+        # A stand-in for the remote API with made-up articles.
+        news = [{"id": params["offset"] + i + 1, "title": "t"} for i in range(params["number"])]
+        return 200, response_json(params["offset"], params["number"], 100, news)
+
+    store, cp = f"{scratch}/pages", f"{scratch}/cp"
+    first = stream_resume_crawl(spark, fake_api, "alpha", 3, store, cp, page_size=4, backoff=0.0)
+    assert sorted(r["page_no"] for r in first.collect()) == [0, 1, 2]
+    again = stream_resume_crawl(spark, fake_api, "alpha", 5, store, cp, page_size=4, backoff=0.0)
+    rows = again.collect()
+    assert sorted(r["page_no"] for r in rows) == [0, 1, 2, 3, 4]
+    assert sorted(r["page_offset"] for r in rows) == [0, 4, 8, 12, 16]
+    pages = again.withColumnRenamed("page_no", "page_id").withColumn("crawl_run", again["page_size"])
+    ids = sorted(r["id"] for r in crawl_to_landing_rows(pages).collect())
+    assert ids == list(range(1, 21))
