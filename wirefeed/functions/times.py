@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,32 @@ def valid_iso_time(col: Column) -> Column:
     return cast_publish_time(col).isNotNull()
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal, independent of the session and process time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def micros_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in whole microseconds for two zone-free timestamps.
+
+    Computed from the zone-free day-time interval of the two values, so a
+    session time zone with daylight-saving changes cannot shift it.
+    """
+    iv = later.cast("timestamp_ntz") - earlier.cast("timestamp_ntz")
+    whole = (
+        F.extract(F.lit("DAY"), iv).cast("long") * F.lit(86_400)
+        + F.extract(F.lit("HOUR"), iv).cast("long") * F.lit(3_600)
+        + F.extract(F.lit("MINUTE"), iv).cast("long") * F.lit(60)
+    ) * F.lit(1_000_000)
+    return whole + (F.extract(F.lit("SECOND"), iv) * F.lit(1_000_000)).cast("long")
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in fractional seconds for two zone-free timestamps."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1_000_000.0)
+    return micros_between(later, earlier) / F.lit(1_000_000.0)
+
+
+def truncate_hour(ts: Column) -> Column:
+    """A zone-free timestamp truncated to its hour, without passing through a time zone."""
+    t = ts.cast("timestamp_ntz")
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), F.extract(F.lit("SECOND"), t))

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wirefeed.functions.times import ntz
+
 
 def differs(left: str, right: str, columns: Sequence[str]) -> Column:
     """True when any column differs between two aliased sides; NULL equals NULL."""
@@ -28,7 +30,7 @@ def stamp_updated(run_time: dt.datetime | None = None) -> Column:
     """The audit time of a write: ``run_time`` when given, else the current time."""
     if run_time is None:
         return F.localtimestamp()
-    return F.lit(run_time).cast("timestamp_ntz")
+    return ntz(run_time)
 
 
 def merge_upsert(

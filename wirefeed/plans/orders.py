@@ -18,6 +18,7 @@ from wirefeed.operators.cdc import (
     unique_events,
     version_history,
 )
+from wirefeed.functions.times import micros_between, ntz, truncate_hour
 from wirefeed.schemas import ORDER_COLUMNS, ORDER_IMAGE_COLUMNS
 from wirefeed.session import new_run_dir
 from wirefeed.sinks.versions import latest_version, read_latest, write_version
@@ -79,7 +80,7 @@ def orders_as_of(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS
     if as_of < FULL_LOAD_AT:
         raise ValueError("as_of must not precede the full load")
     base = catalog.order_snapshot(spark, root).select(*ORDER_COLUMNS)
-    changes = applicable_events(catalog.order_changes(spark, root)).where(F.col("changed_at") <= F.lit(as_of))
+    changes = applicable_events(catalog.order_changes(spark, root)).where(F.col("changed_at") <= ntz(as_of))
     return apply_changes(base, changes, KEYS)
 
 
@@ -130,13 +131,13 @@ def change_volume_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Events and distinct orders per hour of change time and operation."""
     events = unique_events(catalog.order_changes(spark, root).select("seq", "op", "changed_at", "order_id"))
     return events.groupBy(
-        F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("hour"), "op"
+        truncate_hour(F.col("changed_at")).alias("hour"), "op"
     ).agg(F.count(F.lit(1)).alias("events"), F.count_distinct("order_id").alias("orders"))
 
 
 def late_change_report(spark: SparkSession, root: str) -> DataFrame:
     """Per change file: events, late arrivals (over an hour) and the worst delay."""
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("arrived_at"))
+    delay_us = micros_between(F.col("arrived_at"), F.col("changed_at"))
     return (
         catalog.order_changes(spark, root)
         .withColumn("_delay_us", delay_us)

@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wirefeed.functions.times import ntz
+
 
 def quote(name: str) -> str:
     """A quoted SQL identifier."""
@@ -94,7 +96,7 @@ def jdbc_upsert(
     target column make the merge fail: nothing is truncated.
     """
     staging = staging or f"{table}_staging"
-    stamped = df.withColumn(stamp, F.lit(run_time).cast("timestamp_ntz") if run_time else F.localtimestamp())
+    stamped = df.withColumn(stamp, ntz(run_time) if run_time else F.localtimestamp())
     stamped.repartition(partitions).write.mode("overwrite").jdbc(url, staging, properties=dict(properties))
     _run_in_transaction(df, url, properties, [merge_statement(table, staging, df.columns, keys, stamp)])
 

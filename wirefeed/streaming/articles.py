@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirefeed import catalog
+from wirefeed.functions.times import truncate_hour
 from wirefeed.operators.curation import add_country_name, latest_landed, shape_curated
 from wirefeed.operators.dedup import filter_valid_id
 from wirefeed.operators.lookup import check_lookup
@@ -34,7 +35,7 @@ def stream_country_hourly_counts(
     counts = (
         table_stream(spark, root, "landed_articles", LANDED)
         .groupBy(
-            F.date_trunc("hour", "landed_at").cast("timestamp_ntz").alias("hour"),
+            truncate_hour(F.col("landed_at")).alias("hour"),
             F.lower("source_country").alias("source_country"),
         )
         .agg(F.count(F.lit(1)).alias("rows"))
