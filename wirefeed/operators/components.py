@@ -58,6 +58,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and sum of row hashes of an edge set, in one aggregation."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+    return (row[0], row[1])
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """``(node, component, size)`` for every node; ``component`` is its smallest node.
 
@@ -72,13 +78,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
         .distinct()
         .checkpoint()
     )
+    seen = _fingerprint(current)
     for _ in range(MAX_ROUNDS):
         stepped = _small_star(_large_star(current)).checkpoint()
-        # Converged when the edge set no longer changes.
-        if stepped.count() == current.count() and stepped.exceptAll(current).isEmpty():
+        # Converged when the edge set no longer changes: a one-pass fingerprint
+        # first, and the exact set comparison only when the fingerprints agree.
+        fingerprint = _fingerprint(stepped)
+        if fingerprint == seen and stepped.exceptAll(current).isEmpty():
             current = stepped
             break
-        current = stepped
+        current, seen = stepped, fingerprint
     else:
         raise RuntimeError("connected components did not converge")
     # After convergence every edge points from a node to its component's smallest node.
