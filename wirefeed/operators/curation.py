@@ -19,7 +19,7 @@ def latest_first() -> list:
 
 def latest_landed(landed: DataFrame) -> DataFrame:
     """The landed row curation keeps for each valid id, all landed columns."""
-    return latest_per_key(filter_valid_id(landed), ["id"], latest_first())
+    return latest_per_key(filter_valid_id(landed), ["id"], latest_first(), ordered=["batch", "landed_at"])
 
 
 def shape_curated(latest: DataFrame) -> DataFrame:

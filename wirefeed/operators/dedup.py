@@ -17,15 +17,17 @@ def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[Column],
+    ordered: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key: the first row in ``order_by`` order.
 
-    The remaining columns break any tie, so the survivor is deterministic.
+    The remaining columns (other than the keys and the ``ordered`` columns
+    already in ``order_by``) break any tie, so the survivor is deterministic.
     Planned as one hash shuffle on the keys with a map-side
     ``WindowGroupLimit``: each task forwards at most one row per key, so a key
     holding a large share of the rows does not overload the reducer.
     """
-    tie_break = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys]
+    tie_break = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys and c not in ordered]
     window = Window.partitionBy(*keys).orderBy(*order_by, *tie_break)
     return (
         df.withColumn("_rank", F.row_number().over(window))
