@@ -9,7 +9,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import bag
 from wirefeed.plans.exports import export_partitioned, read_partitioned
@@ -111,10 +110,10 @@ def test_versions_are_atomic_and_replayable(spark, scratch):
     a = spark.range(3)
     assert write_version(a, table) == 1
     assert write_version(a.where("id > 0"), table) == 2
-    assert write_version(a.where("id > 1"), table, version=2) == 2
+    assert write_version(a.where("id > 1"), table, version=2) == 2  # committed: left as it is
     os.makedirs(f"{scratch}/t/v=0000000009")  # a version without a commit marker is invisible
     assert committed_versions(spark, table) == [1, 2]
-    assert read_latest(spark, table).count() == 1
+    assert read_latest(spark, table).count() == 2
 
 
 def test_missing_path_is_an_error(spark, scratch):
@@ -122,4 +121,3 @@ def test_missing_path_is_an_error(spark, scratch):
 
     with pytest.raises(Exception):
         scan_json_infer(spark, f"{scratch}/missing").collect()
-    assert F is not None

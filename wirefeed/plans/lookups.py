@@ -70,8 +70,8 @@ def infer_missing_country(spark: SparkSession, root: str, model_path: str | None
     matched = rows.where("_matched")
     train, held_out = holdout_split(matched, "id")
     model = fit_country_model(train)
-    model.write().overwrite().save(f"{model_path}/model")
-    accuracy(predict_country(model, held_out)).write.mode("overwrite").json(f"{model_path}/held_out_accuracy")
+    model.write().save(f"{model_path}/model")
+    accuracy(predict_country(model, held_out)).write.json(f"{model_path}/held_out_accuracy")
     unmatched = rows.where(~F.col("_matched"))
     return predict_country(model, unmatched).select("id", "predicted_code", "confidence")
 

@@ -55,13 +55,17 @@ def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame:
 def write_version(df: DataFrame, table: str, version: int | None = None) -> int:
     """Write ``df`` as a complete new version and return its number.
 
-    Without ``version`` the next number is taken.  Rewriting an explicitly
-    named version replaces it; this keeps replays of the same micro-batch
-    harmless.
+    Without ``version`` the next number is taken.  A committed version is
+    never rewritten: writing an explicitly named version that is already
+    committed does nothing, which makes a replayed micro-batch harmless.  A
+    version folder without a commit marker is what a failed attempt left
+    behind, and is written again.
     """
     spark = df.sparkSession
     if version is None:
         current = latest_version(spark, table)
         version = 1 if current is None else current + 1
+    elif version in committed_versions(spark, table):
+        return version
     df.write.mode("overwrite").parquet(version_path(table, version))
     return version
