@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,3 +37,22 @@ def shuffle_width(spark: SparkSession) -> int:
 def whole_texts(docs: DataFrame, *others: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, the named other columns and ``text``, with null texts as empty ones."""
     return docs.select(key, *others, F.coalesce(F.col(text), F.lit("")).alias(text))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each value of ``key`` together, from batches sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(key).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+        if held and held[-1].column(key)[-1].as_py() != batch.column(key)[0].as_py():
+            yield pa.Table.from_batches(held)
+            held = []
+        for low, high in zip(cuts[:-2], cuts[1:-1]):
+            yield pa.Table.from_batches([*held, batch.slice(low, high - low)])
+            held = []
+        held.append(batch.slice(cuts[-2]))
+    if held:
+        yield pa.Table.from_batches(held)
