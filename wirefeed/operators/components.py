@@ -24,8 +24,13 @@ MAX_ROUNDS = 64
 
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
-    """Edges linking every member of a group to the group's smallest member."""
-    centers = members.groupBy(group).agg(F.min(node).alias("_center"))
+    """Edges linking every member of a group to the group's smallest member.
+
+    The smallest members are checkpointed, so the join meets two plain tables
+    and Spark can split the members of a very large group over many tasks.
+    """
+    shared_dir(members.sparkSession)
+    centers = members.groupBy(group).agg(F.min(node).alias("_center")).checkpoint()
     return (
         members.join(centers, group)
         .where(F.col(node) != F.col("_center"))
@@ -40,7 +45,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges)
     low = both.groupBy("src").agg(F.min("dst").alias("_m"))
-    low = low.select("src", F.least("src", "_m").alias("_m"))
+    # Checkpointed for the same reason as in star_edges: a hub's edges can be split.
+    low = low.select("src", F.least("src", "_m").alias("_m")).checkpoint()
     return (
         both.join(low, "src")
         .where(F.col("dst") > F.col("src"))
@@ -51,7 +57,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    low = oriented.groupBy("src").agg(F.min("dst").alias("_m"))
+    low = oriented.groupBy("src").agg(F.min("dst").alias("_m")).checkpoint()
     joined = oriented.join(low, "src")
     moved = joined.where(F.col("dst") != F.col("_m")).select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
     own = low.where(F.col("src") != F.col("_m")).select("src", F.col("_m").alias("dst"))
@@ -64,14 +70,13 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return (row[0], row[1])
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
-    """``(node, component, size)`` for every node; ``component`` is its smallest node.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that has an edge; ``component`` is the smallest node it reaches.
 
-    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of the
-    same type.  Nodes without edges are components of size 1.
+    ``edges`` has ``src`` and ``dst`` of the same type; edges with a null end
+    and edges from a node to itself are ignored.
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)
+    shared_dir(edges.sparkSession)
     current = (
         edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
@@ -85,15 +90,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
         # first, and the exact set comparison only when the fingerprints agree.
         fingerprint = _fingerprint(stepped)
         if fingerprint == seen and stepped.exceptAll(current).isEmpty():
-            current = stepped
             break
         current, seen = stepped, fingerprint
     else:
         raise RuntimeError("connected components did not converge")
-    # After convergence every edge points from a node to its component's smallest node.
-    label = current.groupBy("src").agg(F.min("dst").alias("_label"))
-    labelled = nodes.select(F.col(node).alias("_node")).distinct().join(
-        label, F.col("_node") == F.col("src"), "left"
-    ).select(F.col("_node").alias(node), F.coalesce("_label", "_node").alias("component"))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    # Now every edge points from a node to its component's smallest node.
+    centers = stepped.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    return stepped.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(centers)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
+    """``(node, component, size)`` for every node; ``component`` is its smallest node.
+
+    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of the
+    same type.  Nodes without edges are components of size 1.
+    """
+    labels = component_labels(edges).select(F.col("node").alias("_linked"), "component")
+    labelled = (
+        nodes.select(node).distinct().join(labels, F.col(node) == F.col("_linked"), "left")
+        .select(node, F.coalesce("component", node).alias("component"))
+        .checkpoint()
+    )
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint()
     return labelled.join(sizes, "component").select(node, "component", "size")
