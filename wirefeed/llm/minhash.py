@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirefeed import catalog
-from wirefeed.llm.payload import shuffle_width, whole_groups, whole_texts
+from wirefeed.llm.payload import Workspace, shuffle_width, whole_groups, whole_texts
 from wirefeed.operators.components import component_labels
-from wirefeed.session import new_run_dir
 
 #: 40 bands of 6 coordinates miss a pair of similarity 0.8 with a probability below 1 in 100,000.
 BANDS, ROWS = 40, 6
@@ -196,11 +195,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     component.
     """
     spark = docs.sparkSession
-    folder = new_run_dir(spark, "near-duplicates")
-
-    def store(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    tables = Workspace(spark, "near-duplicates")
+    store = tables.store
 
     texts = whole_texts(docs)
     sketches = store(
@@ -208,6 +204,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
     known = sketches.where("doc_id IS NOT NULL AND digest IS NOT NULL")
     sets = store(known.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "sets")
+    # The bands are the bulk of the sketches; only the sizes are needed in the end.
+    results = store(sketches.select("doc_id", "n_shingles"), "results")
     copies = known.select("digest", "doc_id").join(sets.select("digest", "node"), "digest").where("doc_id <> node")
 
     in_buckets = sets.select("node", F.explode("bands").alias("bucket"))
@@ -233,13 +231,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     links = pairs.repartition(shuffle_width(spark), "block").sortWithinPartitions("block").mapInArrow(_links(percent), "src long, dst long")
     edges = links.unionByName(copies.select(F.col("doc_id").alias("src"), F.col("node").alias("dst")))
     labels = component_labels(edges)
+    tables.drop("sketches", "sets", "buckets", "sizes", "full-sets")
     return (
-        sketches.select("doc_id", "n_shingles").join(labels, F.col("doc_id") == F.col("node"), "left")
+        results.join(labels, F.col("doc_id") == F.col("node"), "left")
         .withColumn("component_id", F.coalesce("component", "doc_id"))
         .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` without the near copies of other documents; the smallest ``doc_id`` of each group stays."""
+    gone = near_duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of stored documents that share four fifths of their four-word shingles."""
     return near_duplicate_groups(catalog.read_table(spark, root, "documents"), words=4)

@@ -9,6 +9,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wirefeed.session import new_run_dir
+
+
+class Workspace:
+    """Tables that one run of an operator writes to the shared folder.
+
+    A written table can be read again after a lost executor, and lets Spark
+    split the skewed partitions of a join with it.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark, self._folder = spark, new_run_dir(spark, job)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self._folder}/{name}")
+        return self._spark.read.parquet(f"{self._folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables of this run that nothing reads any more."""
+        for name in names:
+            path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+            path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def pack(**arrays: pa.Array) -> bytes:
     """Named arrays of any lengths as one compressed Arrow stream."""

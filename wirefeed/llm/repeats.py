@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirefeed import catalog
-from wirefeed.llm.payload import shuffle_width, whole_texts
+from wirefeed.llm.payload import Workspace, shuffle_width, whole_texts
 from wirefeed.llm.suffixes import PrefixHashes, repeated_starts
-from wirefeed.session import new_run_dir
 
 PASSAGE_BYTES = 400
 GRAM_BYTES = 100
@@ -191,12 +190,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc``, ``text_hash`` and ``text``, none of them null.
     """
     spark = docs.sparkSession
-    folder = new_run_dir(spark, "repeated-passages")
-
-    def store(df: DataFrame, name: str) -> DataFrame:
-        """A written table can be read again after a lost executor, and lets Spark split skewed joins."""
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    tables = Workspace(spark, "repeated-passages")
+    store = tables.store
 
     def spans(runs: DataFrame) -> DataFrame:
         return runs.select(*_DOC, "start", (F.col("start") + F.col("windows") + (PASSAGE_BYTES - 1)).alias("end"))
@@ -207,6 +202,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = store(docs.select(*_DOC, "text").mapInArrow(_runs, _RUN), "runs")
     grams = store(runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "grams")
     runs = store(runs.join(grams, "gram", "left_semi"), "runs-of-repeated-grams")
+    tables.drop("runs", "grams")
     contents = store(
         runs.groupBy("gram", "content").agg(
             F.count(F.lit(1)).alias("places"), F.min(F.struct(*_DOC, "start", "windows", "anchor")).alias("run")
@@ -273,6 +269,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return cut.select("row.*", "removed", "kept")
 
 
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages taken out of ``text``, and ``n_chars`` counted anew where it exists.
+
+    A passage may begin or end inside a character; what is left of that
+    character goes too.  Null texts stay null, and no row is dropped.
+    """
+    cut = remove_repeats(docs)
+    changed = F.size("removed") > 0
+    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    cut = cut.withColumn("text", F.when(changed, text).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return cut.select(*docs.columns)
+
+
 def repeat_removal_digests(spark: SparkSession, root: str) -> DataFrame:
     """What leaves every stored document when repeated passages go, with a digest of the rest."""
     docs = catalog.read_table(spark, root, "documents").select("doc_id", "text")
