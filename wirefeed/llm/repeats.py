@@ -35,8 +35,8 @@ GRAM_BYTES = 100
 SLICE_BYTES = (1 << 18) - PASSAGE_BYTES
 _PLACE_BITS, _PLACE_MASK = np.uint64(18), np.uint64((1 << 18) - 1)
 
-#: Runs of one gram that are sorted together; larger groups compare the windows' hashes by an aggregate.
-GROUP_RUNS = 256
+#: Runs of one gram that are sorted together, some 2 MB of text; the windows of larger groups are counted by hash.
+GROUP_RUNS = 4096
 
 #: Bytes of text sorted at a time; a group is never divided.
 SORT_BYTES = 2_000_000
