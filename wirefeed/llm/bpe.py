@@ -5,6 +5,11 @@ each distinct word once to the task that owns the word; there every distinct
 word of the corpus is encoded once, and its ids travel back to the block, where
 the positions put the documents together again.  Frequent words therefore cost
 one row per block, however often they occur.
+
+The texts are read twice, once for the words and once for the positions, so that
+the positions, the bulk of the data, are shuffled only once.  Both readings cut
+the rows of a partition into the same blocks, so ``docs`` must yield them in a
+stable order, as stored tables do.
 """
 
 from __future__ import annotations
@@ -20,65 +25,64 @@ from pyspark.sql import functions as F
 
 from wirefeed import catalog
 from wirefeed.llm.payload import pack, shuffle_width, unpack, whole_texts
-from wirefeed.llm.words import EncodedPieces, pieces, read_ranks, share_ranks
+from wirefeed.llm.words import ByPiece, EncodedPieces, read_ranks, share_ranks
 
 #: Characters of text whose words are exploded together.
 BLOCK_CHARS = 16_000_000
 
-_ROUTED = "route long, block long, part int, payload binary"
+_ROWS = "block long, part int, payload binary"
 _SEQUENCE = -1
 
 
-class _Codes(dict):
+class _Codes(ByPiece):
     """Numbers words in the order in which they are first met."""
 
-    def __missing__(self, word: str) -> int:
-        self[word] = code = len(self)
+    def make(self, piece: str) -> int:
+        self[piece] = code = len(self)
         return code
 
 
-def _block(number: int, keys: list, counts: list[int], codes: list[np.ndarray], words: _Codes, parts: int):
-    """The rows of one block: its sequence of word codes, and its distinct words by part."""
-    text_words = list(words)
-    part = np.fromiter((zlib.crc32(w.encode()) % parts for w in text_words), np.int32, len(text_words))
-    sequence = pack(
-        keys=pa.array(keys, pa.int64()),
-        counts=pa.array(counts, pa.int64()),
-        codes=np.concatenate(codes) if codes else np.zeros(0, np.uint32),
-        part=part,
-    )
-    rows = [(number, number, _SEQUENCE, sequence)]
-    order = np.argsort(part, kind="stable")
-    ends = np.searchsorted(part[order], np.arange(parts), side="right")
-    start = 0
-    for p, end in enumerate(ends):
-        if end > start:
-            rows.append((p, number, p, pack(words=pa.array([text_words[i] for i in order[start:end]], pa.large_string()))))
-        start = end
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-        names=["route", "block", "part", "payload"],
-    )
-
+def _parts(words: _Codes, parts: int) -> np.ndarray:
+    """Which part of the vocabulary each distinct word of a block belongs to."""
+    return np.fromiter((zlib.crc32(w.encode()) % parts for w in words), np.int32, len(words))
+
+
+def _explode(parts: int, positions: bool):
+    """Rows of each block: either its distinct words by part, or the sequence of its words."""
+
+    def rows(number: int, keys: list, codes: list[np.ndarray], words: _Codes) -> pa.RecordBatch:
+        part = _parts(words, parts)
+        if positions:
+            sequence = np.concatenate(codes)
+            # Four planes of bytes compress better than whole numbers.
+            planes = np.ascontiguousarray(sequence.view(np.uint8).reshape(-1, 4).T).ravel()
+            counts = np.fromiter(map(len, codes), np.int64)
+            out = [(number, _SEQUENCE, pack(keys=pa.array(keys, pa.int64()), counts=counts, planes=planes, part=part))]
+        else:
+            order, own, out = np.argsort(part, kind="stable"), list(words), []
+            for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                if len(some):
+                    out.append((number, int(part[some[0]]), pack(words=pa.array([own[i] for i in some], pa.large_string()))))
+        types = (pa.int64(), pa.int32(), pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*out) if out else ((), (), ()), types)], names=["block", "part", "payload"]
+        )
 
-def _explode(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        keys, counts, codes, words, size = [], [], [], _Codes(), 0
+        keys, codes, words, size = [], [], _Codes(), 0
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
-                found = pieces(text)
                 keys.append(key)
-                counts.append(len(found))
-                codes.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
+                codes.append(np.array(words.of(text), np.uint32))
                 size += len(text)
                 if size >= BLOCK_CHARS:
-                    yield _block(number, keys, counts, codes, words, parts)
+                    yield rows(number, keys, codes, words)
                     number += 1
-                    keys, counts, codes, words, size = [], [], [], _Codes(), 0
+                    keys, codes, words, size = [], [], _Codes(), 0
         if keys:
-            yield _block(number, keys, counts, codes, words, parts)
+            yield rows(number, keys, codes, words)
 
     return run
 
@@ -88,18 +92,13 @@ def _encode(ranks):
         encoded = EncodedPieces(ranks.value)
         for batch in batches:
             payloads = []
-            for part, payload in zip(batch.column(2).to_pylist(), batch.column(3)):
-                payload = payload.as_py()
-                if part != _SEQUENCE:
-                    ids = [encoded[w] for w in unpack(payload)["words"].to_pylist()]
-                    payload = pack(
-                        lengths=np.fromiter(map(len, ids), np.int64, len(ids)) // 4,
-                        ids=np.frombuffer(b"".join(ids), "<u4"),
-                    )
-                payloads.append(payload)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(payloads, pa.binary())], names=batch.schema.names
-            )
+            for payload in batch.column(2):
+                # These are whole pieces already, also those with white space at an end.
+                ids = [encoded[w] if w in encoded else encoded.make(w) for w in unpack(payload.as_py())["words"].to_pylist()]
+                payloads.append(pack(
+                    lengths=np.fromiter(map(len, ids), np.int32, len(ids)) // 4, ids=np.frombuffer(b"".join(ids), "<u4")
+                ))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(payloads, pa.binary())], names=batch.schema.names)
 
     return run
 
@@ -111,11 +110,12 @@ def _assemble(block: pa.Table) -> pa.Table:
     found = [unpack(rows[p]) for p in sorted(rows)]
     order = np.argsort(sequence["part"].to_numpy(), kind="stable")
     flat = np.concatenate([x["ids"].to_numpy() for x in found]).astype(np.int32)
-    by_part = np.concatenate([x["lengths"].to_numpy() for x in found])
+    by_part = np.concatenate([x["lengths"].to_numpy() for x in found]).astype(np.int64)
     lengths, starts = np.empty_like(by_part), np.empty_like(by_part)
     lengths[order] = by_part
     starts[order] = np.cumsum(by_part) - by_part
-    codes, ids, offsets = sequence["codes"].to_numpy(), [], [0]
+    codes = np.ascontiguousarray(sequence["planes"].to_numpy().reshape(4, -1).T).view(np.uint32).ravel()
+    ids, offsets = [], [0]
     at = 0
     for count in sequence["counts"].to_pylist():
         own = codes[at : at + count]
@@ -136,10 +136,11 @@ def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     ``folder`` holds the tokenizer's files (TOKENIZER_DIR when not given).
     """
     spark = docs.sparkSession
-    parts = 2 * shuffle_width(spark)
-    routed = whole_texts(docs).mapInArrow(_explode(parts), _ROUTED)
-    encoded = routed.repartition(shuffle_width(spark), "route").mapInArrow(_encode(share_ranks(spark, folder)), _ROUTED)
-    return encoded.select("block", "part", "payload").groupBy("block").applyInArrow(_assemble, "doc_id long, ids array<int>")
+    parts, texts = 2 * shuffle_width(spark), whole_texts(docs)
+    words = texts.mapInArrow(_explode(parts, positions=False), _ROWS).repartition(shuffle_width(spark), "part")
+    ids = words.mapInArrow(_encode(share_ranks(spark, folder)), _ROWS)
+    sequences = texts.mapInArrow(_explode(parts, positions=True), _ROWS)
+    return sequences.unionByName(ids).groupBy("block").applyInArrow(_assemble, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, folder: str | None = None) -> DataFrame:
@@ -153,7 +154,7 @@ def decode_documents(encoded: DataFrame, folder: str | None = None) -> DataFrame
         token_bytes = {rank: token for token, rank in read_ranks(ranks.value).items()}
         for batch in batches:
             texts = [
-                None if ids.as_py() is None else b"".join(map(token_bytes.__getitem__, ids.values.to_pylist()))
+                None if ids.as_py() is None else b"".join(map(token_bytes.__getitem__, ids.values.to_numpy().tolist()))
                 for ids in batch.column("ids")
             ]
             yield pa.RecordBatch.from_arrays(

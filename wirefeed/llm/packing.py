@@ -47,7 +47,7 @@ def _tokenize(ranks):
         for batch in batches:
             at, counts, ids = [], [], []
             for source, text in zip(batch.column(1).to_pylist(), batch.column(2)):
-                own = encoded.text(text.as_py()) + end
+                own = b"".join(encoded.of(text.as_py())) + end
                 at.append(used.get(source, 0))
                 counts.append(len(own) // 4)
                 used[source] = at[-1] + counts[-1]

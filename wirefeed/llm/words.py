@@ -11,8 +11,8 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 
-import numpy as np
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -24,17 +24,36 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 #: No text decoded from UTF-8 holds a lone surrogate.
 _MARK = "\ud800"
-_SPACE_BESIDE_SPACE = re.compile(r" \s|\s ")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+class _BesideSpace(Exception):
+    """A text was cut at a space that stands beside other white space."""
+
+
 def pieces(text: str) -> list[str]:
     """Parts of ``text`` that no match of the split pattern crosses; joined they give ``text``."""
-    if _SPACE_BESIDE_SPACE.search(text):
-        marked = _SAFE_SPACE.sub(_MARK + " ", text)
-    else:
-        marked = text.replace(" ", _MARK + " ")
-    return marked.split(_MARK)
+    return _SAFE_SPACE.sub(_MARK + " ", text).split(_MARK)
+
+
+class ByPiece(dict):
+    """A value for every distinct piece, made when the piece is first met."""
+
+    def make(self, piece: str):
+        raise NotImplementedError
+
+    def __missing__(self, piece: str):
+        # Cutting at every space is quick, and nearly always safe; a wrong cut shows at an edge of a piece.
+        if piece[1:2].isspace() or piece[-1:].isspace():
+            raise _BesideSpace
+        return self.make(piece)
+
+    def of(self, text: str) -> list:
+        """The values of the pieces of a text."""
+        try:
+            return list(map(self.__getitem__, text.replace(" ", _MARK + " ").split(_MARK)))
+        except _BesideSpace:
+            return [self[p] if p in self else self.make(p) for p in pieces(text)]
 
 
 def share_ranks(spark: SparkSession, folder: str | None = None) -> Broadcast:
@@ -56,23 +75,20 @@ def byte_pair_encoding(content: bytes) -> tiktoken.Encoding:
     )
 
 
-class EncodedPieces(dict):
-    """Piece to the little-endian 32-bit ids of its tokens, filled as pieces are met."""
+class EncodedPieces(ByPiece):
+    """Piece to the little-endian 32-bit ids of its tokens."""
 
-    LIMIT = 400_000
+    LIMIT = 1_000_000
 
     def __init__(self, content: bytes):
         super().__init__()
         self._encode = byte_pair_encoding(content).encode_ordinary
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._encode(piece), dtype="<u4").tobytes()
+    def make(self, piece: str) -> bytes:
+        found = self._encode(piece)
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(self) >= self.LIMIT:
             self.clear()
         if len(piece) < 64:
             self[piece] = ids
         return ids
-
-    def text(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        return b"".join(map(self.__getitem__, pieces(text)))
