@@ -22,6 +22,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("wirefeed-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wirefeed-tests-"))

@@ -18,15 +18,10 @@ import pytest
 from tests.conftest import bag
 from wirefeed.plans import crawl
 
-_TIME = re.compile(r"(\d{4})-(\d{1,2})-(\d{1,2})\s+(\d{1,2}):(\d{1,2}):(\d{1,2})")
-
+# Text cleaning has cases of its own below.
+TEXTS = ("title", "url", "summary", "source_country")
 
-def _text(v):
-    if v is None or v == "":
-        return "Not Given"
-    if not isinstance(v, str):
-        v = json.dumps(v, separators=(",", ":"))
-    return "\n".join(line.strip() for line in v.split("\n") if line.strip() != "")
+_TIME = re.compile(r"(\d{4})-(\d{1,2})-(\d{1,2})\s+(\d{1,2}):(\d{1,2}):(\d{1,2})")
 
 
 def _id(v):
@@ -75,9 +70,8 @@ def expected_rows(folder, language=None):
                 continue
             rows.append(
                 (
-                    p["page_id"], pos, _id(a.get("id")), _text(a.get("title")), _text(a.get("url")),
-                    _text(a.get("summary")), _text(a.get("source_country")), tuple(_authors(a.get("authors"))),
-                    _time(a.get("publish_date")), p["crawl_run"],
+                    p["page_id"], pos, _id(a.get("id")), tuple(_authors(a.get("authors"))), _time(a.get("publish_date")),
+                    p["crawl_run"],
                 )
             )
     return rows
@@ -86,13 +80,13 @@ def expected_rows(folder, language=None):
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_crawl_pages_to_landing_matches_python(spark, data_dir, folder_name):
     folder = os.path.join(data_dir, folder_name)
-    got = crawl.crawl_pages_to_landing(spark, folder).collect()
+    got = crawl.crawl_pages_to_landing(spark, folder).drop(*TEXTS).collect()
     assert bag(got) == bag(expected_rows(folder))
 
 
 def test_filter_raw_language_matches_python(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
-    got = crawl.filter_raw_language(spark, folder, "fr").collect()
+    got = crawl.filter_raw_language(spark, folder, "fr").drop(*TEXTS).collect()
     assert bag(got) == bag(expected_rows(folder, language="fr"))
 
 
@@ -110,3 +104,73 @@ def test_unnest_keeps_elements(spark, data_dir):
                 want[(p["page_id"], pos)] = a
     assert got.keys() == want.keys()
     assert all(_json_text(got[k]) == _json_text(want[k]) or got[k] == want[k] for k in want)
+
+
+def page(page_id, body, run=1, status=200):
+    return (page_id, run, dt.datetime(2025, 1, 1, 0, page_id % 60), status, body)
+
+
+PAGES = "page_id long, crawl_run int, fetched_at timestamp_ntz, http_status int, body string"
+
+
+@pytest.mark.parametrize(
+    ("title", "expected"),
+    [
+        (None, "Not Given"), ("", "Not Given"), (" \n\t", ""), ("one", "one"), ("  one \r\n\n\u00a0two  three\u3000", "one\ntwo  three"),
+        (0, "0"), (True, "true"),
+    ],
+)
+def test_landed_titles(spark, title, expected):
+    pages = spark.createDataFrame([page(1, json.dumps({"news": [{"title": title}]}))], PAGES)
+    assert crawl.crawl_to_landing_rows(pages).first().title == expected
+
+
+def test_page_faults(spark):
+    # Bodies made up for this test, some broken on purpose.
+    bodies = {
+        '{"news": []}': None, '{"news": [{"id": 1, "id": 2}]}': None, ' {"news": [1, null, "x"]} ': None, '{"news": [{}]} x': "invalid_json",
+        '{"news": [{}]}, {}': "invalid_json", "{'news': []}": "invalid_json", '{"news": [{"id": 1}': "invalid_json", "": "invalid_json",
+        None: "invalid_json", "{}": "no_news_list", '{"news": null}': "no_news_list", '{"news": {"a": 1}}': "no_news_list",
+        '{"news": "[]"}': "no_news_list", "[1]": "no_news_list", "5": "no_news_list", "null": "no_news_list", '"x"': "no_news_list",
+    }
+    pages = spark.createDataFrame([page(i, b) for i, b in enumerate(bodies)], PAGES)
+    got = {r.body: r.fault for r in crawl.with_page_state(pages).select("body", "fault").collect()}
+    assert got == bodies
+
+
+def test_a_full_page_lands_whole(spark):
+    from pyspark.sql import functions as F
+
+    article = F.concat(F.lit('{"id": 7, "summary": "'), F.repeat(F.lit("word "), 270 * F.col("page_id").cast("int")), F.lit('"}'))
+    body = F.concat(F.lit('{"news": ['), F.array_join(F.array_repeat(article, 100_000), ","), F.lit("]}"))
+    pages = spark.createDataFrame([page(1, None)], PAGES).withColumn("body", body)
+    assert crawl.crawl_to_landing_rows(pages).groupBy("id").count().collect() == [(7, 100_000)]
+
+
+def test_pages_land_once(spark, tables, scratch):
+    from wirefeed import catalog
+    from wirefeed.streaming.articles import stream_pages_to_landing
+
+    pages = catalog.api_pages(spark, tables)
+    store = f"{scratch}/landing"
+    crawl.land_pages(pages.where("page_id % 3 = 0"), store)
+    crawl.land_pages(pages.where("page_id % 3 < 2"), store)
+    stream_pages_to_landing(spark, tables, store)
+    got = crawl.crawl_pages_to_landing(spark, tables, store).collect()
+    assert bag(got) == bag(crawl.crawl_pages_to_landing(spark, tables).collect())
+    quarantined = [r.page_id for r in spark.read.parquet(f"{store}_quarantine").select("page_id").collect()]
+    assert sorted(quarantined) == sorted(r.page_id for r in crawl.quarantine_bad_pages(spark, tables).collect())
+
+
+def test_crawled_pages_are_curated(spark, tables):
+    rows = crawl.curate_crawled_pages(spark, tables).collect()
+    fetched = {p["page_id"]: p["fetched_at"] for p in pq.read_table(os.path.join(tables, "api_pages.parquet"), columns=["page_id", "fetched_at"]).to_pylist()}
+    last = {}
+    for r in crawl.crawl_pages_to_landing(spark, tables).collect():
+        rank = (r.batch, fetched[r.page_id], r.page_id, r.position)
+        if r.id > 0 and (r.id not in last or rank > last[r.id][0]):
+            last[r.id] = (rank, r)
+    assert len(rows) == len(last)
+    for r in rows:
+        landed = last[r.id][1]
+        assert (r.authors, r.url, r.summary, r.source_country) == (",".join(landed.authors), landed.url, landed.summary, landed.source_country.lower())

@@ -121,3 +121,41 @@ def test_missing_path_is_an_error(spark, scratch):
 
     with pytest.raises(Exception):
         scan_json_infer(spark, f"{scratch}/missing").collect()
+
+
+def test_values_that_formats_confuse(spark, scratch):
+    import datetime as dt
+
+    from wirefeed.plans.exports import export_partitioned, read_partitioned
+    from wirefeed.schemas import CURATED
+    from wirefeed.sinks.files import LOSSLESS_CSV, sink_csv
+    from wirefeed.sources.files import scan_csv_schema
+
+    texts = ["\\N", "", None, "NULL", "\\", '"', " x "]
+    rows = [(t, i, None, code, t, t, t, t) for i, (t, code) in enumerate(zip(texts, ["", "us", "", "fr", "", "us", "de"]))]
+    df = spark.createDataFrame(rows, CURATED)
+    sink_csv(df, f"{scratch}/csv")
+    assert sorted(scan_csv_schema(spark, f"{scratch}/csv", CURATED, **LOSSLESS_CSV).collect(), key=lambda r: r.id) == df.orderBy("id").collect()
+    day = dt.date(2025, 1, 2)
+    export_partitioned(df, f"{scratch}/parts", day)
+    assert {r.id for r in read_partitioned(spark, f"{scratch}/parts", countries=["", "fr"]).collect()} == {0, 2, 3, 4}
+    assert {r.source_country for r in read_partitioned(spark, f"{scratch}/parts").collect()} == {"", "us", "fr", "de"}
+
+
+def test_times_end_where_the_text_ends(spark):
+    from pyspark.sql import functions as F
+
+    from wirefeed.functions.times import cast_publish_time, parse_publish_time
+
+    df = spark.createDataFrame([("2025-01-02 03:04:05\n", "2025-01-02T03:04:05\n")], "a string, b string")
+    assert df.select(parse_publish_time(F.col("a")), cast_publish_time(F.col("b"))).first() == (None, None)
+
+
+def test_deep_pages_number_every_row_once(spark):
+    from pyspark.sql import functions as F
+
+    from wirefeed.operators.search import numbered, sort_key
+
+    rows = spark.range(600_000, numPartitions=9).select("id", (F.xxhash64("id") % 1000).alias("publish_time"), F.repeat(F.lit("x"), 40).alias("title"))
+    got = numbered(rows, sort_key("publish_time")).agg(F.count_distinct("position"), F.min("position"), F.max("position"), F.max("title")).first()
+    assert tuple(got)[:3] == (600_000, 0, 599_999)

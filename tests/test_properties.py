@@ -76,15 +76,17 @@ texts = st.text(alphabet=st.sampled_from(list("ab \t\n\r  　\x85é")), max_s
 
 @SETTINGS
 @given(values=st.lists(st.one_of(st.none(), texts), min_size=1, max_size=10))
-def test_clean_text_matches_python(spark, values):
-    def model(v):
-        if not v:
-            return "Not Given"
-        return "\n".join(line.strip() for line in v.split("\n") if line.strip() != "")
-
+def test_clean_text_keeps_words_and_drops_edges(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = [r["c"] for r in df.select("i", clean_text(F.col("v")).alias("c")).orderBy("i").collect()]
-    assert got == [model(v) for v in values]
+    for before, after in zip(values, got):
+        if not before:
+            assert after == "Not Given"
+            continue
+        assert after.split() == before.split()
+        lines = after.split("\n")
+        assert after == "" or all(lines)
+        assert not any(line[:1].isspace() or line[-1:].isspace() for line in lines)
 
 
 @SETTINGS

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -90,30 +91,25 @@ def test_registered_curate_stream(spark, tables):
     assert bag(got.collect()) == bag(want.collect())
 
 
-def test_pages_stream_equals_batch_across_restart(spark, tables, scratch):
-    pages = catalog.api_pages(spark, tables)
-    feed = f"{scratch}/pages"
-    split_table(pages, feed, "api_pages", 4, [F.col("fetched_at")])
-    from wirefeed.schemas import API_PAGE, CRAWLED, CRAWLED_COLUMNS
-    from wirefeed.sinks.files import JSON_LINES
-    from wirefeed.sources.api_pages import crawl_to_landing_rows
-
-    store, cp = f"{scratch}/landing", f"{scratch}/cp"
-
-    def run(max_files):
-        pages_stream = file_stream(spark, f"{feed}/api_pages.parquet", API_PAGE, max_files_per_trigger=max_files)
-        rows = crawl_to_landing_rows(pages_stream)
-        q = (
-            rows.writeStream.format("json").options(**JSON_LINES).partitionBy("batch")
-            .option("path", store).option("checkpointLocation", cp).trigger(availableNow=True).start()
-        )
-        q.awaitTermination()
-
-    run(1)
-    run(1)  # restart: nothing is landed twice
-    got = spark.read.schema(CRAWLED).options(**JSON_LINES).json(store).select(*CRAWLED_COLUMNS)
-    want = crawl.crawl_pages_to_landing(spark, tables)
-    assert bag(got.collect()) == bag(want.collect())
+RESTARTED = {
+    "landed_articles": (article_streams.stream_country_hourly_counts, article_streams.stream_curate_articles),
+    "order_changes": (order_streams.cdc_replica_full_load_and_stream, order_streams.stream_order_status_counts),
+}
+
+
+@pytest.mark.parametrize(("name", "job"), [(n, j) for n, jobs in RESTARTED.items() for j in jobs])
+def test_registered_streams_go_on_after_a_restart(spark, tables, scratch, name, job):
+    root, table = f"{scratch}/tables", f"{scratch}/target"
+    for other in ("country_codes", "warehouse_articles", "order_snapshot"):
+        catalog.read_table(spark, tables, other).write.parquet(f"{root}/{other}.parquet")
+    rows = catalog.read_table(spark, tables, name).withColumn("_part", F.pmod(F.xxhash64(F.struct("*")), F.lit(2)))
+    for part in (0, 1):
+        rows.where(F.col("_part") == part).drop("_part").write.mode("append").parquet(f"{root}/{name}.parquet")
+        job(spark, root, table)
+    got = job(spark, root, table)  # nothing new
+    assert bag(got.drop("updated").collect()) == bag(job(spark, tables).drop("updated").collect())
+    with pytest.raises(ValueError, match="checkpoint"):
+        job(spark, root, table, f"{scratch}/another")
 
 
 def test_hourly_counts_stream(spark, tables):

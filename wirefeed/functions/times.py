@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 # The API writes "year-month-day hour:minute:second" with 1-2 digit fields
 # (a 4-digit year); like Python's strptime, a run of white space may separate
 # date and time.
-_API_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})\s+(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+_API_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})\s+(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 # The landing store keeps times as zero-padded ISO text without zone.
-ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 
 
 def parse_publish_time(col: Column, swap_minute_second: bool = False) -> Column:

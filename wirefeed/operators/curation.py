@@ -23,16 +23,26 @@ def latest_landed(landed: DataFrame) -> DataFrame:
 
 
 def shape_curated(latest: DataFrame) -> DataFrame:
-    """Reformat kept landed rows into curated columns, except the country name."""
-    return latest.select(
-        join_authors(F.col("authors")).alias("authors"),
-        F.col("id"),
-        cast_publish_time(F.col("publish_time")).alias("publish_time"),
-        lower_code(F.col("source_country")).alias("source_country"),
-        F.col("summary"),
-        upper_title(F.col("title")).alias("title"),
-        F.col("url"),
-    )
+    """Reformat kept landed rows into curated columns, except the country name; absent columns stay absent."""
+    shaped = {
+        "authors": join_authors(F.col("authors")),
+        "id": F.col("id"),
+        "publish_time": cast_publish_time(F.col("publish_time")),
+        "source_country": lower_code(F.col("source_country")),
+        "summary": F.col("summary"),
+        "title": upper_title(F.col("title")),
+        "url": F.col("url"),
+    }
+    return latest.select(*[value.alias(name) for name, value in shaped.items() if name in latest.columns])
+
+
+def curated_columns(landed: DataFrame, *columns: str) -> DataFrame:
+    """Only the named curated columns (no country name) of every article, without reading any others.
+
+    Of rows that tie for an article any may give the values.
+    """
+    read = dict.fromkeys(["id", "batch", "landed_at", *columns])
+    return shape_curated(latest_landed(landed.select(*read))).select(*columns)
 
 
 def add_country_name(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirefeed.functions.text import search_text
+from wirefeed.session import shared_dir
 
 
 def filter_keyword(df: DataFrame, q: str, columns: Sequence[str] = ("title", "summary")) -> DataFrame:
@@ -56,9 +57,11 @@ def numbered(df: DataFrame, order: list[Column], partitions: int | None = None)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Range bounds are sampled anew in every evaluation, so counting and numbering must read one result.
+    shared_dir(spark)
     ranged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_in_part", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    )
+    ).checkpoint()
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     starts = sizes.select(
         "_part",

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from wirefeed import catalog
 from wirefeed.functions.text import NOT_GIVEN, search_text
-from wirefeed.operators.curation import curate
+from wirefeed.operators.curation import add_country_name, curate, curated_columns
 from wirefeed.operators.lookup import check_lookup
 from wirefeed.operators.search import filter_keyword, page_offset_limit
+from wirefeed.session import shared_dir
 
 
 def curated(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +29,8 @@ def curate_articles(spark: SparkSession, root: str) -> DataFrame:
 
 def country_match_report(spark: SparkSession, root: str) -> DataFrame:
     """Per curated country code: whether the lookup knows it, its name and its article count."""
-    counts = curated(spark, root).groupBy("source_country").agg(F.count(F.lit(1)).alias("articles"))
+    codes = curated_columns(catalog.landed_articles(spark, root), "source_country")
+    counts = codes.groupBy("source_country").agg(F.count(F.lit(1)).alias("articles"))
     countries = catalog.country_codes(spark, root)
     check_lookup(countries, "Code")
     dim = F.broadcast(countries.select(F.lower("Code").alias("_code"), F.col("Name").alias("country_name")))
@@ -42,8 +44,9 @@ def country_match_report(spark: SparkSession, root: str) -> DataFrame:
 
 def articles_per_country_day(spark: SparkSession, root: str) -> DataFrame:
     """Curated articles per country name and publication day (NULL day for unknown times)."""
+    dated = curated_columns(catalog.landed_articles(spark, root), "source_country", "publish_time")
     return (
-        curated(spark, root)
+        add_country_name(dated, catalog.country_codes(spark, root))
         .groupBy("source_country_name", F.to_date("publish_time").alias("publish_date"))
         .agg(F.count(F.lit(1)).alias("articles"))
     )
@@ -51,13 +54,12 @@ def articles_per_country_day(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_story_ids(spark: SparkSession, root: str) -> DataFrame:
     """Urls carried by two or more curated ids: one story published under several ids."""
-    return (
-        curated(spark, root)
-        .where(F.col("url") != F.lit(NOT_GIVEN))
-        .groupBy("url")
-        .agg(F.count(F.lit(1)).alias("n_ids"), F.min("id").alias("first_id"), F.sort_array(F.collect_list("id")).alias("ids"))
-        .where(F.col("n_ids") >= 2)
-    )
+    shared_dir(spark)
+    stories = curated_columns(catalog.landed_articles(spark, root), "id", "url").where(F.col("url") != F.lit(NOT_GIVEN)).checkpoint()
+    # Ids are listed only for urls that have several.
+    several = stories.groupBy("url").agg(F.count(F.lit(1)).alias("n_ids"), F.min("id").alias("first_id")).where("n_ids >= 2")
+    ids = stories.join(several.select("url"), "url", "left_semi").groupBy("url").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    return several.join(ids, "url").select("url", "n_ids", "first_id", "ids")
 
 
 def search_articles_keyword(

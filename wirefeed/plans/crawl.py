@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wirefeed import catalog
 from wirefeed.functions.json_values import id_kind, member, sanitize_id
-from wirefeed.schemas import CRAWLED, CRAWLED_COLUMNS
+from wirefeed.operators.curation import add_country_name, shape_curated
+from wirefeed.operators.dedup import filter_valid_id, latest_per_key
+from wirefeed.schemas import CRAWLED, CRAWLED_COLUMNS, CURATED_COLUMNS, LANDED_PAGES
 from wirefeed.session import new_run_dir
 from wirefeed.sinks.files import path_exists, sink_landing, sink_parquet
 from wirefeed.sinks.versions import read_latest, write_version
@@ -91,28 +93,45 @@ def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
 def land_pages(pages: DataFrame, store: str, quarantine: str | None = None) -> None:
     """Append the articles of fetched pages to the landing store, one batch per crawl run.
 
-    Crawl runs whose batch folder already exists are skipped, so existing
-    batches are never rewritten or appended to twice.  Pages that yield no
-    articles because of a fault are written to ``quarantine`` instead.
+    Pages whose ``page_id`` is in the store or in ``quarantine`` already are
+    skipped, so landing the same pages again, or later pages of a landed run,
+    gives every page exactly once.  Pages that yield no articles because of a
+    fault are written to ``quarantine`` (next to the store unless given).
     """
     spark = pages.sparkSession
-    runs = [r["crawl_run"] for r in pages.select("crawl_run").distinct().collect()]
-    landed = [r for r in runs if path_exists(spark, f"{store.rstrip('/')}/batch={r}")]
-    fresh = pages.where(~F.col("crawl_run").isin(landed)) if landed else pages
+    quarantine = quarantine or f"{store.rstrip('/')}_quarantine"
+    fresh = pages
+    if path_exists(spark, store):
+        landed = read_landing_store(spark, store, LANDED_PAGES).select("page_id").distinct()
+        fresh = fresh.join(landed, "page_id", "left_anti")
+    if path_exists(spark, quarantine):
+        fresh = fresh.join(spark.read.parquet(quarantine).select("page_id").distinct(), "page_id", "left_anti")
     sink_landing(crawl_to_landing_rows(fresh), store, mode="append")
-    if quarantine is not None:
-        bad = with_page_state(fresh).where(F.col("fault").isNotNull()).drop("_news")
-        sink_parquet(bad, quarantine, mode="append")
+    bad = with_page_state(fresh).where(F.col("fault").isNotNull()).drop("_news")
+    sink_parquet(bad, quarantine, mode="append")
 
 
 def crawl_pages_to_landing(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Land the articles of all fetched pages and read the landing store back."""
-    base = new_run_dir(spark, "crawl")
-    store = store or f"{base}/landing"
-    land_pages(catalog.api_pages(spark, root), store, quarantine=f"{base}/quarantine")
+    store = store or f"{new_run_dir(spark, 'crawl')}/landing"
+    land_pages(catalog.api_pages(spark, root), store)
     return read_landing_store(spark, store, CRAWLED).select(*CRAWLED_COLUMNS)
 
 
+def curate_crawled_pages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """From fetched pages to curated articles: land every page, then curate what was landed.
+
+    An article that several pages carry is taken whole from the last one: by
+    crawl run, then fetch time, page number and place in the page.
+    """
+    store = store or f"{new_run_dir(spark, 'crawl')}/landing"
+    land_pages(catalog.api_pages(spark, root), store)
+    order = ["batch", "landed_at", "page_id", "position"]
+    landed = filter_valid_id(read_landing_store(spark, store, LANDED_PAGES))
+    latest = latest_per_key(landed, ["id"], [F.col(c).desc_nulls_last() for c in order], ordered=order)
+    return add_country_name(shape_curated(latest), catalog.country_codes(spark, root)).select(*CURATED_COLUMNS)
+
+
 def filter_raw_language(spark: SparkSession, root: str, language: str = "en") -> DataFrame:
     """Landed rows of elements whose ``language`` member is exactly ``language``.
 

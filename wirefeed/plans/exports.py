@@ -72,12 +72,14 @@ def read_partitioned(
     df = spark.read.schema(EXPORTED).parquet(path)
     if countries is not None:
         codes = sorted(set(countries))
-        df = df.where(F.col("source_country").isin(codes) if codes else F.lit(False))
+        chosen = F.col("source_country").isin(codes) if codes else F.lit(False)
+        df = df.where(chosen | F.col("source_country").isNull() if "" in codes else chosen)
     if date_from is not None:
         df = df.where(F.col("date_extract") >= F.lit(date_from))
     if date_to is not None:
         df = df.where(F.col("date_extract") <= F.lit(date_to))
-    return df.select(*EXPORTED_COLUMNS)
+    # Folder names can't hold an empty text: Spark stores it as NULL, which a curated code never is.
+    return df.withColumn("source_country", F.coalesce("source_country", F.lit(""))).select(*EXPORTED_COLUMNS)
 
 
 def partitioned_article_export(

@@ -35,7 +35,7 @@ def lookup_problems(countries: DataFrame) -> DataFrame:
         .join(name_counts, countries["Name"] == name_counts["_name"], "left")
     )
     checks = F.array(
-        F.when(F.col("Code").isNull() | ~F.col("Code").rlike("^[A-Za-z]{2}$"), F.lit("bad_code")),
+        F.when(F.col("Code").isNull() | ~F.col("Code").rlike(r"^[A-Za-z]{2}\z"), F.lit("bad_code")),
         F.when(F.col("_code_rows") > 1, F.lit("duplicate_code")),
         F.when(F.col("_name_rows") > 1, F.lit("duplicate_name")),
         F.when(

@@ -37,6 +37,9 @@ CRAWLED = T.StructType(
 )
 CRAWLED_COLUMNS = [f.name for f in CRAWLED.fields]
 
+# The landing store as crawls write it: each row landed when its page was fetched.
+LANDED_PAGES = T.StructType(CRAWLED.fields + [T.StructField("landed_at", T.TimestampNTZType())])
+
 # The country lookup.
 COUNTRY = T.StructType([T.StructField("Name", T.StringType()), T.StructField("Code", T.StringType())])
 

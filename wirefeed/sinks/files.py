@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 # CSV options that make a write-then-read round trip lossless: quoted empty
 # strings, an explicit NULL marker, no trimming, quotes escaped by doubling.
+# The marker holds control characters, so that no text of an article equals it.
 LOSSLESS_CSV = {
     "header": "false",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": "\x01NULL\x02",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",

@@ -38,6 +38,30 @@ def version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/v={version:010d}"
 
 
+def bind_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """Tie a streamed table to the checkpoint whose micro-batches number its versions.
+
+    Under another checkpoint the numbers would start again, and new input would
+    pass for versions that exist already; that is refused.
+    """
+    fs, marker = _fs(spark, f"{table.rstrip('/')}/checkpoint.txt")
+    if fs.exists(marker):
+        bound = spark.read.text(str(marker)).first()[0]
+        if bound != checkpoint:
+            raise ValueError(f"table {table} is written under checkpoint {bound}, not {checkpoint}")
+        return
+    stream = fs.create(marker)
+    stream.write(bytearray(checkpoint.encode()))
+    stream.close()
+
+
+def stream_checkpoint(spark: SparkSession, table: str, checkpoint: str | None) -> str:
+    """The checkpoint of a streamed table: next to it unless given; see :func:`bind_checkpoint`."""
+    checkpoint = checkpoint or f"{table.rstrip('/')}_checkpoint"
+    bind_checkpoint(spark, table, checkpoint)
+    return checkpoint
+
+
 def latest_version(spark: SparkSession, table: str) -> int | None:
     versions = committed_versions(spark, table)
     return versions[-1] if versions else None

@@ -1,10 +1,10 @@
 """Parsing of fetched search-API pages and cleaning of their raw articles.
 
-A page row carries the raw response ``body``.  The body is parsed once into a
-``VARIANT`` (``try_parse_json``), and the ``news`` member is read with the
-declared shape of a response body: a list of arbitrary JSON values.  Every
-step is a native expression; a page with many articles becomes many rows with
-one ``posexplode``.
+A page row carries the raw response ``body``.  It is read with the declared
+shape of a response: an object whose ``news`` is a list of arbitrary JSON
+values.  Each article becomes a ``VARIANT`` of its own, so a page of 100,000
+articles isn't held to the size limit of one variant.  Every step is a native
+expression; a page with many articles becomes many rows with one ``posexplode``.
 """
 
 from __future__ import annotations
@@ -25,14 +25,17 @@ from wirefeed.schemas import CRAWLED_COLUMNS
 OK = 200
 
 
-def parsed_body(body: Column) -> Column:
-    """The body as a variant; NULL when it is NULL or not valid JSON."""
-    return F.try_parse_json(body)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def news_list(parsed: Column) -> Column:
-    """The ``news`` member as ``ARRAY<VARIANT>``; NULL unless the body is an object with a list ``news``."""
-    return F.try_variant_get(parsed, "$.news", "array<variant>")
+def _read_body(body: Column, shape: str) -> Column:
+    """The body read as ``shape``; NULL when it isn't valid JSON.
+
+    ``from_json`` ignores text behind a value.  Inside another object such text
+    is an error or a second element.
+    """
+    page = F.from_json(F.concat(F.lit('{"page":['), body, F.lit("]}")), f"page array<{shape}>", _STRICT)["page"]
+    return F.when(F.size(page) == 1, page[0])
 
 
 def with_page_state(pages: DataFrame) -> DataFrame:
@@ -41,17 +44,20 @@ def with_page_state(pages: DataFrame) -> DataFrame:
     Faults, in order: ``http_error`` (status not 200, whatever the body),
     ``invalid_json`` (body NULL or not JSON, including truncated text) and
     ``no_news_list`` (not an object, or ``news`` missing or not a list).  A
-    good page (``fault`` NULL) may still have an empty list.
+    good page (``fault`` NULL) may still have an empty list.  Of a repeated key
+    in an article the last value counts; the session setting for this is turned on.
     """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ok = F.col("http_status") == F.lit(OK)
-    parsed = F.when(ok, parsed_body(F.col("body")))
-    staged = pages.withColumn("_parsed", parsed).withColumn("_news", news_list(F.col("_parsed")))
+    body = F.when(ok, F.col("body"))
+    news = _read_body(body, "struct<news: array<variant>>")["news"]
+    # Only pages without a list are read again, to tell broken text from another shape.
+    is_json = _read_body(body, "string").isNotNull() | (F.trim(body) == F.lit("null"))
     fault = (
         F.when(~ok, F.lit("http_error"))
-        .when(F.col("_parsed").isNull(), F.lit("invalid_json"))
-        .when(F.col("_news").isNull(), F.lit("no_news_list"))
+        .when(F.col("_news").isNull(), F.when(is_json, F.lit("no_news_list")).otherwise(F.lit("invalid_json")))
     )
-    return staged.withColumn("fault", fault).drop("_parsed")
+    return pages.withColumn("_news", news).withColumn("fault", fault)
 
 
 def unnest_response(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "crawl_run")) -> DataFrame:
@@ -99,8 +105,12 @@ def clean_elements(elements: DataFrame) -> DataFrame:
 
 
 def crawl_to_landing_rows(pages: DataFrame) -> DataFrame:
-    """Fetched pages to cleaned landed article rows, ``batch`` = crawl run."""
-    return clean_elements(unnest_response(pages))
+    """Fetched pages to cleaned landed article rows: ``batch`` = crawl run, ``landed_at`` = fetch time."""
+    elements = unnest_response(pages, keep=("page_id", "crawl_run", "fetched_at"))
+    return elements.select(
+        "page_id", "position", *clean_article(F.col("article")), F.col("crawl_run").alias("batch"),
+        F.col("fetched_at").alias("landed_at"),
+    )
 
 
 def string_member_equals(article: Column, name: str, value: str) -> Column:

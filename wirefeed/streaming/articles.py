@@ -11,11 +11,11 @@ from wirefeed.operators.curation import add_country_name, latest_landed, shape_c
 from wirefeed.operators.dedup import filter_valid_id
 from wirefeed.operators.lookup import check_lookup
 from wirefeed.operators.merge import stamp_updated
+from wirefeed.plans.crawl import land_pages
 from wirefeed.schemas import API_PAGE, CRAWLED, CRAWLED_COLUMNS, LANDED, LANDED_COLUMNS, WAREHOUSE_COLUMNS
 from wirefeed.session import new_run_dir
-from wirefeed.sinks.files import JSON_LINES
-from wirefeed.sinks.versions import committed_versions, read_latest, version_path, write_version
-from wirefeed.sources.api_pages import crawl_to_landing_rows
+from wirefeed.sinks.versions import committed_versions, read_latest, stream_checkpoint, version_path, write_version
+from wirefeed.sources.files import read_landing_store
 from wirefeed.streaming.sources import table_stream
 
 
@@ -29,9 +29,8 @@ def stream_country_hourly_counts(
     lives in the checkpoint; each micro-batch writes the full result as a
     version named by the micro-batch, so replays are harmless.
     """
-    base = new_run_dir(spark, "hourly_counts_stream")
-    out = out or f"{base}/counts"
-    checkpoint = checkpoint or f"{base}/checkpoint"
+    out = out or f"{new_run_dir(spark, 'hourly_counts_stream')}/counts"
+    checkpoint = stream_checkpoint(spark, out, checkpoint)
     counts = (
         table_stream(spark, root, "landed_articles", LANDED)
         .groupBy(
@@ -89,9 +88,8 @@ def stream_curate_articles(
     row, the landed row (with its batch) that set it.  Every micro-batch
     writes a new complete version named by the micro-batch id.
     """
-    base = new_run_dir(spark, "curate_stream")
-    table = table or f"{base}/warehouse"
-    checkpoint = checkpoint or f"{base}/checkpoint"
+    table = table or f"{new_run_dir(spark, 'curate_stream')}/warehouse"
+    checkpoint = stream_checkpoint(spark, table, checkpoint)
     countries = catalog.country_codes(spark, root)
     check_lookup(countries, "Code")
     if not committed_versions(spark, table):
@@ -119,26 +117,20 @@ def stream_pages_to_landing(
 ) -> DataFrame:
     """Land the articles of fetched pages continuously, exactly once.
 
-    Cleaning is stateless, so each page is turned into article rows as it
-    arrives; the file sink appends JSON Lines partitioned by batch and commits
-    each micro-batch in its metadata log, so a restart neither repeats nor
-    loses a page.  Returns the landing store read back.
+    Every micro-batch lands its pages as a batch job does, which skips pages
+    that are in the store already.  So a replayed micro-batch repeats nothing,
+    and batch jobs and streams can feed one store.  Returns the store read back.
     """
-    base = new_run_dir(spark, "pages_stream")
-    store = store or f"{base}/landing"
-    checkpoint = checkpoint or f"{base}/checkpoint"
-    rows = crawl_to_landing_rows(table_stream(spark, root, "api_pages", API_PAGE))
+    store = store or f"{new_run_dir(spark, 'pages_stream')}/landing"
     query = (
-        rows.writeStream.format("json")
-        .options(**JSON_LINES)
-        .partitionBy("batch")
-        .option("path", store)
-        .option("checkpointLocation", checkpoint)
+        table_stream(spark, root, "api_pages", API_PAGE)
+        .writeStream.foreachBatch(lambda pages, _: land_pages(pages, store))
+        .option("checkpointLocation", checkpoint or f"{store.rstrip('/')}_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(CRAWLED).options(**JSON_LINES).json(store).select(*CRAWLED_COLUMNS)
+    return read_landing_store(spark, store, CRAWLED).select(*CRAWLED_COLUMNS)
 
 
 # SQL statement of the final counts over the stored table (DuckDB dialect).
