@@ -35,9 +35,12 @@ GRAM_BYTES = 100
 SLICE_BYTES = (1 << 18) - PASSAGE_BYTES
 _PLACE_BITS, _PLACE_MASK = np.uint64(18), np.uint64((1 << 18) - 1)
 
-#: Runs of one gram that are sorted together, some 2 MB of text; the windows of larger groups are counted by hash.
+#: Runs of one gram that are sorted together, some 2 MB of text; the windows of larger groups are compared by hash.
 GROUP_RUNS = 4096
 
+#: Neighbouring windows of a larger group that are compared as one, if possible.
+BLOCK_WINDOWS = 16
+
 #: Bytes of text sorted at a time; a group is never divided.
 SORT_BYTES = 2_000_000
 
@@ -168,19 +171,25 @@ def _portions(gram: np.ndarray, parts: pa.ChunkedArray) -> Iterator[tuple[int, i
         low = high
 
 
-def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window of the given runs as a run of its own."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs cut at every ``BLOCK_WINDOWS``-th distance from their gram, with the hash of each window."""
+    types = [pa.int64()] * 2 + [pa.int32()] * 2 + [pa.int64()] * 2 + [pa.list_(pa.int64())]
     for batch in batches:
+        rows = []
         for doc, text_hash, start, windows, anchor, gram, _, part in zip(*(c.to_pylist() for c in batch.columns)):
-            content = [xxhash.xxh3_64_intdigest(part[i : i + PASSAGE_BYTES]) for i in range(windows)]
+            low = 0
+            while low < windows:
+                high = min(windows, low + (anchor - low) % BLOCK_WINDOWS + 1)
+                content, *single = np.array(
+                    [xxhash.xxh3_64_intdigest(part[low : high + PASSAGE_BYTES - 1])]
+                    + [xxhash.xxh3_64_intdigest(part[i : i + PASSAGE_BYTES]) for i in range(low, high)], np.uint64,
+                ).view(np.int64).tolist()
+                rows.append((doc, text_hash, start + low, high - low, gram, content, single))
+                low = high
+        if rows:
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([doc] * windows, pa.int64()), pa.array([text_hash] * windows, pa.int64()),
-                    pa.array(range(start, start + windows), pa.int32()), pa.array([1] * windows, pa.int32()),
-                    pa.array([anchor] * windows, pa.int32()), pa.array([gram] * windows, pa.int64()),
-                    pa.array(np.array(content, np.uint64).view(np.int64)),
-                ],
-                names=["doc", "text_hash", "start", "windows", "anchor", "gram", "content"],
+                [pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                names=["doc", "text_hash", "start", "windows", "gram", "content", "single"],
             )
 
 
@@ -226,9 +235,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         parts.where(F.col("crowd") <= GROUP_RUNS).repartition(shuffle_width(spark), "gram").sortWithinPartitions("gram")
         .mapInArrow(_sort_groups, "doc long, text_hash long, start int, end int")
     )
-    single = store(parts.where(F.col("crowd") > GROUP_RUNS).mapInArrow(_single_windows, _RUN), "single-windows")
-    counts = store(single.groupBy("gram", "content").agg(F.count(F.lit(1)).alias("places")), "single-counts")
-    return spans(elsewhere(runs, contents)).unionByName(sorted_spans).unionByName(spans(elsewhere(single, counts)))
+    # Larger groups: equal blocks first, then single windows, of which each distinct block gives its own once.
+    blocks = store(
+        parts.where(F.col("crowd") > GROUP_RUNS).mapInArrow(
+            _blocks, "doc long, text_hash long, start int, windows int, gram long, content long, single array<long>"
+        ),
+        "blocks",
+    )
+    distinct = store(
+        blocks.groupBy("gram", "content").agg(
+            F.count(F.lit(1)).alias("places"), F.first(F.struct(*_DOC, "start", "single")).alias("block")
+        ),
+        "distinct-blocks",
+    )
+    windows = distinct.select("gram", "places", "block.*").select("gram", "places", *_DOC, "start", F.posexplode("single").alias("i", "window"))
+    counts = store(windows.groupBy("gram", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-windows")
+    single = windows.where("places = 1").join(counts, ["gram", "window"], "left_semi").select(
+        *_DOC, (F.col("start") + F.col("i")).alias("start"), (F.col("start") + F.col("i") + PASSAGE_BYTES).alias("end")
+    )
+    return spans(elsewhere(runs, contents)).unionByName(sorted_spans).unionByName(spans(elsewhere(blocks, distinct))).unionByName(single)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
