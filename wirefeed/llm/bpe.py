@@ -28,7 +28,7 @@ from wirefeed.llm.payload import pack, shuffle_width, unpack, whole_texts
 from wirefeed.llm.words import ByPiece, EncodedPieces, read_ranks, share_ranks
 
 #: Characters of text whose words are exploded together.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 12_000_000
 
 _ROWS = "block long, part int, payload binary"
 _SEQUENCE = -1
