@@ -17,6 +17,8 @@ TEXTS = [
     "plain words, and more words.", "", None, " leads and trails ", "two  spaces\n\n and\tlines \n", "it's we'll don't",
     "a b 　c  d", "Straße цена 100 \U0001f600 é", "\x00\x1f \x1c x", "<|endoftext|> as text", "word " * 3000,
     "x" * 5000, "plain words, and more words.",
+    # White space that first stands alone and later beside other white space.
+    " ", " \n", " \nfoo", "foo\n", "a \n \n c", "foo\n \nfoo", "a  b",
 ]
 
 
@@ -32,13 +34,15 @@ def table(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, ids string")
 
 
-def test_pieces_join_to_the_text():
+def test_words_join_to_the_text():
     for text in filter(None, TEXTS):
-        assert "".join(words.pieces(text)) == text
+        for cut in (words.quick_words, words.safe_words):
+            assert "".join(map(words.piece_of, cut(text))) == text
 
 
-def test_encoding_equals_the_tokenizer_and_decodes_to_the_text(spark, tokenizer, monkeypatch):
-    monkeypatch.setattr(bpe, "BLOCK_CHARS", 60)
+@pytest.mark.parametrize("block_chars", [60, bpe.BLOCK_CHARS])
+def test_encoding_equals_the_tokenizer_and_decodes_to_the_text(spark, tokenizer, monkeypatch, block_chars):
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", block_chars)
     encoded = bpe.encode_documents(table(spark, TEXTS).repartition(2))
     got = {r.doc_id: (r.ids, bytes(r.decoded)) for r in bpe.decode_documents(encoded).collect()}
     assert len(got) == len(TEXTS)

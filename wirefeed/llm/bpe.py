@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wirefeed import catalog
 from wirefeed.llm.payload import pack, shuffle_width, unpack, whole_texts
-from wirefeed.llm.words import ByPiece, EncodedPieces, read_ranks, share_ranks
+from wirefeed.llm.words import EncodedWords, beside_space, quick_words, read_ranks, safe_words, share_ranks
 
 #: Characters of text whose words are exploded together.
 BLOCK_CHARS = 12_000_000
@@ -34,24 +34,36 @@ _ROWS = "block long, part int, payload binary"
 _SEQUENCE = -1
 
 
-class _Codes(ByPiece):
-    """Numbers words in the order in which they are first met."""
+class _Vocabulary:
+    """Numbers the words of a block, text by text, in an order that a second reading repeats."""
 
-    def make(self, piece: str) -> int:
-        self[piece] = code = len(self)
-        return code
+    def __init__(self):
+        self.codes: dict[str, int] = {}
+        self._beside_space: set[str] = set()
 
+    def read(self, text: str) -> list[str]:
+        """The words of a text, each of them in ``codes``."""
+        found = quick_words(text)
+        distinct = set(found)
+        new = distinct.difference(self.codes)
+        if any(map(beside_space, new)) or not self._beside_space.isdisjoint(distinct):
+            found = safe_words(text)
+            new = set(found).difference(self.codes)
+            self._beside_space.update(filter(beside_space, new))
+        for word in sorted(new):
+            self.codes[word] = len(self.codes)
+        return found
 
-def _parts(words: _Codes, parts: int) -> np.ndarray:
-    """Which part of the vocabulary each distinct word of a block belongs to."""
-    return np.fromiter((zlib.crc32(w.encode()) % parts for w in words), np.int32, len(words))
+    def parts(self, parts: int) -> np.ndarray:
+        """Which part of the corpus's vocabulary each word belongs to."""
+        return np.fromiter((zlib.crc32(w.encode()) % parts for w in self.codes), np.int32, len(self.codes))
 
 
 def _explode(parts: int, positions: bool):
     """Rows of each block: either its distinct words by part, or the sequence of its words."""
 
-    def rows(number: int, keys: list, codes: list[np.ndarray], words: _Codes) -> pa.RecordBatch:
-        part = _parts(words, parts)
+    def rows(number: int, keys: list, codes: list[np.ndarray], words: _Vocabulary) -> pa.RecordBatch:
+        part = words.parts(parts)
         if positions:
             sequence = np.concatenate(codes)
             # Four planes of bytes compress better than whole numbers.
@@ -59,7 +71,7 @@ def _explode(parts: int, positions: bool):
             counts = np.fromiter(map(len, codes), np.int64)
             out = [(number, _SEQUENCE, pack(keys=pa.array(keys, pa.int64()), counts=counts, planes=planes, part=part))]
         else:
-            order, own, out = np.argsort(part, kind="stable"), list(words), []
+            order, own, out = np.argsort(part, kind="stable"), list(words.codes), []
             for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
                 if len(some):
                     out.append((number, int(part[some[0]]), pack(words=pa.array([own[i] for i in some], pa.large_string()))))
@@ -70,17 +82,19 @@ def _explode(parts: int, positions: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        keys, codes, words, size = [], [], _Codes(), 0
+        keys, codes, words, size = [], [], _Vocabulary(), 0
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
                 keys.append(key)
-                codes.append(np.array(words.of(text), np.uint32))
+                found = words.read(text)
+                if positions:
+                    codes.append(np.fromiter(map(words.codes.__getitem__, found), np.uint32, len(found)))
                 size += len(text)
                 if size >= BLOCK_CHARS:
                     yield rows(number, keys, codes, words)
                     number += 1
-                    keys, codes, words, size = [], [], _Codes(), 0
+                    keys, codes, words, size = [], [], _Vocabulary(), 0
         if keys:
             yield rows(number, keys, codes, words)
 
@@ -89,12 +103,12 @@ def _explode(parts: int, positions: bool):
 
 def _encode(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = EncodedPieces(ranks.value)
+        encoded = EncodedWords(ranks.value)
         for batch in batches:
             payloads = []
             for payload in batch.column(2):
-                # These are whole pieces already, also those with white space at an end.
-                ids = [encoded[w] if w in encoded else encoded.make(w) for w in unpack(payload.as_py())["words"].to_pylist()]
+                words = unpack(payload.as_py())["words"].to_pylist()
+                ids = [encoded.encode(w) if beside_space(w) else encoded[w] for w in words]
                 payloads.append(pack(
                     lengths=np.fromiter(map(len, ids), np.int32, len(ids)) // 4, ids=np.frombuffer(b"".join(ids), "<u4")
                 ))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wirefeed import catalog
 from wirefeed.llm.payload import whole_texts
-from wirefeed.llm.words import EncodedPieces, share_ranks
+from wirefeed.llm.words import EncodedWords, share_ranks
 from wirefeed.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -42,12 +42,12 @@ def _tokenize(ranks):
     """Encode texts; ``at`` is where a document starts in its source's tokens of this task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded, task, used = EncodedPieces(ranks.value), TaskContext.get().partitionId(), {}
+        encoded, task, used = EncodedWords(ranks.value), TaskContext.get().partitionId(), {}
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             at, counts, ids = [], [], []
             for source, text in zip(batch.column(1).to_pylist(), batch.column(2)):
-                own = b"".join(encoded.of(text.as_py())) + end
+                own = encoded.of(text.as_py()) + end
                 at.append(used.get(source, 0))
                 counts.append(len(own) // 4)
                 used[source] = at[-1] + counts[-1]

@@ -1,9 +1,9 @@
 """Byte-level BPE of single words, shared by encoding and packing.
 
 A text is cut at single spaces that stand between two characters other than
-white space.  The split pattern always starts a new match there, so the pieces
-can be encoded one by one and their ids joined.  Pieces repeat a lot, which
-makes a dictionary of encoded pieces far quicker than encoding whole texts.
+white space.  The split pattern always starts a new match there, so the words
+can be encoded one by one and their ids joined.  Words repeat a lot, which
+makes a dictionary of encoded words far quicker than encoding whole texts.
 """
 
 from __future__ import annotations
@@ -22,38 +22,40 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-#: No text decoded from UTF-8 holds a lone surrogate.
-_MARK = "\ud800"
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
-class _BesideSpace(Exception):
+class BesideSpace(Exception):
     """A text was cut at a space that stands beside other white space."""
 
 
-def pieces(text: str) -> list[str]:
-    """Parts of ``text`` that no match of the split pattern crosses; joined they give ``text``."""
-    return _SAFE_SPACE.sub(_MARK + " ", text).split(_MARK)
+def quick_words(text: str) -> list[str]:
+    """``text`` cut at every space, which is nearly always safe; see :func:`beside_space`.
 
+    A word stands for the piece that begins with the space before it.  The first
+    has none, and is marked by a space of its own.
+    """
+    found = text.split(" ")
+    found[0] = " " + found[0]
+    return found
 
-class ByPiece(dict):
-    """A value for every distinct piece, made when the piece is first met."""
 
-    def make(self, piece: str):
-        raise NotImplementedError
+def safe_words(text: str) -> list[str]:
+    """Like :func:`quick_words`, but no match of the split pattern crosses a cut."""
+    found = _SAFE_SPACE.split(text)
+    found[0] = " " + found[0]
+    return found
 
-    def __missing__(self, piece: str):
-        # Cutting at every space is quick, and nearly always safe; a wrong cut shows at an edge of a piece.
-        if piece[1:2].isspace() or piece[-1:].isspace():
-            raise _BesideSpace
-        return self.make(piece)
 
-    def of(self, text: str) -> list:
-        """The values of the pieces of a text."""
-        try:
-            return list(map(self.__getitem__, text.replace(" ", _MARK + " ").split(_MARK)))
-        except _BesideSpace:
-            return [self[p] if p in self else self.make(p) for p in pieces(text)]
+def piece_of(word: str) -> str:
+    """The part of the text that a word stands for."""
+    return word[1:] if word[:1] == " " else " " + word
+
+
+def beside_space(word: str) -> bool:
+    """Whether a quick cut at either end of this word may lie within white space."""
+    piece = piece_of(word)
+    return piece[1:2].isspace() or piece[-1:].isspace()
 
 
 def share_ranks(spark: SparkSession, folder: str | None = None) -> Broadcast:
@@ -75,8 +77,8 @@ def byte_pair_encoding(content: bytes) -> tiktoken.Encoding:
     )
 
 
-class EncodedPieces(ByPiece):
-    """Piece to the little-endian 32-bit ids of its tokens."""
+class EncodedWords(dict):
+    """Word to the little-endian 32-bit ids of its tokens; words beside white space are never kept."""
 
     LIMIT = 1_000_000
 
@@ -84,11 +86,23 @@ class EncodedPieces(ByPiece):
         super().__init__()
         self._encode = byte_pair_encoding(content).encode_ordinary
 
-    def make(self, piece: str) -> bytes:
-        found = self._encode(piece)
-        ids = struct.pack(f"<{len(found)}I", *found)
+    def encode(self, word: str) -> bytes:
+        found = self._encode(piece_of(word))
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def __missing__(self, word: str) -> bytes:
+        if beside_space(word):
+            raise BesideSpace
+        ids = self.encode(word)
         if len(self) >= self.LIMIT:
             self.clear()
-        if len(piece) < 64:
-            self[piece] = ids
+        if len(word) < 64:
+            self[word] = ids
         return ids
+
+    def of(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        try:
+            return b"".join(map(self.__getitem__, quick_words(text)))
+        except BesideSpace:
+            return b"".join(self.encode(w) if beside_space(w) else self[w] for w in safe_words(text))
