@@ -14,6 +14,7 @@ stable order, as stored tables do.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -180,12 +181,27 @@ def decode_documents(encoded: DataFrame, folder: str | None = None) -> DataFrame
     return kept.mapInArrow(run, f"{fields}, decoded binary")
 
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashed here because joining long arrays of numbers as text is slow in Spark's expressions."""
+    for batch in batches:
+        rows = [
+            (
+                len(ids.values),
+                hashlib.sha256(" ".join(map(str, ids.values.to_numpy().tolist())).encode()).hexdigest(),
+                hashlib.sha256(decoded.as_buffer()).hexdigest(),
+            )
+            for ids, decoded in zip(batch.column(1), batch.column(2))
+        ]
+        counts, of_ids, of_bytes = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())],
+            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+        )
+
+
 def encoding_digests(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every stored document."""
     encoded = encode_documents(catalog.read_table(spark, root, "documents"), folder)
-    return decode_documents(encoded, folder).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    return decode_documents(encoded, folder).select("doc_id", "ids", "decoded").mapInArrow(
+        _digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
