@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # HLL sketch size 2^14 registers: relative standard error about 0.8%.
@@ -28,8 +28,8 @@ def approx_quantiles(col: Column, probabilities: Sequence[float], accuracy: int
     return F.percentile_approx(col, list(probabilities), accuracy)
 
 
-# Accuracy of the sketch that brackets an exact median: the values collected
-# per group are about 6 / MEDIAN_ACCURACY of the group.
+# Accuracy of the sketch that brackets an exact median: about 6 / MEDIAN_ACCURACY
+# of a group's values lie inside the bracket.
 MEDIAN_ACCURACY = 100_000
 
 
@@ -40,10 +40,11 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str, accuracy: int
     group.  The first pass builds a quantile sketch per group and takes a
     value bracket around the middle rank that is wider than the sketch's rank
     error, so the middle values surely lie inside it.  The second pass counts
-    the values below the bracket and collects only the values inside it, a
-    small fraction of the group, then picks the middle ranks exactly.  The
-    per-group bracket table is small, so adaptive execution broadcasts it into
-    the second pass instead of shuffling the rows by group.
+    the rows below the bracket and those of each distinct value inside it; a
+    running count over these few values finds the middle ranks.  Ties of any
+    number are one count, and no buffer grows with the group.  The per-group
+    bracket table is small, so adaptive execution broadcasts it into the
+    second pass instead of shuffling the rows by group.
     Returns ``group`` columns, ``n`` and ``median``.
     """
     eps = 1.0 / accuracy
@@ -52,21 +53,22 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str, accuracy: int
     stats = (
         df.where(v.isNotNull())
         .groupBy(*group)
-        .agg(F.count(v).alias("_n"), F.percentile_approx(v, probs, accuracy).alias("_q"))
-        .select(*group, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+        .agg(F.count(v).alias("n"), F.percentile_approx(v, probs, accuracy).alias("_q"))
+        .select(*group, "n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
     )
-    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    per_group = (
-        df.where(v.isNotNull())
-        .join(stats, list(group))
-        .groupBy(*group)
-        .agg(
-            F.first("_n").alias("n"),
-            F.count(F.when(v < F.col("_lo"), F.lit(1))).alias("_below"),
-            F.array_sort(F.collect_list(F.when(inside, v))).alias("_window"),
-        )
+    # All rows below the bracket count as one NULL value, which sorts first.
+    counts = (
+        df.join(stats, list(group))
+        .where(v <= F.col("_hi"))
+        .groupBy(*group, "n", F.when(v >= F.col("_lo"), v).alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    low = F.floor((F.col("n") - 1) / 2) - F.col("_below") + 1
-    high = F.floor(F.col("n") / 2) - F.col("_below") + 1
-    median = (F.element_at("_window", low.cast("int")) + F.element_at("_window", high.cast("int"))) / F.lit(2.0)
-    return per_group.select(*group, "n", median.alias("median"))
+    in_order = Window.partitionBy(*group).orderBy(F.col("_value").asc_nulls_first())
+    ranked = counts.withColumn("_upto", F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+
+    def value_at(rank: Column) -> Column:
+        here = (F.col("_upto") - F.col("_rows") < rank) & (rank <= F.col("_upto"))
+        return F.max(F.when(here, F.col("_value")))
+
+    median = (value_at(F.floor((F.col("n") + 1) / 2)) + value_at(F.floor(F.col("n") / 2) + 1)) / F.lit(2.0)
+    return ranked.groupBy(*group, "n").agg(median.alias("median"))

@@ -15,28 +15,23 @@ from wirefeed.operators.sampling import bernoulli_sample
 from wirefeed.operators.sketches import approx_distinct, approx_quantiles, exact_median
 from wirefeed.schemas import CURATED_COLUMNS, LANDED, LANDED_COLUMNS
 from wirefeed.session import new_run_dir
-from wirefeed.sinks.files import write_partitioned
+from wirefeed.sinks.versions import read_latest, write_version
 
 
 def _landed(spark: SparkSession, root: str) -> DataFrame:
     return catalog.landed_articles(spark, root)
 
 
-def compact_store(landed: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Rewrite a landing store at ``path`` without exact repeated rows.
+def compact_landing_store(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Rewrite the landing store without exact repeated rows, partitioned by ``batch``, and read it back.
 
-    Written partitioned by ``batch`` with dynamic partition overwrite: each
-    batch folder is replaced as a whole when the job commits, and batches the
-    run does not touch stay.
+    The result is a new version of ``table``: readers see the earlier version
+    until the new one is complete, never a half-written batch.
     """
-    write_partitioned(distinct_rows(landed.select(*LANDED_COLUMNS)), path, ["batch"], fmt=fmt)
-
-
-def compact_landing_store(spark: SparkSession, root: str) -> DataFrame:
-    """Compact the landing store into a new store and read it back."""
-    path = new_run_dir(spark, "compact_landing_store")
-    compact_store(_landed(spark, root), path)
-    return spark.read.schema(LANDED).parquet(path).select(*LANDED_COLUMNS)
+    table = table or new_run_dir(spark, "compact_landing_store")
+    rows = distinct_rows(_landed(spark, root).select(*LANDED_COLUMNS))
+    write_version(rows.hint("rebalance", "batch"), table, partition_by=["batch"])
+    return read_latest(spark, table, LANDED).select(*LANDED_COLUMNS)
 
 
 def landing_batch_quality(spark: SparkSession, root: str) -> DataFrame:

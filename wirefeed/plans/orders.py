@@ -173,9 +173,14 @@ def invalid_events(changes: DataFrame) -> DataFrame:
     )
 
 
-def validate_change_events(spark: SparkSession, root: str) -> DataFrame:
-    """Change rows set aside before applying, each with its file and reason."""
-    return invalid_events(catalog.order_changes(spark, root))
+def validate_change_events(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Change rows set aside before applying, each with its file and reason.
+
+    They are stored as a new version of the table ``quarantine`` and read back from it.
+    """
+    quarantine = quarantine or new_run_dir(spark, "order_changes_quarantine")
+    write_version(invalid_events(catalog.order_changes(spark, root)), quarantine)
+    return read_latest(spark, quarantine)
 
 
 def incremental_extract_orders(
@@ -183,14 +188,22 @@ def incremental_extract_orders(
     root: str,
     since: dt.datetime = DEFAULT_SINCE,
     until: dt.datetime = DEFAULT_UNTIL,
-    mark_table: str | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """Orders of the export modified in ``(since, until]``; ``until`` is stored as the next mark."""
+    """Orders of the export modified in ``(since, until]``.
+
+    The rows are stored as a new version of ``<target>/rows`` before ``until``
+    becomes the next mark in ``<target>/mark``.  A load that fails later finds
+    its window there, though the next run starts behind it.
+    """
     if until < since:
         raise ValueError("until must not precede since")
     rows = extract_since(catalog.order_export(spark, root), "updated_at", since, until)
-    store_mark(spark, mark_table or new_run_dir(spark, "orders_extract_mark"), until)
-    return rows
+    target = target or new_run_dir(spark, "orders_extract")
+    write_version(rows, f"{target}/rows")
+    extracted = read_latest(spark, f"{target}/rows")
+    store_mark(spark, f"{target}/mark", until)
+    return extracted
 
 
 def store_mark(spark: SparkSession, table: str, until: dt.datetime) -> None:

@@ -9,6 +9,8 @@ micro-batch rewrite the same version instead of adding another.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -76,7 +78,9 @@ def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame:
     return reader.parquet(version_path(table, version))
 
 
-def write_version(df: DataFrame, table: str, version: int | None = None) -> int:
+def write_version(
+    df: DataFrame, table: str, version: int | None = None, partition_by: Sequence[str] = ()
+) -> int:
     """Write ``df`` as a complete new version and return its number.
 
     Without ``version`` the next number is taken.  A committed version is
@@ -91,5 +95,5 @@ def write_version(df: DataFrame, table: str, version: int | None = None) -> int:
         version = 1 if current is None else current + 1
     elif version in committed_versions(spark, table):
         return version
-    df.write.mode("overwrite").parquet(version_path(table, version))
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(version_path(table, version))
     return version
