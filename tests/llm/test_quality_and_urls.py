@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import duckdb
 import pytest
 from conftest import bag
@@ -21,6 +23,14 @@ def test_held_out_documents(spark, data_dir):
     assert shares[0] < 0.05
 
 
+@pytest.mark.parametrize("text", ["", " ", "a", "one two,one  (two)", "«Né» – x_1\u00a0%%% 漢字。😀 né", "word " * 50_000 + "word"])
+def test_tokens_are_runs_of_letters_or_symbols(text):
+    tokens = re.findall(r"\w+|[^\w\s]+", text)
+    hashes = quality.token_hashes(text).tolist()
+    assert len(hashes) == len(tokens)
+    assert len(set(zip(tokens, hashes))) == len(set(tokens)) == len(set(hashes))
+
+
 def test_odd_rows_are_scored(spark):
     rows = [(1, "good plain words"), (1, "good plain words"), (None, None), (2, ""), (3, "bad!!! " * 5000), (4, "plain good words")]
     docs = spark.createDataFrame([(*r, 0.5) for r in rows], "doc_id long, text string, log_ratio double")

@@ -9,17 +9,17 @@ replacement in proportion to their weights.
 
 from __future__ import annotations
 
-import re
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirefeed import catalog
 from wirefeed.llm.payload import whole_texts
+from wirefeed.llm.suffixes import powers_of
 from wirefeed.session import new_run_dir
 
 BUCKETS = 10_000
@@ -27,26 +27,43 @@ BUCKETS = 10_000
 #: At most so many labelled documents form the target model and set the cut.
 LABELLED_ROWS = 20_000
 
-_TOKEN = re.compile(r"\w+|[^\w\s]+")
+_BASE = 0x9E3779B97F4A7C15
 
 
-class _Tokens(dict):
-    """White-space separated word to the 32-bit hashes of its runs of letters and of symbols."""
+@functools.cache
+def _kinds() -> np.ndarray:
+    """For each code point: 0 for white space, 1 for letters, digits and the underscore, 2 for symbols."""
+    characters = map(chr, range(0x110000))
+    return np.fromiter((0 if c.isspace() else 1 if c.isalnum() or c == "_" else 2 for c in characters), np.uint8, 0x110000)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= 400_000:
-            self.clear()
-        found = [xxhash.xxh32_intdigest(t.encode()) for t in _TOKEN.findall(word)]
-        self[word] = value = np.array(found, np.uint32).tobytes()
-        return value
 
+def token_hashes(text: str) -> np.ndarray:
+    """64-bit hashes of the runs of letters and of symbols, in order.
 
-def _ngrams(text: str, tokens: _Tokens) -> np.ndarray:
+    Hashes of all prefixes give that of any run, so no token is looked at on its own.
+    """
+    if not text:
+        return np.zeros(0, np.uint64)
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    kinds = _kinds()[codes]
+    edges = np.r_[0, np.flatnonzero(kinds[1:] != kinds[:-1]) + 1, len(codes)]
+    tokens = np.flatnonzero(kinds[edges[:-1]])
+    first, last = edges[tokens], edges[tokens + 1]
+    powers, inverse = powers_of(_BASE, 1 << max(16, len(codes).bit_length()))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum((codes + np.uint64(1)) * powers[: len(codes)], out=sums[1:])
+    found = (sums[last] - sums[first]) * inverse[first]
+    found ^= found >> np.uint64(32)
+    found *= np.uint64(0xD6E8FEB86659FD93)
+    return found ^ (found >> np.uint64(32))
+
+
+def _ngrams(text: str) -> np.ndarray:
     """Buckets of all single tokens and pairs of neighbours of a text.
 
     All pairs of equal tokens count as one pair, so stuttering text is known by any word.
     """
-    own = np.frombuffer(b"".join(map(tokens.__getitem__, text.split())), np.uint32).astype(np.uint64)
+    own = token_hashes(text)
     pairs = (own[:-1] * np.uint64(0x9E3779B97F4A7C15) + own[1:] * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(20)
     pairs[own[:-1] == own[1:]] = 0
     return (np.r_[own, pairs] % np.uint64(BUCKETS)).astype(np.int64)
@@ -54,10 +71,10 @@ def _ngrams(text: str, tokens: _Tokens) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-grams per bucket of all rows and of the target's rows, once per task."""
-    tokens, counts = _Tokens(), np.zeros((2, BUCKETS), np.int64)
+    counts = np.zeros((2, BUCKETS), np.int64)
     for batch in batches:
         for target, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            own = np.bincount(_ngrams(text.as_py(), tokens), minlength=BUCKETS)
+            own = np.bincount(_ngrams(text.as_py()), minlength=BUCKETS)
             counts[0] += own
             if target:
                 counts[1] += own
@@ -90,9 +107,8 @@ def with_importance(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     docs = docs.drop("log_ratio", "importance")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _Tokens()
         for batch in batches:
-            scores = [float(ratios[_ngrams(t.as_py() or "", tokens)].sum()) for t in batch.column("text")]
+            scores = [float(ratios[_ngrams(t.as_py() or "")].sum()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, "log_ratio"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)

@@ -16,7 +16,7 @@ _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xC2B2AE3D27D4EB4F, 0xA0761D64
 
 
 @functools.cache
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_of(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     out = []
     for factor in (base, pow(base, -1, 2**64)):
@@ -32,7 +32,7 @@ class PrefixHashes:
     def __init__(self, text: np.ndarray, base: int = _BASES[0]):
         values = np.random.default_rng(base % 2**32).integers(1, 2**64, 256, dtype=np.uint64)
         size = 1 << max(16, int(len(text)).bit_length())
-        powers, self._inverse = _powers(base, size)
+        powers, self._inverse = powers_of(base, size)
         self._sums = np.zeros(len(text) + 1, np.uint64)
         np.cumsum(values[text] * powers[: len(text)], out=self._sums[1:])
 
