@@ -236,3 +236,11 @@ def test_deep_paging_matches_top_k(spark, tables, monkeypatch):
     every = search.numbered(articles.curate_articles(spark, tables), search.sort_key("publish_time"), 5)
     positions = sorted(r["position"] for r in every.select("position").collect())
     assert positions == list(range(len(positions)))
+
+
+def test_exact_median_counts_ties(spark):
+    from wirefeed.operators.sketches import exact_median
+
+    df = spark.range(40_000).selectExpr("id % 2 AS g", "IF(id % 2 = 0, 7, id div 20000) AS v")
+    got = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, ["g"], "v").collect()}
+    assert got == {0: (20_000, 7.0), 1: (20_000, 0.5)}

@@ -11,6 +11,7 @@ import os
 import pytest
 
 from tests.conftest import bag
+from wirefeed.plans import landing, orders
 from wirefeed.plans.exports import export_partitioned, read_partitioned
 from wirefeed.schemas import CURATED, LANDED
 from wirefeed.sinks.files import sink_csv, sink_json, sink_landing, sink_parquet, sink_snapshot
@@ -159,3 +160,17 @@ def test_deep_pages_number_every_row_once(spark):
     rows = spark.range(600_000, numPartitions=9).select("id", (F.xxhash64("id") % 1000).alias("publish_time"), F.repeat(F.lit("x"), 40).alias("title"))
     got = numbered(rows, sort_key("publish_time")).agg(F.count_distinct("position"), F.min("position"), F.max("position"), F.max("title")).first()
     assert tuple(got)[:3] == (600_000, 0, 599_999)
+
+
+def test_jobs_keep_earlier_results_of_their_table(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    for _ in range(2):
+        compacted = landing.compact_landing_store(spark, root, f"{scratch}/compacted")
+        bad = orders.validate_change_events(spark, root, f"{scratch}/quarantine")
+        taken = orders.incremental_extract_orders(spark, root, target=f"{scratch}/extract")
+    for table in ("compacted", "quarantine", "extract/rows", "extract/mark"):
+        assert committed_versions(spark, f"{scratch}/{table}") == [1, 2]
+    assert compacted.count() == spark.read.parquet(f"{root}/landed_articles.parquet").distinct().count()
+    assert bad.count() == read_latest(spark, f"{scratch}/quarantine").count()
+    assert taken.count() == read_latest(spark, f"{scratch}/extract/rows").count() > 0
+    assert orders.read_mark(spark, f"{scratch}/extract/mark") == orders.DEFAULT_UNTIL
