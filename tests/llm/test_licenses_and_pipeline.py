@@ -24,6 +24,17 @@ def test_licenses_of_a_tree(spark):
     assert file_licenses(got.selectExpr("path", "license AS text").limit(0)).count() == 0
 
 
+def test_a_line_gets_one_result_at_any_corpus_size(spark):
+    lines = ["# Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."]
+    found = []
+    for others in (0, 100, 100_000):
+        files = spark.range(others).selectExpr("concat('other/', id) AS path", "'some words of code' AS text")
+        files = files.unionByName(spark.createDataFrame([(f"own/{i}", line) for i, line in enumerate(lines)], "path string, text string"))
+        found.append([(r.license, r.score) for r in file_licenses(files).where("path LIKE 'own/%'").orderBy("path").collect()])
+    assert [name for name, _ in found[0]] == ["MIT", "GPL-3.0"]
+    assert found[0] == found[1] == found[2]
+
+
 def test_pipeline_stages(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     total = docs.count()

@@ -1,7 +1,8 @@
 """Which license each file of a code or text collection is under.
 
 Every line of a file is compared with short license notices by the cosine of
-their TF-IDF vectors.  A file without a notice of its own takes the license of
+their TF-IDF vectors.  Words weigh by how few of the notices have them, so a line
+gets the same result whatever files are scanned with it.  A file without a notice of its own takes the license of
 the nearest directory above it that holds a licence file.
 """
 
@@ -44,38 +45,38 @@ SIMILAR = 0.7
 #: Files that speak for their whole directory.
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying)([-._].*)?$"
 
-_EDGES = re.compile(r"^\W+|\W+$")
+_EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
 def _terms(line: str) -> list[str]:
-    return [_EDGES.sub("", w) for w in line.lower().split()]
+    """Words in lower case; comment marks and other words without letters or digits are left out."""
+    return [t for t in (_EDGES.sub("", w) for w in line.lower().split()) if t]
 
 
 _VOCABULARY = {t: i + 1 for i, t in enumerate(sorted({t for _, notice in NOTICES for t in _terms(notice)}))}
 
 
 class _Terms(dict):
-    """Word to its number in the notices' vocabulary; all other words are 0."""
+    """Word to its number in the notices' vocabulary; other words are 0, and those without letters or digits -1."""
 
     def __missing__(self, word: str) -> int:
         if len(self) >= 400_000:
             self.clear()
-        self[word] = number = _VOCABULARY.get(_EDGES.sub("", word), 0)
+        term = _EDGES.sub("", word)
+        self[word] = number = _VOCABULARY.get(term, 0) if term else -1
         return number
 
 
-def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many files have each term of the notices; number 0 counts all files."""
-    terms, counts = _Terms(), np.zeros(len(_VOCABULARY) + 1, np.int64)
-    for batch in batches:
-        for text in batch.column(0):
-            found = set(map(terms.__getitem__, text.as_py().lower().split()))
-            counts[list(found | {0})] += 1
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], names=["term", "files"])
+def _rarity() -> np.ndarray:
+    """Weight of each term: high if few notices have it, and highest for words outside the notices."""
+    counts = np.zeros(len(_VOCABULARY) + 1)
+    for _, notice in NOTICES:
+        counts[[_VOCABULARY[t] for t in set(_terms(notice))]] += 1
+    return np.log((1 + len(NOTICES)) / (1 + counts)) + 1
 
 
 def _match(rarity: np.ndarray):
-    """Best notice of each text.  Terms outside the notices are taken to be as rare as any can be."""
+    """Best notice of each text."""
     notices = np.zeros((len(rarity), len(NOTICES)))
     for i, (_, notice) in enumerate(NOTICES):
         for term, n in Counter(_VOCABULARY[t] for t in _terms(notice)).items():
@@ -84,7 +85,7 @@ def _match(rarity: np.ndarray):
     weights = notices * rarity[:, None]
 
     def best(text: str, terms: _Terms) -> tuple[str | None, float]:
-        lines = [line.split() for line in text.lower().split("\n")]
+        lines = [[w for w in line.split() if terms[w] >= 0] for line in text.lower().split("\n")]
         lines = [line for line in lines if line]
         if not lines:
             return None, 0.0
@@ -123,14 +124,7 @@ def file_licenses(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     tables = Workspace(spark, "licenses")
     texts = whole_texts(files, key="path")
-    counted = texts.select("text").mapInArrow(_document_frequencies, "term long, files long")
-    counts = np.zeros(len(_VOCABULARY) + 1)
-    for row in counted.groupBy("term").agg(F.sum("files").alias("files")).collect():  # one row per term of the notices
-        counts[row.term] = row.files
-    total = counts[0]
-    counts[0] = 0
-    rarity = np.log((1 + total) / (1 + counts)) + 1
-    own = tables.store(texts.mapInArrow(_match(rarity), "path string, license string, score double"), "own")
+    own = tables.store(texts.mapInArrow(_match(_rarity()), "path string, license string, score double"), "own")
 
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     folder = F.regexp_extract("path", r"(?s)^(.*)/", 1)
