@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from wirefeed.llm import minhash
+from wirefeed.llm import minhash, repeats
 
 
 def brute_force(rows, words, percent):
@@ -63,6 +63,18 @@ def test_groups_equal_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_one_row_of_each_group_stays(spark):
+    draw = random.Random(6)
+    first, second, third = ("".join(draw.choice("abcdef ") for _ in range(900)) for _ in range(3))
+    rows = [(7, first), (7, first), (7, second), (None, second), (None, third), (None, third), (3, first), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = minhash.drop_near_duplicates(docs)
+    expected = {(3, first), (7, second), (None, third), (9, None)}
+    for found in (kept.collect(), repeats.drop_repeats(kept).collect()):
+        assert len(found) == len(expected)
+        assert set(map(tuple, found)) == expected
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert minhash.near_duplicate_groups(docs).count() == 0

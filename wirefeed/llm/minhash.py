@@ -240,9 +240,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near copies of other documents; the smallest ``doc_id`` of each group stays."""
-    gone = near_duplicate_groups(docs).where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """``docs`` with one row of each group of near copies, the one with the smallest ``doc_id``.
+
+    Rows are compared one by one, so copies that share a ``doc_id`` or have none
+    go too, and different texts under one ``doc_id`` stay.
+    """
+    tables = Workspace(docs.sparkSession, "distinct-documents")
+    # Written once, so that every later step sees the same numbers.
+    rows = tables.store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = tables.store(groups.select(F.col("doc_id").alias("_row"), "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    gone = groups.select("_row").join(first.select("first._row"), "_row", "left_anti")
+    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
