@@ -13,6 +13,10 @@ from wirefeed.llm.quality import keep_good_documents
 from wirefeed.llm.repeats import drop_repeats
 
 
+#: Passages of over 50 words are removed where they repeat, besides those of 400 bytes and more.
+PASSAGE_WORDS = 51
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that read like those labelled good."""
     return keep_good_documents(docs, catalog.read_table(spark, tables, "labels"))
@@ -25,7 +29,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Texts without the long passages that they share."""
-    return drop_repeats(docs)
+    return drop_repeats(docs, words=PASSAGE_WORDS)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

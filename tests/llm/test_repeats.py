@@ -76,6 +76,21 @@ def test_slices_of_a_long_text_do_not_hide_repeats(spark, monkeypatch):
     ]
 
 
+def test_passages_of_over_fifty_words_go_and_shorter_ones_stay(spark):
+    draw = random.Random(7)
+    prose = lambda n: ["".join(draw.choice("abcdeé") for _ in range(draw.randint(1, 5))) + str(i) for i in range(n)]
+    own = lambda name, n: [f"{name}{i}" for i in range(n)]
+    long, short, wide = prose(51), prose(50), "ü" * 420
+    texts = [
+        " ".join(own("a", 30) + long + own("b", 9)), " ".join(own("c", 5)) + "\n" + "\n".join(long) + "\u3000" + " ".join(own("d", 70)),
+        " ".join(own("e", 30) + short + own("f", 9)), " ".join(own("g", 3) + short + own("h", 60)), f"i {wide}", f"j {wide}",
+    ]
+    assert len(" ".join(long).encode()) < L
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text.split() for r in repeats.drop_repeats(docs, words=51).orderBy("doc_id").collect()]
+    assert got == [own("a", 30) + own("b", 9), own("c", 5) + own("d", 70), texts[2].split(), texts[3].split(), ["i"], ["j"]]
+
+
 def test_suffix_order():
     text = np.frombuffer(b"banana bandana cabana banana bandana", np.uint8)
     starts = np.arange(len(text) - 8)

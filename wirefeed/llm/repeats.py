@@ -1,10 +1,15 @@
-"""Remove every passage of at least ``PASSAGE_BYTES`` bytes that occurs more than once in a corpus.
+"""Remove every long passage that occurs more than once in a corpus.
+
+Long means a number of bytes, ``PASSAGE_BYTES`` unless told otherwise, and where
+asked also a number of words.  For the latter each word is replaced by a hash of
+``WORD_BYTES`` bytes, so that passages of so many words are passages of a fixed
+number of bytes again.
 
 Sorting all suffixes of a corpus would move each byte hundreds of times.  Most
 suffixes can be settled before any sort:
 
-1. Every window of ``PASSAGE_BYTES`` bytes picks the least hash among its grams
-   of ``GRAM_BYTES`` bytes.  Equal windows pick the same gram, and neighbouring
+1. Every window as long as a passage picks the least hash among its grams, a
+   quarter as long.  Equal windows pick the same gram, and neighbouring
    windows mostly share their pick, so a text becomes a few runs of windows.
 2. Runs whose gram occurs nowhere else hold no repeated window.  Runs with an
    equal run elsewhere hold only repeated windows.
@@ -15,7 +20,9 @@ suffixes can be settled before any sort:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +36,12 @@ from wirefeed.llm.payload import Workspace, shuffle_width, whole_texts
 from wirefeed.llm.suffixes import PrefixHashes, repeated_starts
 
 PASSAGE_BYTES = 400
-GRAM_BYTES = 100
 
-#: Window starts of a text that are hashed at a time.
-SLICE_BYTES = (1 << 18) - PASSAGE_BYTES
+#: Bytes that stand for a word where passages are measured in words.
+WORD_BYTES = 6
+
+#: Window starts of a text that are hashed at a time; with a passage they must fit in ``_PLACE_BITS``.
+SLICE_BYTES = 1 << 17
 _PLACE_BITS, _PLACE_MASK = np.uint64(18), np.uint64((1 << 18) - 1)
 
 #: Runs of one gram that are sorted together, some 2 MB of text; the windows of larger groups are compared by hash.
@@ -60,28 +69,29 @@ def _least(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def _runs_of(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+def _runs_of(text: bytes, passage: int) -> Iterator[tuple[np.ndarray, ...]]:
     """``(start, windows, anchor, gram, content)`` of the runs of a text, slice by slice."""
-    for low in range(0, len(text) - PASSAGE_BYTES + 1, SLICE_BYTES):
-        part = text[low : low + SLICE_BYTES + PASSAGE_BYTES - 1]
-        grams = PrefixHashes(np.frombuffer(part, np.uint8)).every(GRAM_BYTES)
+    gram = passage // 4
+    for low in range(0, len(text) - passage + 1, SLICE_BYTES):
+        part = text[low : low + SLICE_BYTES + passage - 1]
+        grams = PrefixHashes(np.frombuffer(part, np.uint8)).every(gram)
         # The high bits of a gram's hash, then its place: of equal grams a window picks the first.
         ranked = grams >> _PLACE_BITS << _PLACE_BITS | np.arange(len(grams), dtype=np.uint64)
-        place = (_least(ranked, PASSAGE_BYTES - GRAM_BYTES + 1) & _PLACE_MASK).astype(np.int64)
+        place = (_least(ranked, passage - gram + 1) & _PLACE_MASK).astype(np.int64)
         first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
         last = np.r_[first[1:], len(place)]
         content = np.fromiter(
-            (xxhash.xxh3_64_intdigest(part[a : b + PASSAGE_BYTES - 1]) for a, b in zip(first.tolist(), last.tolist())),
+            (xxhash.xxh3_64_intdigest(part[a : b + passage - 1]) for a, b in zip(first.tolist(), last.tolist())),
             np.uint64, len(first),
         )
         yield first + low, last - first, place[first] - first, grams[place[first]].view(np.int64), content.view(np.int64)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(passage: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         docs, found = [], []
         for doc, text_hash, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).cast(pa.binary())):
-            for run in _runs_of(text.as_py()):
+            for run in _runs_of(text.as_py(), passage):
                 docs.append((doc, text_hash, len(run[0])))
                 found.append(run)
         if found:
@@ -96,14 +106,14 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_runs(passage: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each run that a document was asked for."""
     for batch in batches:
         rows = []
         for doc, text_hash, wanted, text in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3).cast(pa.binary())):
             text = text.as_py()
             for w in wanted:
-                part = text[w["start"] : w["start"] + w["windows"] + PASSAGE_BYTES - 1]
+                part = text[w["start"] : w["start"] + w["windows"] + passage - 1]
                 rows.append((doc, text_hash, w["start"], w["windows"], w["anchor"], w["gram"], w["crowd"], part))
         if rows:
             types = [pa.int64()] * 2 + [pa.int32()] * 3 + [pa.int64()] * 2 + [pa.binary()]
@@ -113,7 +123,7 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_groups(passage: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of repeated windows; the rows come sorted by gram."""
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
@@ -126,7 +136,7 @@ def _sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.unique(rows["gram"].to_numpy(), return_inverse=True)[1]
         distance = rows["anchor"].to_numpy()[row] - shift
         starts = at[row] + shift
-        found = repeated_starts(text, starts, gram[row] * 2 * PASSAGE_BYTES + distance, PASSAGE_BYTES)
+        found = repeated_starts(text, starts, gram[row] * 2 * passage + distance, passage)
         owner = np.searchsorted(at, found, side="right") - 1
         first = np.flatnonzero(np.r_[[True] * min(1, len(found)), (found[1:] != found[:-1] + 1) | (owner[1:] != owner[:-1])])
         last = np.r_[first[1:], len(found)][: len(first)] - 1
@@ -135,7 +145,7 @@ def _sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(rows["doc"].to_numpy()[owner]), pa.array(rows["text_hash"].to_numpy()[owner]),
-                pa.array(begin.astype(np.int32)), pa.array((begin + high - low + PASSAGE_BYTES).astype(np.int32)),
+                pa.array(begin.astype(np.int32)), pa.array((begin + high - low + passage).astype(np.int32)),
             ],
             names=["doc", "text_hash", "start", "end"],
         )
@@ -171,7 +181,7 @@ def _portions(gram: np.ndarray, parts: pa.ChunkedArray) -> Iterator[tuple[int, i
         low = high
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(passage: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs cut at every ``BLOCK_WINDOWS``-th distance from their gram, with the hash of each window."""
     types = [pa.int64()] * 2 + [pa.int32()] * 2 + [pa.int64()] * 2 + [pa.list_(pa.int64())]
     for batch in batches:
@@ -181,8 +191,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while low < windows:
                 high = min(windows, low + (anchor - low) % BLOCK_WINDOWS + 1)
                 content, *single = np.array(
-                    [xxhash.xxh3_64_intdigest(part[low : high + PASSAGE_BYTES - 1])]
-                    + [xxhash.xxh3_64_intdigest(part[i : i + PASSAGE_BYTES]) for i in range(low, high)], np.uint64,
+                    [xxhash.xxh3_64_intdigest(part[low : high + passage - 1])]
+                    + [xxhash.xxh3_64_intdigest(part[i : i + passage]) for i in range(low, high)], np.uint64,
                 ).view(np.int64).tolist()
                 rows.append((doc, text_hash, start + low, high - low, gram, content, single))
                 low = high
@@ -193,22 +203,22 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
     """``(doc, text_hash, start, end)``: byte ranges, perhaps overlapping, that cover exactly the repeated windows.
 
-    ``docs`` has ``doc``, ``text_hash`` and ``text``, none of them null.
+    ``docs`` has ``doc``, ``text_hash`` and ``text`` (a string or bytes), none of them null; a window has ``passage`` bytes.
     """
     spark = docs.sparkSession
     tables = Workspace(spark, "repeated-passages")
     store = tables.store
 
     def spans(runs: DataFrame) -> DataFrame:
-        return runs.select(*_DOC, "start", (F.col("start") + F.col("windows") + (PASSAGE_BYTES - 1)).alias("end"))
+        return runs.select(*_DOC, "start", (F.col("start") + F.col("windows") + (passage - 1)).alias("end"))
 
     def elsewhere(runs: DataFrame, counts: DataFrame) -> DataFrame:
         return runs.join(counts.where("places > 1").select("gram", "content"), ["gram", "content"], "left_semi")
 
-    runs = store(docs.select(*_DOC, "text").mapInArrow(_runs, _RUN), "runs")
+    runs = store(docs.select(*_DOC, "text").mapInArrow(partial(_runs, passage), _RUN), "runs")
     grams = store(runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "grams")
     runs = store(runs.join(grams, "gram", "left_semi"), "runs-of-repeated-grams")
     tables.drop("runs", "grams")
@@ -227,18 +237,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     wanted = wanted.groupBy(*_DOC).agg(F.collect_list(F.struct("start", "windows", "anchor", "gram", "crowd")).alias("wanted"))
     parts = store(
         docs.join(wanted, _DOC).select(*_DOC, "wanted", "text").mapInArrow(
-            _cut_runs, "doc long, text_hash long, start int, windows int, anchor int, gram long, crowd long, part binary"
+            partial(_cut_runs, passage), "doc long, text_hash long, start int, windows int, anchor int, gram long, crowd long, part binary"
         ),
         "parts",
     )
     sorted_spans = (
         parts.where(F.col("crowd") <= GROUP_RUNS).repartition(shuffle_width(spark), "gram").sortWithinPartitions("gram")
-        .mapInArrow(_sort_groups, "doc long, text_hash long, start int, end int")
+        .mapInArrow(partial(_sort_groups, passage), "doc long, text_hash long, start int, end int")
     )
     # Larger groups: equal blocks first, then single windows, of which each distinct block gives its own once.
     blocks = store(
         parts.where(F.col("crowd") > GROUP_RUNS).mapInArrow(
-            _blocks, "doc long, text_hash long, start int, windows int, gram long, content long, single array<long>"
+            partial(_blocks, passage), "doc long, text_hash long, start int, windows int, gram long, content long, single array<long>"
         ),
         "blocks",
     )
@@ -251,17 +261,56 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     windows = distinct.select("gram", "places", "block.*").select("gram", "places", *_DOC, "start", F.posexplode("single").alias("i", "window"))
     counts = store(windows.groupBy("gram", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-windows")
     single = windows.where("places = 1").join(counts, ["gram", "window"], "left_semi").select(
-        *_DOC, (F.col("start") + F.col("i")).alias("start"), (F.col("start") + F.col("i") + PASSAGE_BYTES).alias("end")
+        *_DOC, (F.col("start") + F.col("i")).alias("start"), (F.col("start") + F.col("i") + passage).alias("end")
+    )
+    found = spans(elsewhere(runs, contents)).unionByName(sorted_spans).unionByName(spans(elsewhere(blocks, distinct))).unionByName(single)
+    found = store(found, "spans")
+    tables.drop("runs-of-repeated-grams", "contents", "crowds", "parts", "blocks", "distinct-blocks", "repeated-windows")
+    return found
+
+
+class _WordHashes(dict):
+    """Word to the first bytes of its hash."""
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= 400_000:
+            self.clear()
+        self[word] = found = xxhash.xxh3_64_digest(word.encode())[:WORD_BYTES]
+        return found
+
+
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = _WordHashes()
+    for batch in batches:
+        texts = [b"".join(map(hashes.__getitem__, text.as_py().split())) for text in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.binary())], names=[*_DOC, "text"])
+
+
+def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
+    """Like :func:`repeated_spans` for passages of ``words`` words; ``start`` and ``end`` count words."""
+    hashed = docs.select(*_DOC, "text").mapInArrow(_hash_words, "doc long, text_hash long, text binary")
+    return repeated_spans(hashed, words * WORD_BYTES).select(
+        *_DOC, F.ceil(F.col("start") / WORD_BYTES).cast("int").alias("start"), F.floor(F.col("end") / WORD_BYTES).cast("int").alias("end")
     )
-    return spans(elsewhere(runs, contents)).unionByName(sorted_spans).unionByName(spans(elsewhere(blocks, distinct))).unionByName(single)
+
+
+def _bytes_of_words(text: bytes, spans: list[dict]) -> Iterator[tuple[int, int]]:
+    """Byte ranges from the first to the last word of each span."""
+    words = [m.span() for m in re.finditer(r"\S+", text.decode())]
+    at = np.flatnonzero(np.r_[np.frombuffer(text, np.uint8) & 0xC0, 0] != 0x80).tolist()  # where each character begins
+    for s in spans:
+        yield at[words[s["start"]][0]], at[words[s["end"] - 1][1]]
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed = [], []
-        for found, text in zip(batch.column(1).to_pylist(), batch.column(2).cast(pa.binary())):
+        for found, in_words, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3).cast(pa.binary())):
             text, merged = text.as_py(), []
-            for start, end in sorted((s["start"], s["end"]) for s in found or ()):
+            spans = [(s["start"], s["end"]) for s in found or ()]
+            if in_words:
+                spans += _bytes_of_words(text, in_words)
+            for start, end in sorted(spans):
                 if merged and start <= merged[-1]["end"]:
                     merged[-1]["end"] = max(end, merged[-1]["end"])
                 else:
@@ -273,13 +322,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), spans, pa.array(kept, pa.binary())], names=["row", "removed", "kept"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES, words: int | None = None) -> DataFrame:
     """Every row of ``docs`` with ``removed`` (byte ranges of its UTF-8 text) and ``kept`` (the other bytes).
 
-    All copies of a repeated passage go, the first one too.  Passages never
-    cross rows.  A null text is empty; repeated rows are copies of each other;
-    texts shorter than ``PASSAGE_BYTES`` stay as they are.  Existing columns
-    called ``removed`` or ``kept`` are replaced.
+    All copies of a repeated passage of at least ``passage`` bytes go, the first
+    one too, and with ``words`` also those of at least so many words, whatever
+    white space is between them.  Passages never cross rows.  A null text is
+    empty; repeated rows are copies of each other; texts shorter than a passage
+    stay as they are.  Existing columns called ``removed`` or ``kept`` are
+    replaced.
     """
     docs = docs.drop("removed", "kept")
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -287,20 +338,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id"), F.lit(0)).cast("long").alias("doc"), F.xxhash64(text).alias("text_hash"),
         text.alias("text"), F.struct(*docs.columns).alias("row"),
     )
-    by_doc = repeated_spans(keyed).groupBy(*_DOC).agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    rows = keyed.join(by_doc, _DOC, "left").select("row", "found", "text")
+    spans = repeated_spans(keyed, passage).withColumn("by_word", F.lit(False))
+    if words:
+        spans = spans.unionByName(repeated_word_spans(keyed, words).withColumn("by_word", F.lit(True)))
+    span = F.struct("start", "end")
+    by_doc = spans.groupBy(*_DOC).agg(
+        F.collect_list(F.when(~F.col("by_word"), span)).alias("found"), F.collect_list(F.when(F.col("by_word"), span)).alias("in_words")
+    )
+    rows = keyed.join(by_doc, _DOC, "left").select("row", "found", "in_words", "text")
     row_type = rows.schema["row"].dataType.simpleString()
     cut = rows.mapInArrow(_remove, f"row {row_type}, removed array<struct<start:int,end:int>>, kept binary")
     return cut.select("row.*", "removed", "kept")
 
 
-def drop_repeats(docs: DataFrame) -> DataFrame:
+def drop_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES, words: int | None = None) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``n_chars`` counted anew where it exists.
 
-    A passage may begin or end inside a character; what is left of that
-    character goes too.  Null texts stay null, and no row is dropped.
+    See :func:`remove_repeats` for ``passage`` and ``words``.  A passage may
+    begin or end inside a character; what is left of that character goes too.
+    Null texts stay null, and no row is dropped.
     """
-    cut = remove_repeats(docs)
+    cut = remove_repeats(docs, passage, words)
     changed = F.size("removed") > 0
     text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     cut = cut.withColumn("text", F.when(changed, text).otherwise(F.col("text")))
