@@ -35,6 +35,31 @@ def test_a_line_gets_one_result_at_any_corpus_size(spark):
     assert found[0] == found[1] == found[2]
 
 
+GPL_HEADER = """/*
+ * This program is free software{} you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation{} either version {} of the License, or
+ * (at your option) any later version.
+ */
+int main() {{ return 0; }}
+"""
+
+
+def test_wrapped_notices_and_openings_of_license_texts(spark):
+    expected = {
+        GPL_HEADER.format(":", "", ",", "3"): "GPL-3.0", GPL_HEADER.format(";", "", ";", "2"): "GPL-2.0",
+        GPL_HEADER.format(";", "Lesser ", ";", "2.1"): "LGPL-2.1", GPL_HEADER.format(":", "Affero ", ",", "3"): "AGPL-3.0",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007": "GPL-3.0",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989": "GPL-2.0",
+        "                                 Apache License\n                           Version 2.0, January 2004\n": "Apache-2.0",
+        "# Use of this source code is\n# governed by a BSD-style\n# license that can be found": "BSD-3-Clause",
+        "Licensed under the Educational Community License, Version 2.0": None, "with permission of the general\nof division 3": None,
+    }
+    files = spark.createDataFrame([(f"{i}/a", text) for i, text in enumerate(expected)], "path string, text string")
+    got = {r.path: r.license for r in file_licenses(files).collect()}
+    assert got == {f"{i}/a": name for i, name in enumerate(expected.values())}
+
+
 def test_pipeline_stages(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     total = docs.count()

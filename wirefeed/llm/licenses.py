@@ -1,15 +1,17 @@
 """Which license each file of a code or text collection is under.
 
-Every line of a file is compared with short license notices by the cosine of
-their TF-IDF vectors.  Words weigh by how few of the notices have them, so a line
-gets the same result whatever files are scanned with it.  A file without a notice of its own takes the license of
-the nearest directory above it that holds a licence file.
+Short license notices, the usual headers of source files and the openings of full
+license texts are compared with every stretch of as many words of a file, by the
+cosine of their TF-IDF vectors.  Line ends and comment marks don't count, so a
+notice may be wrapped.  Words weigh by how few of the notices have them, so a
+text gets the same result whatever files are scanned with it.  A file without a
+notice of its own takes the license of the nearest directory above it that holds
+a licence file.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,27 +21,50 @@ from pyspark.sql import functions as F
 
 from wirefeed.llm.payload import Workspace, whole_texts
 
-#: Usual one-line notices by SPDX identifier.
+_GNU = "under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+
+#: SPDX identifier, the words that a match must hold, and the notice.
 NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
-    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
-    ("CC0-1.0", "dedicated to the public domain under CC0 1.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MIT", "mit", "Released under the MIT License."),
+    ("MIT", "permission", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("Apache-2.0", "apache 2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "apache 2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-3.0", "general 3", "licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", "general 3", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-3.0", "general 3", _GNU.format("") + ", either version 3 of the License"),
+    ("GPL-2.0", "general 2", "licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "general 2", "GNU General Public License Version 2, June 1991"),
+    ("GPL-2.0", "general 2", _GNU.format("") + "; either version 2 of the License"),
+    ("LGPL-3.0", "lesser 3", "licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "lesser 3", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0", "lesser 3", _GNU.format("Lesser ") + ", either version 3 of the License"),
+    ("LGPL-2.1", "lesser 2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-2.1", "lesser 2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-2.1", "lesser 2.1", _GNU.format("Lesser ") + "; either version 2.1 of the License"),
+    ("LGPL-2.0", "library 2", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.0", "library 2", _GNU.format("Library ") + "; either version 2 of the License"),
+    ("AGPL-3.0", "affero 3", "licensed under the GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", "affero 3", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("AGPL-3.0", "affero 3", _GNU.format("Affero ") + ", either version 3 of the License"),
+    ("MPL-2.0", "mozilla 2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "mozilla 2.0", "Mozilla Public License Version 2.0"),
+    ("BSD-2-Clause", "bsd 2-clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "bsd 3-clause", "BSD 3-Clause License"),
+    ("BSD-3-Clause", "bsd-style", "Use of this source code is governed by a BSD-style license"),
+    ("BSD-3-Clause", "redistribution", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("ISC", "permission", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    ("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "cc0 1.0", "dedicated to the public domain under CC0 1.0"),
+    ("CC0-1.0", "cc0 1.0", "CC0 1.0 Universal"),
+    ("CC-BY-4.0", "by 4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-4.0", "attribution 4.0", "Creative Commons Attribution 4.0 International"),
+    ("CC-BY-SA-4.0", "by-sa 4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "attribution-sharealike 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC-BY-NC-4.0", "by-nc 4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-4.0", "attribution-noncommercial 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
 )
 
-#: Least cosine of a line with a notice.
+#: Least cosine of a stretch of words with a notice.
 SIMILAR = 0.7
 
 #: Files that speak for their whole directory.
@@ -53,7 +78,7 @@ def _terms(line: str) -> list[str]:
     return [t for t in (_EDGES.sub("", w) for w in line.lower().split()) if t]
 
 
-_VOCABULARY = {t: i + 1 for i, t in enumerate(sorted({t for _, notice in NOTICES for t in _terms(notice)}))}
+_VOCABULARY = {t: i + 1 for i, t in enumerate(sorted({t for *_, notice in NOTICES for t in _terms(notice)}))}
 
 
 class _Terms(dict):
@@ -70,36 +95,48 @@ class _Terms(dict):
 def _rarity() -> np.ndarray:
     """Weight of each term: high if few notices have it, and highest for words outside the notices."""
     counts = np.zeros(len(_VOCABULARY) + 1)
-    for _, notice in NOTICES:
+    for *_, notice in NOTICES:
         counts[[_VOCABULARY[t] for t in set(_terms(notice))]] += 1
     return np.log((1 + len(NOTICES)) / (1 + counts)) + 1
 
 
 def _match(rarity: np.ndarray):
-    """Best notice of each text."""
-    notices = np.zeros((len(rarity), len(NOTICES)))
-    for i, (_, notice) in enumerate(NOTICES):
-        for term, n in Counter(_VOCABULARY[t] for t in _terms(notice)).items():
-            notices[term, i] = n * rarity[term]
-    notices /= np.linalg.norm(notices, axis=0)
-    weights = notices * rarity[:, None]
+    """Best notice of each text, of equal ones the first in the text."""
+    notices = []
+    for name, needed, notice in NOTICES:
+        vector = np.zeros(len(rarity))
+        np.add.at(vector, [_VOCABULARY[t] for t in _terms(notice)], 1)
+        vector *= rarity
+        notices.append((name, [_VOCABULARY[t] for t in needed.split()], len(_terms(notice)), vector / np.linalg.norm(vector) * rarity))
+    telling = {needed[0] for _, needed, _, _ in notices}
 
     def best(text: str, terms: _Terms) -> tuple[str | None, float]:
-        lines = [[w for w in line.split() if terms[w] >= 0] for line in text.lower().split("\n")]
-        lines = [line for line in lines if line]
-        if not lines:
+        own = list(map(terms.__getitem__, text.lower().split()))
+        present = set(own)
+        if telling.isdisjoint(present):
             return None, 0.0
-        starts = np.cumsum([0, *map(len, lines[:-1])])
-        own = np.fromiter((terms[w] for line in lines for w in line), np.int64)
-        dots = np.add.reduceat(weights[own], starts)
-        # Repeated words only lengthen a line's vector, so this is at least its cosine.
-        bounds = dots.max(axis=1) / np.sqrt(np.add.reduceat(rarity[own] ** 2, starts))
-        top = (0.0, -1)
-        for i in np.flatnonzero(bounds >= SIMILAR):
-            length = np.sqrt(sum((n * rarity[terms[t]]) ** 2 for t, n in Counter(lines[i]).items()))
-            notice = int(dots[i].argmax())
-            top = max(top, (float(dots[i, notice] / length), -notice))
-        return (NOTICES[-top[1]][0], top[0]) if top[0] >= SIMILAR else (None, top[0] if top[0] > 0 else 0.0)
+        words = np.array([t for t in own if t >= 0])
+        squares = np.r_[0, np.cumsum(rarity[words] ** 2)]
+        top = (0.0, 0, None)
+        for name, needed, length, weights in notices:
+            if not present.issuperset(needed):
+                continue
+            length = min(length, len(words))
+            dots = np.r_[0, np.cumsum(weights[words])]
+            dots = dots[length:] - dots[:-length]
+            # Repeated words only lengthen a vector, so this is at least the cosine.
+            bounds = dots / np.sqrt(squares[length:] - squares[:-length])
+            for t in needed:
+                held = np.r_[0, np.cumsum(words == t)]
+                bounds[held[length:] == held[:-length]] = 0
+            for i in np.flatnonzero(bounds >= max(SIMILAR, top[0]) - 1e-9).tolist():
+                found, counts = np.unique(words[i : i + length], return_counts=True)
+                # Different words outside the notices share number 0, but not a place in the vector.
+                counts = np.where(found == 0, np.sqrt(counts), counts)
+                score = round(float(dots[i] / np.linalg.norm(counts * rarity[found])), 9)
+                if score >= SIMILAR:
+                    top = max(top, (score, -i, name), key=lambda x: x[:2])
+        return top[2], top[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = _Terms()
