@@ -95,6 +95,17 @@ def test_spans_and_masks(spark):
     assert pii.mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_long_text_without_white_space(spark):
+    key, mail = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "bob(at)example.com"
+    texts = [
+        "{" + '"name":"value",' * 40 + f'"api_key":"{key}","mail":"{mail}",' + '"name":"value",' * 40 + '"n":1}',
+        "http://example.com/find?" + "word=some&" * 40 + f"token={key}&page=next",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(docs).collect()}
+    assert masked == {0: texts[0].replace(key, "[SECRET]").replace(mail, "[EMAIL]"), 1: texts[1].replace(key, "[SECRET]")}
+
+
 def test_stored_documents(spark, tables):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()}
     rows = pii.personal_data_spans(spark, tables).collect()

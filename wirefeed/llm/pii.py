@@ -74,12 +74,19 @@ def pattern_spans(text: str) -> dict[str, list[Span]]:
 _DIGIT, _LETTERS, _HEX = re.compile(r"[0-9]"), re.compile(r"[^\W\d_]+"), re.compile(r"[0-9A-Za-z+/_-]{16,}")
 _RUNS = re.compile(r"(.)\1+", re.DOTALL)
 
+#: Punctuation between words, as in JSON and query strings; not apostrophes inside a word, nor commas in a number.
+_BETWEEN = re.compile(r"""["`=&;<>{}|?]|'(?![^\W\d_])|(?<![^\W\d_])'|(?<![0-9]),|,(?![0-9]{3}(?![0-9A-Za-z]))""")
+
+
+def _spaced(text: str) -> str:
+    """``text`` with punctuation between words as spaces, so that all positions stay."""
+    return _BETWEEN.sub(" ", text)
+
 
 def word_features(word: str) -> tuple[str, ...]:
     """The shape of a word: letters as ``a``, digits as ``0``, runs shortened, with its number of digits."""
     if word.isalpha():
         return ("letters",)
-    word = word[:200]
     digits = len(_DIGIT.findall(word))
     shape = _RUNS.sub(r"\1", _DIGIT.sub("0", _LETTERS.sub("a", word)))
     out = ["digits " + str(digits if digits < 5 else 5 + (digits > 6) + (digits > 8) + (digits > 12) + (digits > 19))]
@@ -90,8 +97,7 @@ def word_features(word: str) -> tuple[str, ...]:
         out.append("at")
     if word.count(".") == 3 and digits > 3:
         out.append("four parts")
-    long_run = _HEX.search(word)
-    if long_run and _DIGIT.search(long_run[0]) and _LETTERS.search(long_run[0]) and digits >= 3:
+    if digits >= 3 and any(_DIGIT.search(run) and _LETTERS.search(run) for run in _HEX.findall(word)):
         out.append("key")
     return tuple(out)
 
@@ -102,7 +108,7 @@ def labelled_words(lines: str = EXAMPLES) -> list[tuple[list[tuple[str, ...]], l
     for line in filter(None, map(str.strip, lines.splitlines())):
         words, tags = [], []
         for kind, marked, plain in re.findall(r"<(\w+) ([^>]*)>|([^<]+)", line):
-            for word in (marked or plain).split():
+            for word in _spaced(marked or plain).split():
                 words.append(word_features(word))
                 tags.append(KINDS.index(kind) + 1 if kind else 0)
         out.append((words, tags))
@@ -110,7 +116,7 @@ def labelled_words(lines: str = EXAMPLES) -> list[tuple[list[tuple[str, ...]], l
 
 
 class _Words(dict):
-    """Word to whether it can give a line tags at all; :meth:`row` gives the number of its scores in ``rows``."""
+    """Word to whether any part of it can give a line tags at all; :meth:`row` gives the number of its scores in ``rows``."""
 
     def __init__(self, model: ChainModel):
         super().__init__()
@@ -126,9 +132,8 @@ class _Words(dict):
     def __missing__(self, word: str) -> bool:
         if len(self) >= 400_000:
             self.clear()
-        number = self.row(word)
-        scores = self.rows[number]
-        self[word] = found = bool(scores[0] - scores[1:].max() <= self._model.safe_lead)
+        scores = [self.rows[self.row(part)] for part in _spaced(word).split()]
+        self[word] = found = any(s[0] - s[1:].max() <= self._model.safe_lead for s in scores)
         return found
 
 
@@ -140,10 +145,10 @@ def _tagged(texts: Sequence[str], model: ChainModel, words: _Words) -> list[list
             continue
         at = 0
         for line in text.split("\n"):
-            own = line.split()
-            if any(map(words.__getitem__, own)):
-                lines.append((i, at, line))
-                numbers.append(list(map(words.row, own)))
+            if any(map(words.__getitem__, line.split())):
+                spaced = _spaced(line)
+                lines.append((i, at, spaced))
+                numbers.append(list(map(words.row, spaced.split())))
             at += len(line) + 1
     out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     rows = np.array(words.rows)
