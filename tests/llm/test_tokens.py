@@ -113,6 +113,32 @@ def test_sequences_follow_the_mixture(spark):
     assert sum(x["a"] for x in early) == pytest.approx(1536 * len(early), abs=512)
 
 
+def early_tokens(packed, source, part):
+    """Tokens of each source in the first ``part`` of all sequences."""
+    rows = packed.select("doc_id", "sequence_id", "length").collect()
+    last, held = max(r.sequence_id for r in rows), defaultdict(int)
+    for r in rows:
+        held[source[r.doc_id]] += r.length * (r.sequence_id < part * last)
+    return held
+
+
+def test_every_name_of_a_large_mixture_counts(spark):
+    source = {i: f"s{i % 100:03}" for i in range(1500)}
+    docs = spark.createDataFrame([(i, "word " * 400, s) for i, s in source.items()], "doc_id long, text string, source string")
+    held = early_tokens(packing.pack_documents(docs, {s: 1 + 2 * (int(s[1:]) % 2) for s in source.values()}), source, 0.5)
+    for names in (range(64), range(64, 100)):
+        even, odd = (sum(held[f"s{i:03}"] for i in names if i % 2 == k) for k in (0, 1))
+        assert 2.5 < odd / even < 4
+
+
+def test_small_sources_are_spread_over_all_sequences(spark):
+    source = {i: f"s{i % 600:03}" for i in range(4800)}
+    docs = spark.createDataFrame([(i, "word " * 100, s) for i, s in source.items()], "doc_id long, text string, source string")
+    held = early_tokens(packing.pack_documents(docs), source, 0.5)
+    assert len(held) == 600
+    assert all(200 < n < 620 for n in held.values())
+
+
 def test_digests_of_stored_documents(spark, tables, tokenizer):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()}
     found = bpe.encoding_digests(spark, tables).collect()

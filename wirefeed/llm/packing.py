@@ -31,9 +31,12 @@ SEQUENCE_TOKENS = 2048
 RUN_TOKENS = 256
 END_OF_DOCUMENT = 1
 
-#: Sources with a queue of their own; the others share as many queues, by hash.
+#: Sources with a queue of their own where no mixture names any; the others share as many queues, by hash.
 OWN_QUEUES = 64
 
+#: Parts of a shared queue that are put in order separately.
+QUEUE_SLOTS = 4096
+
 #: Parts of a token in which credit is counted.
 _CREDIT = 1024
 
@@ -122,6 +125,24 @@ def _cut(schedule: Schedule):
     return run
 
 
+def _interleaved(documents: DataFrame) -> DataFrame:
+    """Documents of shared queues with ``first``, their place in the queue.
+
+    Each source is spread evenly over its whole queue, from a start that its
+    name decides, so every stretch of the queue holds the sources in proportion.
+    """
+    begin = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    share = F.pmod((F.col("_before") + F.col("at")) / F.col("_total") + begin, F.lit(1.0))
+    documents = documents.withColumn("_share", share).withColumn("_slot", F.floor(F.col("_share") * QUEUE_SLOTS))
+    earlier = Window.partitionBy("_queue").orderBy("_in_queue").rowsBetween(Window.unboundedPreceding, -1)
+    slots = documents.groupBy(F.col("queue").alias("_queue"), F.col("_slot").alias("_in_queue")).agg(F.sum("doc_tokens").alias("_held"))
+    slots = slots.select("_queue", "_in_queue", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_slot_before"))
+    in_slot = Window.partitionBy("queue", "_slot").orderBy("_share", "source", "task", "at").rowsBetween(Window.unboundedPreceding, -1)
+    documents = documents.withColumn("_in_slot", F.coalesce(F.sum("doc_tokens").over(in_slot), F.lit(0)))
+    placed = documents.join(slots, (F.col("queue") == F.col("_queue")) & (F.col("_slot") == F.col("_in_queue")))
+    return placed.withColumn("first", F.col("_slot_before") + F.col("_in_slot"))
+
+
 def pack_documents(docs: DataFrame, mixture: Mapping[str, float] | None = None, folder: str | None = None) -> DataFrame:
     """Pieces of all documents, placed in sequences of ``SEQUENCE_TOKENS`` tokens.
 
@@ -146,7 +167,7 @@ def pack_documents(docs: DataFrame, mixture: Mapping[str, float] | None = None,
     tokens = spark.read.parquet(path)
 
     held = tokens.groupBy("task", "source").agg(F.sum("doc_tokens").alias("held"))
-    named = sorted(mixture or ())[:OWN_QUEUES]
+    named = sorted(mixture or ())
     largest = held.where(F.col("source").isNotNull()).groupBy("source").agg(F.sum("held").alias("held"))
     if not named:
         named = [r.source for r in largest.orderBy(F.desc("held"), "source").limit(OWN_QUEUES).collect()]
@@ -157,20 +178,28 @@ def pack_documents(docs: DataFrame, mixture: Mapping[str, float] | None = None,
     held = held.withColumn("queue", queue.cast("int"))
 
     totals = np.zeros(len(named) + OWN_QUEUES, np.int64)
-    for row in held.groupBy("queue").agg(F.sum("held").alias("held")).collect():  # at most 128 rows
+    for row in held.groupBy("queue").agg(F.sum("held").alias("held")).collect():  # one row per queue
         totals[row.queue] = row.held
     shares = totals.astype(float)
     if mixture:
         weights = np.array([float(mixture[s]) for s in named])
         shares[: len(named)] = weights / weights.sum() * max(1, totals[: len(named)].sum())
 
-    in_queue = Window.partitionBy("queue").orderBy("source", "task").rowsBetween(Window.unboundedPreceding, -1)
+    of_source = Window.partitionBy("queue", "source")
+    earlier_tasks = of_source.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = held.select(
         F.col("task").alias("_task"), F.col("source").alias("_source"), "queue",
-        F.coalesce(F.sum("held").over(in_queue), F.lit(0)).alias("_before"),
+        F.coalesce(F.sum("held").over(earlier_tasks), F.lit(0)).alias("_before"), F.sum("held").over(of_source).alias("_total"),
     )
-    placed = tokens.join(starts, (F.col("task") == F.col("_task")) & F.col("source").eqNullSafe(F.col("_source")))
-    return placed.select("doc_id", "queue", (F.col("_before") + F.col("at")).alias("first"), "doc_tokens", "packed").mapInArrow(
+
+    def started(starts: DataFrame) -> DataFrame:
+        return tokens.join(starts, (F.col("task") == F.col("_task")) & F.col("source").eqNullSafe(F.col("_source")))
+
+    columns = ["doc_id", "queue", "first", "doc_tokens", "packed"]
+    placed = started(starts.where(F.col("queue") < len(named))).withColumn("first", F.col("_before") + F.col("at")).select(columns)
+    if totals[len(named) :].any():
+        placed = placed.unionByName(_interleaved(started(starts.where(F.col("queue") >= len(named)))).select(columns))
+    return placed.mapInArrow(
         _cut(Schedule(totals, shares)),
         "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",
     )
