@@ -15,7 +15,7 @@ from wirefeed.llm import bpe, packing, words
 
 TEXTS = [
     "plain words, and more words.", "", None, " leads and trails ", "two  spaces\n\n and\tlines \n", "it's we'll don't",
-    "a b 　c  d", "Straße цена 100 \U0001f600 é", "\x00\x1f \x1c x", "<|endoftext|> as text", "word " * 3000,
+    "a b 　c  d", "Straße цена 100 \U0001f600 é", "\x00\x1f \x1c x", "<|endoftext|> as text", "one <|endoftext|><|endoftext|> two\n<|endoftext|>", "word " * 3000,
     "x" * 5000, "plain words, and more words.",
     # White space that first stands alone and later beside other white space.
     " ", " \n", " \nfoo", "foo\n", "a \n \n c", "foo\n \nfoo", "a  b",
@@ -29,6 +29,12 @@ def tokenizer():
     return found
 
 
+@pytest.fixture(scope="module")
+def tokenizer_as_loaded():
+    """Gives added tokens in a text their own ids, as packing does."""
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def table(spark, texts):
     rows = [(i if i else None, t, f"s{i % 3}" if i % 4 else None, "extra") for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, "doc_id long, text string, source string, ids string")
@@ -86,16 +92,16 @@ def check_packing(rows, expected):
         assert at == 2048 or sequence == last and at < 2048
 
 
-def test_every_token_is_packed_once(spark, tables, tokenizer):
+def test_every_token_is_packed_once(spark, tables, tokenizer_as_loaded):
     texts = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()
-    expected = {r.doc_id: tokenizer.encode(r.text or "", add_special_tokens=False).ids + [1] for r in texts}
+    expected = {r.doc_id: tokenizer_as_loaded.encode(r.text or "", add_special_tokens=False).ids + [1] for r in texts}
     check_packing(packing.packed_pieces(spark, tables).collect(), expected)
 
 
-def test_odd_rows_are_packed(spark, tokenizer):
+def test_odd_rows_are_packed(spark, tokenizer_as_loaded):
     from pyspark.sql import functions as F
 
-    expected = {i or None: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(TEXTS)}
+    expected = {i or None: tokenizer_as_loaded.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(TEXTS)}
     packed = packing.pack_documents(table(spark, TEXTS), {"s1": 3, "s2": 1, "absent": 2})
     check_packing(packed.withColumn("ids_crc32", F.crc32("ids")).collect(), expected)
 

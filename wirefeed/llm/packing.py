@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wirefeed import catalog
 from wirefeed.llm.payload import whole_texts
-from wirefeed.llm.words import EncodedWords, share_ranks
+from wirefeed.llm.words import EncodedWords, added_tokens, share_ranks
 from wirefeed.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -41,7 +41,7 @@ QUEUE_SLOTS = 4096
 _CREDIT = 1024
 
 
-def _tokenize(ranks):
+def _tokenize(ranks, added: dict[str, int]):
     """Encode texts; ``at`` is where a document starts in its source's tokens of this task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +50,7 @@ def _tokenize(ranks):
         for batch in batches:
             at, counts, ids = [], [], []
             for source, text in zip(batch.column(1).to_pylist(), batch.column(2)):
-                own = encoded.of(text.as_py()) + end
+                own = encoded.with_added(text.as_py(), added) + end
                 at.append(used.get(source, 0))
                 counts.append(len(own) // 4)
                 used[source] = at[-1] + counts[-1]
@@ -161,7 +161,7 @@ def pack_documents(docs: DataFrame, mixture: Mapping[str, float] | None = None,
     path = new_run_dir(spark, "packing-tokens")
     # Written once: every later step sees the same tasks and places, also after a retry.
     whole_texts(docs, F.col("source").cast("string").alias("source")).mapInArrow(
-        _tokenize(share_ranks(spark, folder)),
+        _tokenize(share_ranks(spark, folder), added_tokens(folder)),
         "doc_id long, source string, task long, at long, doc_tokens long, packed binary",
     ).write.parquet(path)
     tokens = spark.read.parquet(path)

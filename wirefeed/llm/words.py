@@ -9,6 +9,7 @@ makes a dictionary of encoded words far quicker than encoding whole texts.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import struct
@@ -21,6 +22,7 @@ from pyspark.sql import SparkSession
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -67,6 +69,12 @@ def share_ranks(spark: SparkSession, folder: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def added_tokens(folder: str | None = None) -> dict[str, int]:
+    """Tokens such as the end-of-text mark that stand for themselves in a text, with their ids."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+        return {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+
+
 def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
@@ -100,8 +108,15 @@ class EncodedWords(dict):
             self[word] = ids
         return ids
 
+    def with_added(self, text: str, added: dict[str, int]) -> bytes:
+        """The ids of a whole text in which added tokens have their own ids."""
+        if not any(token in text for token in added):
+            return self.of(text)
+        parts = re.split("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")", text)
+        return b"".join(struct.pack("<I", added[p]) if p in added else self.of(p) for p in parts)
+
     def of(self, text: str) -> bytes:
-        """The ids of a whole text."""
+        """The ids of a whole text, all of it taken as ordinary text."""
         try:
             return b"".join(map(self.__getitem__, quick_words(text)))
         except BesideSpace:
