@@ -91,6 +91,15 @@ def test_passages_of_over_fifty_words_go_and_shorter_ones_stay(spark):
     assert got == [own("a", 30) + own("b", 9), own("c", 5) + own("d", 70), texts[2].split(), texts[3].split(), ["i"], ["j"]]
 
 
+def test_only_cut_characters_go_with_a_passage(spark):
+    # Made-up texts: é and Щ share their last byte, é and è their first, so the passage begins and ends inside characters.
+    draw = random.Random(8)
+    passage = "".join(draw.choice("abcdef ") for _ in range(450))
+    texts = [f"one \ufffd é{passage}é \ufffd", f"two Щ{passage}è"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in repeats.drop_repeats(docs).orderBy("doc_id").collect()] == ["one \ufffd  \ufffd", "two "]
+
+
 def test_suffix_order():
     text = np.frombuffer(b"banana bandana cabana banana bandana", np.uint8)
     starts = np.arange(len(text) - 8)

@@ -302,7 +302,16 @@ def _bytes_of_words(text: bytes, spans: list[dict]) -> Iterator[tuple[int, int]]
         yield at[words[s["start"]][0]], at[words[s["end"] - 1][1]]
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The range with all bytes of the characters at its edges."""
+    while start > 0 and text[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def _remove(whole_characters: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed = [], []
         for found, in_words, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3).cast(pa.binary())):
@@ -310,6 +319,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans = [(s["start"], s["end"]) for s in found or ()]
             if in_words:
                 spans += _bytes_of_words(text, in_words)
+            if whole_characters:
+                spans = [_whole_characters(text, *s) for s in spans]
             for start, end in sorted(spans):
                 if merged and start <= merged[-1]["end"]:
                     merged[-1]["end"] = max(end, merged[-1]["end"])
@@ -322,15 +333,17 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), spans, pa.array(kept, pa.binary())], names=["row", "removed", "kept"])
 
 
-def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES, words: int | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, passage: int = PASSAGE_BYTES, words: int | None = None, whole_characters: bool = False
+) -> DataFrame:
     """Every row of ``docs`` with ``removed`` (byte ranges of its UTF-8 text) and ``kept`` (the other bytes).
 
     All copies of a repeated passage of at least ``passage`` bytes go, the first
     one too, and with ``words`` also those of at least so many words, whatever
     white space is between them.  Passages never cross rows.  A null text is
     empty; repeated rows are copies of each other; texts shorter than a passage
-    stay as they are.  Existing columns called ``removed`` or ``kept`` are
-    replaced.
+    stay as they are.  With ``whole_characters``, characters that a passage cuts
+    go as a whole.  Existing columns called ``removed`` or ``kept`` are replaced.
     """
     docs = docs.drop("removed", "kept")
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -347,7 +360,7 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES, words: int | N
     )
     rows = keyed.join(by_doc, _DOC, "left").select("row", "found", "in_words", "text")
     row_type = rows.schema["row"].dataType.simpleString()
-    cut = rows.mapInArrow(_remove, f"row {row_type}, removed array<struct<start:int,end:int>>, kept binary")
+    cut = rows.mapInArrow(partial(_remove, whole_characters), f"row {row_type}, removed array<struct<start:int,end:int>>, kept binary")
     return cut.select("row.*", "removed", "kept")
 
 
@@ -358,10 +371,9 @@ def drop_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES, words: int | Non
     begin or end inside a character; what is left of that character goes too.
     Null texts stay null, and no row is dropped.
     """
-    cut = remove_repeats(docs, passage, words)
+    cut = remove_repeats(docs, passage, words, whole_characters=True)
     changed = F.size("removed") > 0
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    cut = cut.withColumn("text", F.when(changed, text).otherwise(F.col("text")))
+    cut = cut.withColumn("text", F.when(changed, F.col("kept").cast("string")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return cut.select(*docs.columns)
