@@ -81,21 +81,23 @@ def test_delete_statement():
 
 
 def test_crawl_stream_resumes_from_stored_offset(spark, scratch):
-    from wirefeed.sources.api_pages import crawl_to_landing_rows
-    from wirefeed.streaming.crawl import stream_resume_crawl
+    from wirefeed.schemas import SEARCH_REQUEST
+    from wirefeed.sources.search_api import live_service
+    from wirefeed.streaming.crawl import continue_crawl, fetched_pages
+    from wirefeed.streaming.sources import file_stream
 
     def fake_api(params):
         # A stand-in for the remote API with made-up articles.
         news = [{"id": params["offset"] + i + 1, "title": "t"} for i in range(params["number"])]
         return 200, response_json(params["offset"], params["number"], 100, news)
 
-    store, cp = f"{scratch}/pages", f"{scratch}/cp"
-    first = stream_resume_crawl(spark, fake_api, "alpha", 3, store, cp, page_size=4, backoff=0.0)
-    assert sorted(r["page_no"] for r in first.collect()) == [0, 1, 2]
-    again = stream_resume_crawl(spark, fake_api, "alpha", 5, store, cp, page_size=4, backoff=0.0)
-    rows = again.collect()
-    assert sorted(r["page_no"] for r in rows) == [0, 1, 2, 3, 4]
+    wanted, home = f"{scratch}/requests", f"{scratch}/crawl"
+    for pages in ([0, 4, 8], [12, 16]):
+        rows = [(o, "alpha", None, None, None, o, 4, None) for o in pages]
+        spark.createDataFrame(rows, SEARCH_REQUEST).write.mode("append").parquet(wanted)
+        continue_crawl(file_stream(spark, wanted, SEARCH_REQUEST), live_service(fake_api, backoff=0.0), home)
+        assert fetched_pages(spark, home).count() == pages[-1] // 4 + 1
+    rows = fetched_pages(spark, home).collect()
     assert sorted(r["page_offset"] for r in rows) == [0, 4, 8, 12, 16]
-    pages = again.withColumnRenamed("page_no", "page_id").withColumn("crawl_run", again["page_size"])
-    ids = sorted(r["id"] for r in crawl_to_landing_rows(pages).collect())
+    ids = sorted(article["id"] for r in rows for article in json.loads(r["body"])["news"])
     assert ids == list(range(1, 21))

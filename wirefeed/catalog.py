@@ -39,6 +39,14 @@ def search_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "search_requests")
 
 
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "page_archive")
+
+
+def order_log(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "order_log")
+
+
 def order_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "order_snapshot")
 

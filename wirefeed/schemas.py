@@ -40,6 +40,12 @@ CRAWLED_COLUMNS = [f.name for f in CRAWLED.fields]
 # The landing store as crawls write it: each row landed when its page was fetched.
 LANDED_PAGES = T.StructType(CRAWLED.fields + [T.StructField("landed_at", T.TimestampNTZType())])
 
+# The landing store as a crawl of searches writes it: articles named by request, page and place in the page.
+SEARCHED = T.StructType(
+    [T.StructField("request_id", T.LongType()), T.StructField("page_no", T.IntegerType())] + LANDED_PAGES.fields[1:]
+)
+SEARCHED_COLUMNS = [f.name for f in SEARCHED.fields]
+
 # The country lookup.
 COUNTRY = T.StructType([T.StructField("Name", T.StringType()), T.StructField("Code", T.StringType())])
 
@@ -94,6 +100,32 @@ ORDER_CHANGE = T.StructType(
 )
 ORDER_CHANGE_COLUMNS = [f.name for f in ORDER_CHANGE.fields]
 
+# One row of the decoded transaction log of the orders database.
+ORDER_LOG = T.StructType(
+    [
+        T.StructField("lsn", T.LongType()),
+        T.StructField("xid", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("logged_at", T.TimestampNTZType()),
+        T.StructField("table_name", T.StringType()),
+    ]
+    + ORDER.fields
+)
+
+# One requested search.
+SEARCH_REQUEST = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("keywords", T.StringType()),
+        T.StructField("language", T.StringType()),
+        T.StructField("sort", T.StringType()),
+        T.StructField("direction", T.StringType()),
+        T.StructField("req_offset", T.LongType()),
+        T.StructField("req_number", T.LongType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+    ]
+)
+
 # One fetched page of the search API.
 API_PAGE = T.StructType(
     [

@@ -5,6 +5,7 @@ executors; nothing passes through the driver."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,8 +120,10 @@ def sink_snapshot(
 
     The rows are computed once: Parquet is written first and the other
     formats are written from that Parquet copy (without Parquet among the
-    formats, ``df`` is persisted instead).  An existing snapshot folder is an
-    error; other snapshots under ``root`` are left alone.  ``single_file``
+    formats, ``df`` is persisted instead).  Everything is written beside the
+    snapshot folder, which takes its name only when complete, so a run that
+    fails leaves nothing in the way of the next.  An existing snapshot folder is
+    an error; other snapshots under ``root`` are left alone.  ``single_file``
     coalesces each format to one file, which puts the last stage on one task:
     opt in only for small exports.  Returns the snapshot folder.
     """
@@ -132,21 +135,25 @@ def sink_snapshot(
         raise ValueError(f"unknown snapshot formats {sorted(unknown)}")
     if path_exists(spark, folder):
         raise FileExistsError(f"snapshot folder {folder} already exists")
+    written_to = f"{root.rstrip('/')}/_{uuid.uuid4().hex}"
 
     def shaped(frame: DataFrame) -> DataFrame:
         return frame.coalesce(1) if single_file else frame
 
     if "parquet" in formats:
-        sink_parquet(shaped(df), f"{folder}/parquet")
-        written = spark.read.schema(df.schema).parquet(f"{folder}/parquet")
+        sink_parquet(shaped(df), f"{written_to}/parquet")
+        written = spark.read.schema(df.schema).parquet(f"{written_to}/parquet")
         for fmt in formats:
             if fmt != "parquet":
-                writers[fmt](shaped(written), f"{folder}/{fmt}")
-        return folder
-    cached = df.persist()
-    try:
-        for fmt in formats:
-            writers[fmt](shaped(cached), f"{folder}/{fmt}")
-    finally:
-        cached.unpersist()
+                writers[fmt](shaped(written), f"{written_to}/{fmt}")
+    else:
+        cached = df.persist()
+        try:
+            for fmt in formats:
+                writers[fmt](shaped(cached), f"{written_to}/{fmt}")
+        finally:
+            cached.unpersist()
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (written_to, folder))
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"could not name the snapshot folder {folder}")
     return folder

@@ -97,3 +97,9 @@ def write_version(
         return version
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(version_path(table, version))
     return version
+
+
+def read_increments(spark: SparkSession, table: str, schema) -> DataFrame:
+    """All committed folders of a table in which each version holds only the rows it adds."""
+    paths = [version_path(table, v) for v in committed_versions(spark, table)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

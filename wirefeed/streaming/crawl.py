@@ -1,155 +1,116 @@
-"""A resumable crawl of the news search API as a streaming source.
-
-The source plans a crawl of one search query as numbered pages; a stream
-offset is the number of pages already taken, and Spark keeps it in the
-query's checkpoint.  Restarting the query with the same checkpoint continues
-after the last committed page, so a crawl can be extended (more pages) run
-after run without fetching a page twice.  Each page of a micro-batch is its
-own input partition, fetched on an executor with the retry and back-off rules
-of :mod:`wirefeed.sources.search_api`.
+"""A crawl of searches that goes on where it stopped, as a stream.
+
+The stream has two inputs: the page calls planned for new search requests, and
+the calls that are still due because no attempt so far brought the page.  Each
+micro-batch asks the service for its calls, stores every answer and writes the
+calls that failed back to the second input, where the next run finds them.
+Spark's checkpoint records which requests and which due calls were taken, so a
+restart neither loses nor repeats a page, and a page that failed is never
+taken for fetched.
+
+A crawl folder holds ``asked``, the answers, and ``due``, the calls to ask for
+again, with one folder per micro-batch in both.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import time
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-
-from wirefeed.sources.search_api import Fetch
-
-PAGE = T.StructType(
-    [
-        T.StructField("keywords", T.StringType()),
-        T.StructField("language", T.StringType()),
-        T.StructField("sort", T.StringType()),
-        T.StructField("direction", T.StringType()),
-        T.StructField("page_no", T.IntegerType()),
-        T.StructField("page_offset", T.LongType()),
-        T.StructField("page_size", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampNTZType()),
-        T.StructField("http_status", T.IntegerType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
-
-class PagePartition(InputPartition):
-    def __init__(self, page_no: int):
-        super().__init__(page_no)
-        self.page_no = page_no
-
-
-class CrawlStreamReader(DataSourceStreamReader):
-    """Offsets are ``{"page": n}``: pages ``0 .. n-1`` of the crawl are taken."""
-
-    def __init__(self, options: dict, fetch: Fetch):
-        self.options = options
-        self.fetch = fetch
-        self.pages = int(options["pages"])
-        self.page_size = int(options.get("page_size", "100"))
-        self.start_offset = int(options.get("start_offset", "0"))
-        self.retries = int(options.get("retries", "3"))
-        self.backoff = float(options.get("backoff", "1.0"))
-
-    def initialOffset(self) -> dict:
-        return {"page": 0}
-
-    def latestOffset(self) -> dict:
-        return {"page": self.pages}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [PagePartition(p) for p in range(start["page"], end["page"])]
-
-    def read(self, partition: PagePartition) -> Iterator[tuple]:
-        offset = self.start_offset + partition.page_no * self.page_size
-        params = {
-            "text": self.options["keywords"],
-            "language": self.options.get("language", "en"),
-            "sort": self.options.get("sort", "publish-time"),
-            "sort-direction": self.options.get("direction", "ASC"),
-            "offset": offset,
-            "number": self.page_size,
-        }
-        status, body, error = None, None, None
-        for attempt in range(self.retries + 1):
-            try:
-                status, body = self.fetch(params)
-                error = None if status == 200 else f"HTTP {status}"
-            except Exception as e:
-                status, body, error = None, None, type(e).__name__
-            if status == 200 or (status is not None and status < 500 and status != 429):
-                break
-            if attempt < self.retries:
-                time.sleep(self.backoff * (2**attempt))
-        yield (
-            params["text"], params["language"], params["sort"], params["sort-direction"],
-            partition.page_no, offset, self.page_size, dt.datetime.now(),
-            status if status is not None else 0, body if status == 200 else None, error,
-        )
-
-
-def crawl_source(fetch: Fetch, name: str = "news_search_crawl") -> type[DataSource]:
-    """A data source class that crawls with ``fetch`` (register it with ``spark.dataSource``)."""
-
-    class CrawlSource(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return name
-
-        def schema(self) -> T.StructType:
-            return PAGE
-
-        def streamReader(self, schema: T.StructType) -> DataSourceStreamReader:
-            return CrawlStreamReader(self.options, fetch)
-
-    return CrawlSource
-
-
-def stream_resume_crawl(
-    spark: SparkSession,
-    fetch: Fetch,
-    keywords: str,
-    pages: int,
-    store: str,
-    checkpoint: str,
-    page_size: int = 100,
-    language: str = "en",
-    sort: str = "publish-time",
-    direction: str = "ASC",
-    start_offset: int = 0,
-    backoff: float = 1.0,
-) -> DataFrame:
-    """Crawl ``pages`` pages of one search, continuing after the pages already taken.
-
-    Fetched pages are appended exactly once to the Parquet page store at
-    ``store`` (file sink with a commit log); the stream's progress lives in
-    ``checkpoint``.  Returns the page store read back.
+
+from wirefeed import catalog
+from wirefeed.plans.crawl import PLAN_SEARCH_PAGES_SQL, plan_pages
+from wirefeed.schemas import SEARCH_REQUEST
+from wirefeed.session import new_run_dir
+from wirefeed.sinks.versions import committed_versions, read_increments, stream_checkpoint, version_path, write_version
+from wirefeed.sources.search_api import CALL_COLUMNS, FETCHED, Service, recorded_service
+from wirefeed.streaming.sources import table_stream
+
+# A call to ask for again, with how often it was asked before.
+DUE = T.StructType([FETCHED[c] for c in [*CALL_COLUMNS, "tries"]])
+
+
+def continue_crawl(requests: DataFrame, service: Service, home: str, checkpoint: str | None = None) -> int:
+    """One run of the crawl: ask for all pages planned or due when it starts.
+
+    ``requests`` is a stream of search requests.  Returns how many calls were
+    answered, with success or not.  The progress lives in ``checkpoint``
+    (``<home>_checkpoint`` unless given).
     """
-    source = crawl_source(fetch)
-    spark.dataSource.register(source)
-    stream = (
-        spark.readStream.format(source.name())
-        .option("keywords", keywords)
-        .option("pages", str(pages))
-        .option("page_size", str(page_size))
-        .option("language", language)
-        .option("sort", sort)
-        .option("direction", direction)
-        .option("start_offset", str(start_offset))
-        .option("backoff", str(backoff))
-        .load()
-    )
+    spark = requests.sparkSession
+    asked, due = f"{home}/asked", f"{home}/due"
+    checkpoint = stream_checkpoint(spark, home, checkpoint)
+    if not committed_versions(spark, due):
+        write_version(spark.createDataFrame([], DUE), due, version=0)
+    before = set(committed_versions(spark, asked))
+    again = spark.readStream.schema(DUE).option("recursiveFileLookup", "true").parquet(due)
+    calls = plan_pages(requests).withColumn("tries", F.lit(0)).select(*DUE.names).unionByName(again)
+
+    def ask(batch: DataFrame, batch_id: int) -> None:
+        # Answers are stored before anything else, so a replay doesn't ask twice.
+        version = write_version(service(batch), asked, version=batch_id + 1)
+        answers = spark.read.schema(FETCHED).parquet(version_path(asked, version))
+        write_version(answers.where(F.col("http_status") != 200).select(*DUE.names), due, version=version)
+
     query = (
-        stream.writeStream.format("parquet")
-        .option("path", store)
+        calls.writeStream.foreachBatch(ask)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(PAGE).parquet(store)
+    new = [version_path(asked, v) for v in committed_versions(spark, asked) if v not in before]
+    return spark.read.schema(FETCHED).parquet(*new).where(F.col("fetched_at").isNotNull()).count() if new else 0
+
+
+def fetched_pages(spark: SparkSession, home: str) -> DataFrame:
+    """Every page the crawl has fetched, once; an answer counts only with status 200."""
+    good = read_increments(spark, f"{home}/asked", FETCHED).where(F.col("http_status") == 200)
+    return good.select(
+        "request_id", "page_no", "page_offset", "page_size", F.col("fetched_at").alias("received_at"), "body"
+    )
+
+
+def crawl_progress(spark: SparkSession, home: str) -> DataFrame:
+    """Per search: pages fetched, pages still due and the offset at which the crawl goes on.
+
+    ``next_offset`` is the smallest offset not fetched yet, or the end of the
+    search when nothing is due.
+    """
+    calls = read_increments(spark, f"{home}/asked", FETCHED).groupBy("request_id", "page_no").agg(
+        F.max(F.col("http_status") == 200).alias("fetched"),
+        F.first("page_offset").alias("page_offset"),
+        F.first("page_size").alias("page_size"),
+    )
+    return calls.groupBy("request_id").agg(
+        F.count_if("fetched").alias("fetched_pages"),
+        F.count_if(~F.col("fetched")).alias("due_pages"),
+        F.coalesce(F.min(F.when(~F.col("fetched"), F.col("page_offset"))), F.max(F.col("page_offset") + F.col("page_size"))).alias(
+            "next_offset"
+        ),
+    )
+
+
+def stream_resume_crawl(spark: SparkSession, root: str, home: str | None = None, retries: int = 3) -> DataFrame:
+    """Crawl all stored searches from recorded responses until no recorded answer is left to ask for.
+
+    Every run continues the crawl in ``home``.  Returns each page that was
+    fetched, with the body of its first good answer; calls that never had one
+    stay due.
+    """
+    home = home or f"{new_run_dir(spark, 'crawl')}/pages"
+    service = recorded_service(catalog.page_archive(spark, root), retries)
+    while continue_crawl(table_stream(spark, root, "search_requests", SEARCH_REQUEST), service, home):
+        pass
+    return fetched_pages(spark, home)
+
+
+# SQL statement of the pages fetched in the end over the stored tables (DuckDB dialect).
+STREAM_RESUME_CRAWL_SQL = f"""
+SELECT p.request_id, p.page_no, p.page_offset, p.page_size,
+       arg_min(a.received_at, a.response_id) AS received_at,
+       arg_min({{'body': a.body}}, a.response_id).body AS body
+FROM ({PLAN_SEARCH_PAGES_SQL}) p
+JOIN page_archive a ON a.request_id = p.request_id AND a.page_offset = p.page_offset AND a.http_status = 200
+GROUP BY p.request_id, p.page_no, p.page_offset, p.page_size
+"""
