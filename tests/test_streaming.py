@@ -32,7 +32,7 @@ def test_replica_stream_equals_batch_with_late_and_replayed_events(spark, tables
     feed = f"{scratch}/feed"
     split_table(changes.unionByName(changes.limit(50)), feed, "changes", 6, [F.col("seq").desc()])
     table, checkpoint = f"{scratch}/replica", f"{scratch}/cp"
-    full_load(catalog.order_snapshot(spark, tables).select(*ORDER_COLUMNS), table)
+    full_load(catalog.order_snapshot(spark, tables).select(*ORDER_COLUMNS), table, ["order_id"], buckets=5)
     stream = file_stream(spark, f"{feed}/changes.parquet", ORDER_CHANGE, max_files_per_trigger=1)
     run_replica_stream(stream, table, checkpoint, ["order_id"])
     first = bag(read_replica(spark, table, ORDER_COLUMNS).collect())
@@ -125,7 +125,7 @@ def test_catch_up_runs_converge(spark, tables, scratch):
     changes = catalog.order_changes(spark, tables)
     files = sorted(r[0] for r in changes.select("source_file").distinct().collect())
     folder, table, cp = f"{scratch}/changes", f"{scratch}/replica", f"{scratch}/cp"
-    full_load(catalog.order_snapshot(spark, tables).select(*ORDER_COLUMNS), table)
+    full_load(catalog.order_snapshot(spark, tables).select(*ORDER_COLUMNS), table, ["order_id"], buckets=5)
     from wirefeed.sinks.files import JSON_LINES
 
     cut = len(files) // 3

@@ -14,7 +14,8 @@ from wirefeed.operators.merge import stamp_updated
 from wirefeed.plans.crawl import land_pages
 from wirefeed.schemas import API_PAGE, CRAWLED, CRAWLED_COLUMNS, LANDED, LANDED_COLUMNS, WAREHOUSE_COLUMNS
 from wirefeed.session import new_run_dir
-from wirefeed.sinks.versions import committed_versions, read_latest, stream_checkpoint, version_path, write_version
+from wirefeed.sinks.buckets import create_buckets, read_buckets, update_buckets
+from wirefeed.sinks.versions import committed_versions, read_latest, stream_checkpoint, write_version
 from wirefeed.sources.files import read_landing_store
 from wirefeed.streaming.sources import table_stream
 
@@ -86,7 +87,8 @@ def stream_curate_articles(
 
     The target starts as the stored warehouse table and keeps, next to each
     row, the landed row (with its batch) that set it.  Every micro-batch
-    writes a new complete version named by the micro-batch id.
+    writes a version named by the micro-batch id, in which only the buckets that
+    hold its ids are new.
     """
     table = table or f"{new_run_dir(spark, 'curate_stream')}/warehouse"
     checkpoint = stream_checkpoint(spark, table, checkpoint)
@@ -94,12 +96,11 @@ def stream_curate_articles(
     check_lookup(countries, "Code")
     if not committed_versions(spark, table):
         initial = catalog.warehouse_articles(spark, root).select(*WAREHOUSE_COLUMNS)
-        write_version(initial.withColumn(_SOURCE, F.lit(None).cast(LANDED)), table, version=0)
+        create_buckets(initial.withColumn(_SOURCE, F.lit(None).cast(LANDED)), table, ["id"])
 
     def apply(landed: DataFrame, batch_id: int) -> None:
-        versions = [v for v in committed_versions(spark, table) if v <= batch_id]
-        current = spark.read.parquet(version_path(table, versions[-1]))
-        write_version(curate_micro_batch(current, landed, countries), table, version=batch_id + 1)
+        valid = filter_valid_id(landed)
+        update_buckets(valid, table, ["id"], batch_id + 1, lambda current: curate_micro_batch(current, valid, countries))
 
     query = (
         table_stream(spark, root, "landed_articles", LANDED)
@@ -109,7 +110,7 @@ def stream_curate_articles(
         .start()
     )
     query.awaitTermination()
-    return read_latest(spark, table).select(*WAREHOUSE_COLUMNS)
+    return read_buckets(spark, table).select(*WAREHOUSE_COLUMNS)
 
 
 def stream_pages_to_landing(
