@@ -174,3 +174,24 @@ def test_jobs_keep_earlier_results_of_their_table(spark, data_dir, scratch):
     assert bad.count() == read_latest(spark, f"{scratch}/quarantine").count()
     assert taken.count() == read_latest(spark, f"{scratch}/extract/rows").count() > 0
     assert orders.read_mark(spark, f"{scratch}/extract/mark") == orders.DEFAULT_UNTIL
+
+
+def test_a_bucket_write_leaves_other_buckets_alone(spark, scratch):
+    from wirefeed.sinks.buckets import create_buckets, last_written, read_buckets, update_buckets
+
+    table, rows = f"{scratch}/t", spark.range(200).selectExpr("id", "id * 2 AS v")
+    create_buckets(rows, table, ["id"], buckets=16)
+    one = spark.createDataFrame([(7,)], "id long")
+
+    def drop_seven(current):
+        return current.where("id <> 7")
+
+    update_buckets(one, table, ["id"], 1, drop_seven)
+    update_buckets(one.where("id < 0"), table, ["id"], 2, drop_seven)  # nothing to do, no version
+    assert committed_versions(spark, table) == [0, 1]
+    assert len(os.listdir(f"{table}/rows/v=0000000000")) > 10
+    assert len([f for f in os.listdir(f"{table}/rows/v=0000000001") if f.startswith("bucket=")]) == 1
+    assert sorted(r.id for r in read_buckets(spark, table).collect()) == [i for i in range(200) if i != 7]
+    assert read_buckets(spark, table, 0).count() == 200
+    update_buckets(rows, table, ["id"], 3, lambda current: current.where("false"))
+    assert read_buckets(spark, table).count() == 0 and read_buckets(spark, table).columns == ["id", "v"]
