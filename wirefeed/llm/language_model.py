@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 
 from wirefeed import catalog
 from wirefeed.llm.payload import Workspace, pack, shuffle_width, unpack
-from wirefeed.llm.suffixes import powers_of
+from wirefeed.llm.tokens import mixed, token_hashes
 
-#: Tokens of a block, and bytes of text that are hashed at a time.
-BLOCK_TOKENS, _CHUNK = 2_000_000, 1 << 20
+#: Tokens of a block.
+BLOCK_TOKENS = 2_000_000
 
 #: Counts up to this one are discounted.
 LOW = 5
@@ -41,57 +41,22 @@ LOW = 5
 #: A word with more than this share of all tokens has its pairs spread over all parts; so at most 100,000 words.
 FREQUENT = 1e-5
 
-_BASE = 0x9E3779B97F4A7C15
 _END = np.uint64(0x1B873593CC9E2D51)
 _SEQUENCE = -1
 _ROWS = "block long, part int, payload binary"
 _COUNTED = f"{_ROWS}, stats array<long>, context long, low array<long>, seen double"
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-# A random value for every byte, the same for both cases of A to Z.
-_VALUES = np.random.default_rng(12).integers(1, 2**64, 256, dtype=np.uint64)
-_VALUES[65:91] = _VALUES[97:123]
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-def _hash_words(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the tokens of the texts between ``edges``, each text with its end, and tokens per text."""
-    word = ~_SPACE[data]
-    first, last = word.copy(), word.copy()
-    first[1:] &= ~word[:-1]
-    last[:-1] &= ~word[1:]
-    # Neighbouring texts are not parted by white space.
-    inner = edges[1:-1][(edges[1:-1] > 0) & (edges[1:-1] < len(data))]
-    first[inner] |= word[inner]
-    last[inner - 1] |= word[inner - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    powers, inverse = powers_of(_BASE, 1 << max(20, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * powers[: len(data)], out=sums[1:])
-    lengths = np.diff(np.searchsorted(starts, edges)) + 1
-    tokens = np.full(lengths.sum(), _END)
-    inside = np.ones(len(tokens), bool)
-    inside[np.cumsum(lengths) - 1] = False
-    tokens[inside] = _mix((sums[ends] - sums[starts]) * inverse[starts])
-    return tokens, lengths
+_WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def _tokens_of(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """:func:`_hash_words` for a few texts at a time, with the rows that they are."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
-    row = 0
-    while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _CHUNK, side="right")) - 1)
-        yield row, end, *_hash_words(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
-        row = end
+def _with_ends(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of texts with an end after each text, and their new lengths."""
+    lengths = lengths + 1
+    found = np.full(lengths.sum(), _END)
+    inside = np.ones(len(found), bool)
+    inside[np.cumsum(lengths) - 1] = False
+    found[inside] = tokens
+    return found, lengths
 
 
 def _planes(numbers: np.ndarray) -> np.ndarray:
@@ -134,7 +99,8 @@ def _read(parts: int):
         held = ([], [], [], [])
         for batch in batches:
             ids, train = batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for a, b, tokens, lengths in _tokens_of(batch.column(2)):
+            for a, b, tokens, lengths in token_hashes(batch.column(2), _WHITE_SPACE):
+                tokens, lengths = _with_ends(tokens, lengths)
                 for values, new in zip(held, (ids[a:b], train[a:b], tokens, lengths)):
                     values.extend(new) if values is held[0] else values.append(new)
                 size += len(tokens)
@@ -245,7 +211,7 @@ class _Block:
         before, word = np.divmod(pairs, len(self.ids))
         frequent = self.counts > single.often
         spread = np.where(frequent[before], self.ids[word] + 1, 0)
-        part = _mix((self.ids[before] * 0x9E3779B1 + spread * 0x85EBCA77).astype(np.uint64)) % np.uint64(parts)
+        part = mixed((self.ids[before] * 0x9E3779B1 + spread * 0x85EBCA77).astype(np.uint64)) % np.uint64(parts)
         self.order = np.lexsort((self.ids[word], self.ids[before], part))
         self.before, self.word, self.part = before[self.order], word[self.order], part[self.order].astype(np.int64)
         self.frequent = frequent[self.before]
