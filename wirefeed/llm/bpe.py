@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wirefeed import catalog
@@ -143,6 +143,16 @@ def _assemble(block: pa.Table) -> pa.Table:
     return pa.table({"doc_id": sequence["keys"], "ids": lists})
 
 
+def encoded_blocks(docs: DataFrame, folder: str | None = None) -> GroupedData:
+    """The rows of each block of documents: the sequence of its words, and the ids of its distinct words."""
+    spark = docs.sparkSession
+    parts, texts = 2 * shuffle_width(spark), whole_texts(docs)
+    words = texts.mapInArrow(_explode(parts, positions=False), _ROWS).repartition(shuffle_width(spark), "part")
+    ids = words.mapInArrow(_encode(share_ranks(spark, folder)), _ROWS)
+    sequences = texts.mapInArrow(_explode(parts, positions=True), _ROWS)
+    return sequences.unionByName(ids).groupBy("block")
+
+
 def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs``: the token ids of its whole text.
 
@@ -150,12 +160,33 @@ def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     encoded like any other row.  Only ``doc_id`` and ``text`` are read.
     ``folder`` holds the tokenizer's files (TOKENIZER_DIR when not given).
     """
-    spark = docs.sparkSession
-    parts, texts = 2 * shuffle_width(spark), whole_texts(docs)
-    words = texts.mapInArrow(_explode(parts, positions=False), _ROWS).repartition(shuffle_width(spark), "part")
-    ids = words.mapInArrow(_encode(share_ranks(spark, folder)), _ROWS)
-    sequences = texts.mapInArrow(_explode(parts, positions=True), _ROWS)
-    return sequences.unionByName(ids).groupBy("block").applyInArrow(_assemble, "doc_id long, ids array<int>")
+    return encoded_blocks(docs, folder).applyInArrow(_assemble, "doc_id long, ids array<int>")
+
+
+class TokenTable:
+    """The bytes of every token, which ids are joined with."""
+
+    def __init__(self, content: bytes):
+        by_id = {rank: token for token, rank in read_ranks(content).items()}
+        size = max(by_id) + 1
+        self._bytes = pa.array(map(by_id.get, range(size)), pa.large_binary())
+        self._numbers = pa.array((f"{i} ".encode() for i in range(size)), pa.large_binary())
+
+    @staticmethod
+    def _joined(table: pa.Array, ids: pa.Array) -> pa.Buffer:
+        found = table.take(ids)
+        if found.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        return found.buffers()[2] or pa.py_buffer(b"")
+
+    def decode(self, ids: pa.Array) -> pa.Buffer:
+        """The bytes of a text from its ids."""
+        return self._joined(self._bytes, ids)
+
+    def digests(self, ids: pa.Array) -> tuple[str, str]:
+        """Hashes of the ids, written as numbers with a space between, and of the decoded bytes."""
+        numbers = self._joined(self._numbers, ids)
+        return hashlib.sha256(numbers[: max(0, numbers.size - 1)]).hexdigest(), hashlib.sha256(self.decode(ids)).hexdigest()
 
 
 def decode_documents(encoded: DataFrame, folder: str | None = None) -> DataFrame:
@@ -165,43 +196,30 @@ def decode_documents(encoded: DataFrame, folder: str | None = None) -> DataFrame
     """
     ranks = share_ranks(encoded.sparkSession, folder)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = {rank: token for token, rank in read_ranks(ranks.value).items()}
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = TokenTable(ranks.value)
         for batch in batches:
-            texts = [
-                None if ids.as_py() is None else b"".join(map(token_bytes.__getitem__, ids.values.to_numpy().tolist()))
-                for ids in batch.column("ids")
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"]
-            )
-
-    kept = encoded.drop("decoded")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
-    return kept.mapInArrow(run, f"{fields}, decoded binary")
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashed here because joining long arrays of numbers as text is slow in Spark's expressions."""
-    for batch in batches:
-        rows = [
-            (
-                len(ids.values),
-                hashlib.sha256(" ".join(map(str, ids.values.to_numpy().tolist())).encode()).hexdigest(),
-                hashlib.sha256(decoded.as_buffer()).hexdigest(),
-            )
-            for ids, decoded in zip(batch.column(1), batch.column(2))
-        ]
-        counts, of_ids, of_bytes = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())],
-            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-        )
+            yield pa.array([None if ids.as_py() is None else table.decode(ids.values).to_pybytes() for ids in batch], pa.binary())
+
+    return encoded.drop("decoded").select("*", decode("ids").alias("decoded"))
 
 
 def encoding_digests(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Token count and digests of the ids and of the decoded bytes of every stored document."""
-    encoded = encode_documents(catalog.read_table(spark, root, "documents"), folder)
-    return decode_documents(encoded, folder).select("doc_id", "ids", "decoded").mapInArrow(
-        _digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+    """Token count and digests of the ids and of the decoded bytes of every stored document.
+
+    The documents of a block are put together, decoded and hashed in one step, so
+    no ids or texts leave it.
+    """
+    ranks = share_ranks(spark, folder)
+
+    def digest(block: pa.Table) -> pa.Table:
+        table, encoded = TokenTable(ranks.value), _assemble(block)
+        ids = [i.values for i in encoded["ids"]]
+        of_ids, of_bytes = zip(*map(table.digests, ids))
+        return pa.table({
+            "doc_id": encoded["doc_id"], "n_tokens": pa.array(map(len, ids), pa.int64()), "ids_sha256": of_ids, "decoded_sha256": of_bytes
+        })
+
+    blocks = encoded_blocks(catalog.read_table(spark, root, "documents"), folder)
+    return blocks.applyInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

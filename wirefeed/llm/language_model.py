@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from wirefeed import catalog
 from wirefeed.llm.payload import Workspace, pack, shuffle_width, unpack
-from wirefeed.llm.tokens import mixed, token_hashes
+from wirefeed.llm.tokens import WHITE_SPACE, mixed, token_hashes
 
 #: Tokens of a block.
 BLOCK_TOKENS = 2_000_000
@@ -46,8 +46,6 @@ _SEQUENCE = -1
 _ROWS = "block long, part int, payload binary"
 _COUNTED = f"{_ROWS}, stats array<long>, context long, low array<long>, seen double"
 
-_WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-
 
 def _with_ends(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of texts with an end after each text, and their new lengths."""
@@ -99,7 +97,7 @@ def _read(parts: int):
         held = ([], [], [], [])
         for batch in batches:
             ids, train = batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for a, b, tokens, lengths in token_hashes(batch.column(2), _WHITE_SPACE):
+            for a, b, tokens, lengths in token_hashes(batch.column(2), WHITE_SPACE):
                 tokens, lengths = _with_ends(tokens, lengths)
                 for values, new in zip(held, (ids[a:b], train[a:b], tokens, lengths)):
                     values.extend(new) if values is held[0] else values.append(new)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wirefeed import catalog
 from wirefeed.llm.payload import Workspace, shuffle_width, whole_groups, whole_texts
+from wirefeed.llm.tokens import WHITE_SPACE, token_hashes
 from wirefeed.operators.components import component_labels
 
 #: 40 bands of 6 coordinates miss a pair of similarity 0.8 with a probability below 1 in 100,000.
@@ -38,49 +39,37 @@ _FACTORS = np.random.default_rng(11).integers(0, 2**63, 64, dtype=np.uint64) * n
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, kept for words met again."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingle_set(text: bytes, words: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted hashes of the distinct runs of ``words`` words; a shorter text is one run.
+def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """For each text, sorted hashes of its distinct runs of ``words`` words; a shorter text is one run.
 
     Letters A to Z count as lower case; words end at ASCII white space.
     """
-    found = text.lower().split()
-    if not found:
-        return np.zeros(0, np.uint64)
-    own = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
-    size = min(words, len(own))
-    runs = np.full(len(own) - size + 1, size, np.uint64)
-    for i in range(size):
-        runs += own[i : len(own) - size + 1 + i] * _FACTORS[i]
-    runs ^= runs >> np.uint64(31)
-    return np.unique(runs * _FACTORS[-1])
-
-
-def _permuted(x: np.ndarray) -> np.ndarray:
-    """A permutation of all 32-bit numbers, in place."""
+    for _, _, hashes, lengths in token_hashes(texts, WHITE_SPACE):
+        for own in np.split(hashes, np.cumsum(lengths)[:-1]):
+            size = min(words, len(own))
+            runs = np.full(len(own) - size + 1 if size else 0, size, np.uint64)
+            for i in range(size):
+                runs += own[i : len(own) - size + 1 + i] * _FACTORS[i]
+            runs ^= runs >> np.uint64(31)
+            yield np.unique(runs * _FACTORS[-1])
+
+
+def _permuted(x: np.ndarray, first: int, second: int) -> np.ndarray:
+    """A permutation of all 32-bit numbers, in place; the odd factors tell which."""
     x ^= x >> np.uint32(16)
-    x *= np.uint32(0x7FEB352D)
+    x *= np.uint32(first)
     x ^= x >> np.uint32(15)
-    x *= np.uint32(0x846CA68B)
+    x *= np.uint32(second)
     x ^= x >> np.uint32(16)
     return x
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The least rank of the shingles under every shift of the second permutation."""
-    places = _permuted((shingles >> np.uint64(32)).astype(np.uint32))
+    places = _permuted((shingles >> np.uint64(32)).astype(np.uint32), 0x7FEB352D, 0x846CA68B)
     least = np.full(len(_SHIFTS), np.iinfo(np.uint32).max, np.uint32)
     for i in range(0, len(places), 512):
-        np.minimum(least, _permuted(places[i : i + 512] + _SHIFTS).min(axis=1), out=least)
+        np.minimum(least, _permuted(places[i : i + 512] + _SHIFTS, 0x21F0AAAD, 0x735A2D97).min(axis=1), out=least)
     return least
 
 
@@ -94,11 +83,9 @@ def _bands(least: np.ndarray) -> np.ndarray:
 
 def _sketch(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             sizes, digests, bands = [], [], []
-            for text in batch.column(1).cast(pa.binary()):
-                shingles = shingle_set(text.as_py(), words, hashes)
+            for shingles in shingle_sets(batch.column(1), words):
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 bands.append(_bands(signature(shingles)) if len(shingles) else [])
@@ -114,11 +101,10 @@ def _wanted_sets(words: int):
     """The shingle sets of documents in candidate groups; other texts under the same id are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             sets = []
-            for digest, text in zip(batch.column(1).to_pylist(), batch.column(2).cast(pa.binary())):
-                shingles = shingle_set(text.as_py(), words, hashes).tobytes()
+            for digest, shingles in zip(batch.column(1).to_pylist(), shingle_sets(batch.column(2), words)):
+                shingles = shingles.tobytes()
                 sets.append(shingles if xxhash.xxh3_128_digest(shingles) == digest else None)
             kept = pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), pa.array(sets, pa.binary())], names=["node", "cluster", "shingles"])
             yield kept.filter(kept.column(2).is_valid())

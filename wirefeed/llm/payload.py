@@ -52,6 +52,14 @@ def unpack(payload: bytes) -> dict[str, pa.Array]:
     return {name: batch.column(i).flatten() for i, name in enumerate(batch.schema.names)}
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for work that is heavy for its bytes, which adaptive coalescing would crowd together."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

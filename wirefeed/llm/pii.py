@@ -9,16 +9,16 @@ ordinary are known to get no tag and are not decoded.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirefeed import catalog
 from wirefeed.llm.crf import ChainModel, train
-from wirefeed.llm.payload import whole_texts
+from wirefeed.llm.payload import free_name, whole_texts
 from wirefeed.llm.pii_examples import EXAMPLES
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -189,22 +189,17 @@ def _trimmed(text: str, start: int, end: int) -> Span:
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_pattern", pa.bool_())]))
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``spans``: an array of ``(kind, start, end, by_pattern)`` by kind, then start.
-
-    Positions count code points and ``end`` is exclusive.  Spans of the tagger
-    never overlap one found by a pattern.  A null text is empty; every row is
-    judged on its own.  An existing column ``spans`` is replaced.
-    """
-    docs = docs.drop("spans")
+def _finder() -> Callable[..., Column]:
+    """A function of a text column: its spans of personal data."""
     model = train(labelled_words(), len(KINDS) + 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<struct<kind:string,start:int,end:int,by_pattern:boolean>>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _Words(model)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                texts, found = [t or "" for t in batch.column("text").to_pylist()], []
+        for batch in batches:
+            found = []
+            for at in range(0, len(batch), 500):
+                texts = [t or "" for t in batch.slice(at, 500).to_pylist()]
                 for text, tagged in zip(texts, _tagged(texts, model, words)):
                     spans = [(KINDS.index(k), *s, True) for k, own in pattern_spans(text).items() for s in own]
                     taken = [s[1:3] for s in spans]
@@ -213,31 +208,43 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                         if start < end and not any(a < end and start < b for a, b in taken):
                             spans.append((tag - 1, start, end, False))
                     found.append([{"kind": KINDS[k], "start": a, "end": b, "by_pattern": p} for k, a, b, p in sorted(spans)])
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, _SPANS)], names=[*batch.schema.names, "spans"])
+            yield pa.array(found, _SPANS)
+
+    return find.asNondeterministic()  # so that Spark runs it once for all uses
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(run, f"{fields}, spans array<struct<kind:string,start:int,end:int,by_pattern:boolean>>")
+
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``spans``: an array of ``(kind, start, end, by_pattern)`` by kind, then start.
+
+    Positions count code points and ``end`` is exclusive.  Spans of the tagger
+    never overlap one found by a pattern.  A null text is empty; every row is
+    judged on its own.  An existing column ``spans`` is replaced.
+    """
+    kept = docs.drop("spans")
+    return kept.select("*", _finder()("text").alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each piece of personal data in ``text`` replaced by its kind in brackets.
 
-    ``n_chars``, where it exists, is counted anew in changed texts.  Of overlapping spans the first decides the name and all their text goes.
-    Null texts stay null.
+    ``n_chars``, where it exists, is counted anew in changed texts; other columns
+    stay as they are.  Of overlapping spans the first decides the name and all
+    their text goes.  Null texts stay null.
     """
-    spans = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    name = free_name(docs, "spans")
+    spans = F.array_sort(F.transform(F.col(name), lambda s: F.struct(s["start"], s["end"], s["kind"])))
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
 
     def step(state, s):
         between = F.substring(F.col("text"), state["at"] + 1, F.greatest(F.lit(0), s["start"] - state["at"]))
-        name = F.when(s["start"] >= state["at"], F.concat(between, F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.concat(state["done"], name).alias("done"), F.greatest(state["at"], s["end"]).alias("at"))
+        label = F.when(s["start"] >= state["at"], F.concat(between, F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+        return F.struct(F.concat(state["done"], label).alias("done"), F.greatest(state["at"], s["end"]).alias("at"))
 
     masked = F.aggregate(
         spans, start, step, lambda state: F.concat(state["done"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
     )
-    changed = F.size("spans") > 0
-    found = find_personal_data(docs).withColumn("text", F.when(changed, masked).otherwise(F.col("text")))
+    changed = F.size(name) > 0
+    found = docs.select("*", _finder()("text").alias(name)).withColumn("text", F.when(changed, masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return found.select(*docs.columns)

@@ -10,7 +10,7 @@ replacement in proportion to their weights.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -99,21 +99,25 @@ def _some(labels: DataFrame) -> DataFrame:
     return labels.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
 
 
-def with_importance(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``docs`` with ``log_ratio`` and ``importance``, the log ratio plus Gumbel noise drawn from the id.
+def with_importance(docs: DataFrame, ratios: np.ndarray, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``doc_id``, ``log_ratio``, ``importance`` and the columns ``keep`` as ``doc``, for every row.
 
-    A null text is empty and has a log ratio of 0.  Columns of these names are replaced.
+    The importance is the log ratio plus Gumbel noise drawn from the id, or from
+    the text where there is no id.  A null text is empty and has a log ratio of
+    0; repeated rows get the same importance.
     """
-    docs = docs.drop("log_ratio", "importance")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [float(ratios[_ngrams(t.as_py() or "")].sum()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, "log_ratio"])
+    @F.arrow_udf("double")
+    def log_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([float(ratios[_ngrams(t.as_py() or "")].sum()) for t in texts], pa.float64())
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit("gumbel")), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
-    return docs.mapInArrow(run, f"{fields}, log_ratio double").withColumn("importance", F.col("log_ratio") - F.log(-F.log(uniform)))
+    named = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", F.lit("gumbel"))).otherwise(F.xxhash64("text", F.lit("gumbel")))
+    uniform = (F.pmod(named, F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
+    scored = docs.select(
+        F.struct(*keep).alias("doc"), "doc_id", uniform.alias("uniform"), log_ratio.asNondeterministic()("text").alias("log_ratio")
+    )
+    return scored.select("doc", "doc_id", "log_ratio", (F.col("log_ratio") - F.log(-F.log("uniform"))).alias("importance"))
 
 
 def _kth_largest(values: DataFrame, column: str, k: int) -> float:
@@ -152,27 +156,34 @@ def _cut(scores: DataFrame, labels: DataFrame) -> float:
     return float((edges[best] + edges[best + 1]) / 2)
 
 
-def importance_resampling(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, np.ndarray, float]:
+def importance_resampling(
+    docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",)
+) -> tuple[DataFrame, np.ndarray, float]:
     """Scores of all documents, the bucket ratios and the least importance that is kept.
 
     ``k`` is the number of documents above the log ratio that parts good from
-    bad labelled ones.  Documents of equal importance are kept or rejected together.
+    bad labelled ones.  Documents of equal importance are kept or rejected
+    together.  The scores are stored, with the columns ``keep`` beside them.
     """
     ratios = log_ratios(docs, labels)
     path = new_run_dir(docs.sparkSession, "importance")
-    with_importance(docs.select("doc_id", "text"), ratios).select("doc_id", "log_ratio", "importance").write.parquet(path)
+    with_importance(docs, ratios, keep).write.parquet(path)
     scores = docs.sparkSession.read.parquet(path)
     above = scores.where(F.col("log_ratio") > F.lit(_cut(scores, labels))).count()
     return scores, ratios, _kth_largest(scores, "importance", above)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` drawn by importance resampling, with their columns unchanged."""
-    _, ratios, least = importance_resampling(docs, labels)
-    return with_importance(docs, ratios).where(F.col("importance") >= F.lit(least)).select(*docs.columns)
+    """The rows of ``docs`` drawn by importance resampling, with their columns unchanged.
+
+    Repeated rows are kept or rejected together, and so are ties; null and empty
+    texts are judged like a text of no weight.  Without labels nothing is cut.
+    """
+    scores, _, least = importance_resampling(docs, labels, docs.columns)
+    return scores.where(F.col("importance") >= F.lit(least)).select("doc.*")
 
 
 def document_importance(spark: SparkSession, root: str) -> DataFrame:
     """Log ratio, importance and selection of every stored document."""
     scores, _, least = importance_resampling(*(catalog.read_table(spark, root, t) for t in ("documents", "labels")))
-    return scores.withColumn("kept", F.col("importance") >= F.lit(least))
+    return scores.select("doc_id", "log_ratio", "importance", (F.col("importance") >= F.lit(least)).alias("kept"))

@@ -21,14 +21,14 @@ suffixes can be settled before any sort:
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirefeed import catalog
@@ -273,7 +273,7 @@ class _WordHashes(dict):
     """Word to the first bytes of its hash."""
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= 400_000:
+        if len(self) >= 100_000:
             self.clear()
         self[word] = found = xxhash.xxh3_64_digest(word.encode())[:WORD_BYTES]
         return found
@@ -311,41 +311,37 @@ def _whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def _remove(whole_characters: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, removed = [], []
-        for found, in_words, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3).cast(pa.binary())):
-            text, merged = text.as_py(), []
-            spans = [(s["start"], s["end"]) for s in found or ()]
-            if in_words:
-                spans += _bytes_of_words(text, in_words)
-            if whole_characters:
-                spans = [_whole_characters(text, *s) for s in spans]
-            for start, end in sorted(spans):
-                if merged and start <= merged[-1]["end"]:
-                    merged[-1]["end"] = max(end, merged[-1]["end"])
-                else:
-                    merged.append({"start": start, "end": end})
-            edges = [0, *(x for m in merged for x in (m["start"], m["end"])), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            removed.append(merged)
-        spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-        yield pa.RecordBatch.from_arrays([batch.column(0), spans, pa.array(kept, pa.binary())], names=["row", "removed", "kept"])
+_CUT = pa.struct([("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("kept", pa.binary())])
 
 
-def remove_repeats(
-    docs: DataFrame, passage: int = PASSAGE_BYTES, words: int | None = None, whole_characters: bool = False
-) -> DataFrame:
-    """Every row of ``docs`` with ``removed`` (byte ranges of its UTF-8 text) and ``kept`` (the other bytes).
+def _remove(whole_characters: bool) -> Callable[..., Column]:
+    """A function of a text, byte ranges and word ranges: the merged ranges, and the bytes outside them."""
 
-    All copies of a repeated passage of at least ``passage`` bytes go, the first
-    one too, and with ``words`` also those of at least so many words, whatever
-    white space is between them.  Passages never cross rows.  A null text is
-    empty; repeated rows are copies of each other; texts shorter than a passage
-    stay as they are.  With ``whole_characters``, characters that a passage cuts
-    go as a whole.  Existing columns called ``removed`` or ``kept`` are replaced.
-    """
-    docs = docs.drop("removed", "kept")
+    @F.arrow_udf("struct<removed:array<struct<start:int,end:int>>,kept:binary>")
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, by_byte, by_word in batches:
+            out = []
+            for text, found, in_words in zip(texts, by_byte.to_pylist(), by_word.to_pylist()):
+                text, merged = text.as_py(), []
+                spans = [(s["start"], s["end"]) for s in found or ()]
+                if in_words:
+                    spans += _bytes_of_words(text, in_words)
+                if whole_characters:
+                    spans = [_whole_characters(text, *s) for s in spans]
+                for start, end in sorted(spans):
+                    if merged and start <= merged[-1]["end"]:
+                        merged[-1]["end"] = max(end, merged[-1]["end"])
+                    else:
+                        merged.append({"start": start, "end": end})
+                edges = [0, *(x for m in merged for x in (m["start"], m["end"])), len(text)]
+                out.append({"removed": merged, "kept": b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))})
+            yield pa.array(out, _CUT)
+
+    return cut.asNondeterministic()  # so that Spark runs it once for both results
+
+
+def _cut_repeats(docs: DataFrame, passage: int, words: int | None, whole_characters: bool) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with ``cut``: what to remove and what to keep of its text."""
     text = F.coalesce(F.col("text"), F.lit(""))
     keyed = docs.select(
         F.coalesce(F.col("doc_id"), F.lit(0)).cast("long").alias("doc"), F.xxhash64(text).alias("text_hash"),
@@ -358,10 +354,24 @@ def remove_repeats(
     by_doc = spans.groupBy(*_DOC).agg(
         F.collect_list(F.when(~F.col("by_word"), span)).alias("found"), F.collect_list(F.when(F.col("by_word"), span)).alias("in_words")
     )
-    rows = keyed.join(by_doc, _DOC, "left").select("row", "found", "in_words", "text")
-    row_type = rows.schema["row"].dataType.simpleString()
-    cut = rows.mapInArrow(partial(_remove, whole_characters), f"row {row_type}, removed array<struct<start:int,end:int>>, kept binary")
-    return cut.select("row.*", "removed", "kept")
+    rows = keyed.drop("text").join(by_doc, _DOC, "left")
+    bytes_of = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
+    return rows.select("row", _remove(whole_characters)(bytes_of, "found", "in_words").alias("cut"))
+
+
+def remove_repeats(
+    docs: DataFrame, passage: int = PASSAGE_BYTES, words: int | None = None, whole_characters: bool = False
+) -> DataFrame:
+    """Every row of ``docs`` with ``removed`` (byte ranges of its UTF-8 text) and ``kept`` (the other bytes).
+
+    All copies of a repeated passage of at least ``passage`` bytes go, the first
+    one too, and with ``words`` also those of at least so many words, whatever
+    white space is between them.  Passages never cross rows.  A null text is
+    empty; repeated rows are copies of each other; texts shorter than a passage
+    stay as they are.  With ``whole_characters``, characters that a passage cuts
+    go as a whole.  Existing columns called ``removed`` or ``kept`` are replaced.
+    """
+    return _cut_repeats(docs.drop("removed", "kept"), passage, words, whole_characters).select("row.*", "cut.*")
 
 
 def drop_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES, words: int | None = None) -> DataFrame:
@@ -369,14 +379,14 @@ def drop_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES, words: int | Non
 
     See :func:`remove_repeats` for ``passage`` and ``words``.  A passage may
     begin or end inside a character; what is left of that character goes too.
-    Null texts stay null, and no row is dropped.
+    Null texts stay null, no row is dropped and other columns stay as they are.
     """
-    cut = remove_repeats(docs, passage, words, whole_characters=True)
-    changed = F.size("removed") > 0
-    cut = cut.withColumn("text", F.when(changed, F.col("kept").cast("string")).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+    changed, left = F.size("cut.removed") > 0, F.col("cut.kept").cast("string")
+    new = {"text": left, "n_chars": F.length(left)}
+    return _cut_repeats(docs, passage, words, whole_characters=True).select(*[
+        F.when(changed, new[c].cast(docs.schema[c].dataType)).otherwise(F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c)
+        for c in docs.columns
+    ])
 
 
 def repeat_removal_digests(spark: SparkSession, root: str) -> DataFrame:

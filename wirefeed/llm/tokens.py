@@ -16,6 +16,9 @@ from wirefeed.llm.suffixes import powers_of
 #: Bytes of text that are hashed at a time.
 _CHUNK = 1 << 20
 
+#: The bytes of ASCII white space.
+WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
 _BASE = 0x9E3779B97F4A7C15
 
 # A random value for every byte, the same for both cases of A to Z.
@@ -53,7 +56,7 @@ def token_hashes(texts: pa.Array, apart: np.ndarray) -> Iterator[tuple[int, int,
     a few texts at a time, the first row and the one after the last, the hashes of
     all their tokens in order, and how many each text has.
     """
-    texts = texts.cast(pa.large_binary())
+    texts = texts.cast(pa.binary() if pa.types.is_string(texts.type) else pa.large_binary()).cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
