@@ -115,10 +115,22 @@ def test_sequences_follow_the_mixture(spark):
         held[r.sequence_id][source[r.doc_id]] += r.length
     # Queue a runs dry after two thirds of all tokens.
     early = [held[s] for s in range(int(len(held) * 0.6))]
-    assert all(abs(x["a"] - 1536) <= 2 * packing.RUN_TOKENS for x in early)
+    assert all(abs(x["a"] - 1536) <= 512 for x in early)
     assert sum(x["a"] for x in early) == pytest.approx(1536 * len(early), abs=512)
 
 
+def test_documents_are_cut_only_where_a_sequence_ends(spark, tables):
+    pieces = defaultdict(list)
+    for r in packing.packed_pieces(spark, tables).collect():
+        pieces[r.doc_id].append(r)
+    for found in pieces.values():
+        found.sort(key=lambda r: r.start)
+        if found[0].doc_tokens <= 2048:
+            assert len(found) <= 2
+            assert all(r.offset + r.length == 2048 for r in found[:-1])
+        assert len(found) <= 2 * (found[0].doc_tokens // 2048 + 1)
+
+
 def early_tokens(packed, source, part):
     """Tokens of each source in the first ``part`` of all sequences."""
     rows = packed.select("doc_id", "sequence_id", "length").collect()

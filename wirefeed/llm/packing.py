@@ -1,15 +1,16 @@
 """Pack documents into fixed-length training sequences with a controlled source mixture.
 
 Documents wait in one queue per source.  In every round each queue earns credit
-in proportion to its share of the mixture and is served in runs of
-``RUN_TOKENS``; credit that doesn't make a full run is carried into the next
-round.  One round hands out the tokens of one sequence, so every sequence
-follows the mixture up to the carried credit.
-
-What a queue has been served after a round depends only on the round, its
-credit per round and its length.  The place of any token follows from that
-without replaying the rounds before it, so all partitions pack at the same time
-and still carry the same deficits.
+in proportion to its share of the mixture, the tokens of one sequence in all.  A
+queue serves its next document whole as soon as it has any credit; what the
+document costs beyond that is a debt that the queue carries into later rounds.
+So every sequence follows the mixture up to about one document a queue, and
+documents are cut only where a sequence ends.  Those longer than a sequence are
+served in parts of that length.
+
+When a document's turn comes depends only on its queue's credit per round and on
+the tokens before it there.  All partitions therefore work out the turns at the
+same time, and sums over stretches of rounds give the places.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from wirefeed.llm.words import EncodedWords, added_tokens, share_ranks
 from wirefeed.session import new_run_dir
 
 SEQUENCE_TOKENS = 2048
-RUN_TOKENS = 256
 END_OF_DOCUMENT = 1
 
 #: Sources with a queue of their own where no mixture names any; the others share as many queues, by hash.
@@ -37,92 +37,74 @@ OWN_QUEUES = 64
 #: Parts of a shared queue that are put in order separately.
 QUEUE_SLOTS = 4096
 
+#: Rounds whose documents are put in order together.
+ROUNDS = 1024
+
 #: Parts of a token in which credit is counted.
 _CREDIT = 1024
 
 
 def _tokenize(ranks, added: dict[str, int]):
-    """Encode texts; ``at`` is where a document starts in its source's tokens of this task."""
+    """Encode texts, in parts of at most one sequence; ``at`` is where a part starts in its source's tokens of this task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded, task, used = EncodedWords(ranks.value), TaskContext.get().partitionId(), {}
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
-            at, counts, ids = [], [], []
-            for source, text in zip(batch.column(1).to_pylist(), batch.column(2)):
+            rows = []
+            for key, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 own = encoded.with_added(text.as_py(), added) + end
-                at.append(used.get(source, 0))
-                counts.append(len(own) // 4)
-                used[source] = at[-1] + counts[-1]
-                # Half the bytes of a vocabulary of up to 65,536 tokens are zero; zstd removes them.
-                ids.append(pa.compress(own, codec="zstd", asbytes=True))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0), batch.column(1), pa.array([task] * len(at), pa.int64()),
-                    pa.array(at, pa.int64()), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()),
-                ],
-                names=["doc_id", "source", "task", "at", "doc_tokens", "packed"],
-            )
+                for start in range(0, len(own), 4 * SEQUENCE_TOKENS):
+                    part = own[start : start + 4 * SEQUENCE_TOKENS]
+                    at = used.get(source, 0)
+                    used[source] = at + len(part) // 4
+                    # Half the bytes of a vocabulary of up to 65,536 tokens are zero; zstd removes them.
+                    rows.append((key, source, task, at, start // 4, len(part) // 4, len(own) // 4, pa.compress(part, codec="zstd", asbytes=True)))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], names=list(_PARTS))
 
     return run
 
 
-class Schedule:
-    """Where the tokens of each queue go.  ``totals``: tokens by queue; ``shares``: relative shares."""
-
-    def __init__(self, totals: np.ndarray, shares: np.ndarray):
-        self.totals = totals
-        self.credit = np.maximum(1, np.round(shares / max(1, shares.sum()) * SEQUENCE_TOKENS * _CREDIT)).astype(np.int64)
-
-    def served(self, rounds: np.ndarray) -> np.ndarray:
-        """Tokens served of each queue (columns) after each of the rounds (rows)."""
-        runs = rounds[:, None] * self.credit // (RUN_TOKENS * _CREDIT)
-        return np.minimum(self.totals, runs * RUN_TOKENS)
-
-    def places(self, queue: int, runs: np.ndarray) -> np.ndarray:
-        """The place among all packed tokens of the first token of each run of a queue."""
-        rounds = -(-(runs + 1) * RUN_TOKENS * _CREDIT // self.credit[queue])
-        before, after = self.served(rounds - 1), self.served(rounds)
-        earlier_queues = (after - before)[:, :queue].sum(axis=1)
-        return before.sum(axis=1) + earlier_queues + runs * RUN_TOKENS - before[:, queue]
-
-    def pieces(self, queue: int, first: int, count: int) -> list[tuple[int, int, int]]:
-        """``(start, length, place)`` of the pieces of a document at ``first`` in its queue."""
-        runs = np.arange(first // RUN_TOKENS, (first + count - 1) // RUN_TOKENS + 1)
-        places = self.places(queue, runs)
-        out: list[tuple[int, int, int]] = []
-        for run, place in zip(runs.tolist(), places.tolist()):
-            start, end = max(first, run * RUN_TOKENS), min(first + count, (run + 1) * RUN_TOKENS)
-            place += start - run * RUN_TOKENS
-            while start < end:
-                length = min(end - start, SEQUENCE_TOKENS - place % SEQUENCE_TOKENS)
-                if out and place % SEQUENCE_TOKENS and out[-1][2] + out[-1][1] == place:
-                    out[-1] = (out[-1][0], out[-1][1] + length, out[-1][2])
-                else:
-                    out.append((start - first, length, place))
-                start, place = start + length, place + length
-        return out
-
-
-def _cut(schedule: Schedule):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple] = []
-            for key, queue, first, count, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = pa.decompress(packed, decompressed_size=4 * count, codec="zstd", asbytes=True)
-                for start, length, place in schedule.pieces(queue, first, count):
-                    rows.append((
-                        key, start, length, count, place // SEQUENCE_TOKENS, place % SEQUENCE_TOKENS,
-                        ids[4 * start : 4 * (start + length)],
-                    ))
-            if rows:
-                *numbers, ids = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in numbers), pa.array(ids, pa.binary())],
-                    names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
-                )
-
-    return run
+_PARTS = {
+    "doc_id": "long", "source": "string", "task": "long", "at": "long", "start": "long", "length": "long", "doc_tokens": "long",
+    "packed": "binary",
+}
+_TYPES = [{"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[t] for t in _PARTS.values()]
+
+
+def _in_order(parts: DataFrame, shares: np.ndarray) -> DataFrame:
+    """``parts`` with ``place``, the tokens packed before each; ``shares`` are those of the queues."""
+    credit = np.maximum(1, np.round(shares / max(1, shares.sum()) * SEQUENCE_TOKENS * _CREDIT)).astype(np.int64)
+    turns = parts.withColumn("_earned", F.array(*[F.lit(int(c)).cast("long") for c in credit])[F.col("queue")])
+    turns = turns.withColumn("_round", F.expr(f"first * {_CREDIT} div _earned"))
+    turns = turns.withColumn("_within", F.expr(f"first * {_CREDIT} % _earned / _earned")).withColumn("_stretch", F.expr(f"_round div {ROUNDS}"))
+    before = (Window.unboundedPreceding, -1)
+    stretches = turns.groupBy(F.col("_stretch").alias("_some")).agg(F.sum("length").alias("_held"))
+    # One row for the tokens of thousands of sequences.
+    earlier = F.sum("_held").over(Window.orderBy("_some").rowsBetween(*before))
+    stretches = stretches.select("_some", F.coalesce(earlier, F.lit(0)).alias("_before"))
+    own = F.sum("length").over(Window.partitionBy("_stretch").orderBy("_round", "_within", "queue", "first").rowsBetween(*before))
+    placed = turns.withColumn("_own", F.coalesce(own, F.lit(0))).join(stretches, F.col("_stretch") == F.col("_some"))
+    return placed.withColumn("place", F.col("_before") + F.col("_own"))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut parts where a sequence ends."""
+    for batch in batches:
+        rows: list[tuple] = []
+        for key, start, length, count, place, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            ids = pa.decompress(packed, decompressed_size=4 * length, codec="zstd", asbytes=True)
+            first = min(length, SEQUENCE_TOKENS - place % SEQUENCE_TOKENS)
+            for a, b in ((0, first), (first, length)):
+                if a < b:
+                    rows.append((key, start + a, b - a, count, *divmod(place + a, SEQUENCE_TOKENS), ids[4 * a : 4 * b]))
+        if rows:
+            *numbers, ids = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, pa.int64()) for c in numbers), pa.array(ids, pa.binary())],
+                names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
+            )
 
 
 def _interleaved(documents: DataFrame) -> DataFrame:
@@ -135,10 +117,10 @@ def _interleaved(documents: DataFrame) -> DataFrame:
     share = F.pmod((F.col("_before") + F.col("at")) / F.col("_total") + begin, F.lit(1.0))
     documents = documents.withColumn("_share", share).withColumn("_slot", F.floor(F.col("_share") * QUEUE_SLOTS))
     earlier = Window.partitionBy("_queue").orderBy("_in_queue").rowsBetween(Window.unboundedPreceding, -1)
-    slots = documents.groupBy(F.col("queue").alias("_queue"), F.col("_slot").alias("_in_queue")).agg(F.sum("doc_tokens").alias("_held"))
+    slots = documents.groupBy(F.col("queue").alias("_queue"), F.col("_slot").alias("_in_queue")).agg(F.sum("length").alias("_held"))
     slots = slots.select("_queue", "_in_queue", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_slot_before"))
     in_slot = Window.partitionBy("queue", "_slot").orderBy("_share", "source", "task", "at").rowsBetween(Window.unboundedPreceding, -1)
-    documents = documents.withColumn("_in_slot", F.coalesce(F.sum("doc_tokens").over(in_slot), F.lit(0)))
+    documents = documents.withColumn("_in_slot", F.coalesce(F.sum("length").over(in_slot), F.lit(0)))
     placed = documents.join(slots, (F.col("queue") == F.col("_queue")) & (F.col("_slot") == F.col("_in_queue")))
     return placed.withColumn("first", F.col("_slot_before") + F.col("_in_slot"))
 
@@ -162,11 +144,11 @@ def pack_documents(docs: DataFrame, mixture: Mapping[str, float] | None = None,
     # Written once: every later step sees the same tasks and places, also after a retry.
     whole_texts(docs, F.col("source").cast("string").alias("source")).mapInArrow(
         _tokenize(share_ranks(spark, folder), added_tokens(folder)),
-        "doc_id long, source string, task long, at long, doc_tokens long, packed binary",
+        ", ".join(f"{name} {kind}" for name, kind in _PARTS.items()),
     ).write.parquet(path)
     tokens = spark.read.parquet(path)
 
-    held = tokens.groupBy("task", "source").agg(F.sum("doc_tokens").alias("held"))
+    held = tokens.groupBy("task", "source").agg(F.sum("length").alias("held"))
     named = sorted(mixture or ())
     largest = held.where(F.col("source").isNotNull()).groupBy("source").agg(F.sum("held").alias("held"))
     if not named:
@@ -195,13 +177,13 @@ def pack_documents(docs: DataFrame, mixture: Mapping[str, float] | None = None,
     def started(starts: DataFrame) -> DataFrame:
         return tokens.join(starts, (F.col("task") == F.col("_task")) & F.col("source").eqNullSafe(F.col("_source")))
 
-    columns = ["doc_id", "queue", "first", "doc_tokens", "packed"]
+    columns = ["doc_id", "queue", "first", "start", "length", "doc_tokens", "packed"]
     placed = started(starts.where(F.col("queue") < len(named))).withColumn("first", F.col("_before") + F.col("at")).select(columns)
     if totals[len(named) :].any():
         placed = placed.unionByName(_interleaved(started(starts.where(F.col("queue") >= len(named)))).select(columns))
-    return placed.mapInArrow(
-        _cut(Schedule(totals, shares)),
-        "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",
+    ordered = _in_order(placed, shares).select("doc_id", "start", "length", "doc_tokens", "place", "packed")
+    return ordered.mapInArrow(
+        _cut, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )
 
 
