@@ -101,7 +101,8 @@ def _wanted_sets(words: int):
     """The shingle sets of documents in candidate groups; other texts under the same id are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Sets take more room than texts.
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             sets = []
             for digest, shingles in zip(batch.column(1).to_pylist(), shingle_sets(batch.column(2), words)):
                 shingles = shingles.tobytes()

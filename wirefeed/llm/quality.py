@@ -49,7 +49,7 @@ def token_hashes(text: str) -> np.ndarray:
     edges = np.r_[0, np.flatnonzero(kinds[1:] != kinds[:-1]) + 1, len(codes)]
     tokens = np.flatnonzero(kinds[edges[:-1]])
     first, last = edges[tokens], edges[tokens + 1]
-    powers, inverse = powers_of(_BASE, 1 << max(16, len(codes).bit_length()))
+    powers, inverse = powers_of(_BASE, len(codes))
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes + np.uint64(1)) * powers[: len(codes)], out=sums[1:])
     found = (sums[last] - sums[first]) * inverse[first]

@@ -12,12 +12,13 @@ import functools
 
 import numpy as np
 
+#: Powers of a base that a worker keeps, 8 bytes each.
+KEPT_POWERS = 1 << 20
+
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xC2B2AE3D27D4EB4F, 0xA0761D6478BD642F)
 
 
-@functools.cache
-def powers_of(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
+def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for factor in (base, pow(base, -1, 2**64)):
         steps = np.full(size, factor, np.uint64)
@@ -26,13 +27,25 @@ def powers_of(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+@functools.cache
+def _kept_powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(base, KEPT_POWERS)
+
+
+def powers_of(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of the base and of its inverse modulo 2**64.
+
+    Only short tables are kept, so that idle workers hold little memory.
+    """
+    return _kept_powers(base) if size <= KEPT_POWERS else _powers(base, size)
+
+
 class PrefixHashes:
     """Hashes of all substrings of ``text`` (a uint8 array)."""
 
     def __init__(self, text: np.ndarray, base: int = _BASES[0]):
         values = np.random.default_rng(base % 2**32).integers(1, 2**64, 256, dtype=np.uint64)
-        size = 1 << max(16, int(len(text)).bit_length())
-        powers, self._inverse = powers_of(base, size)
+        powers, self._inverse = powers_of(base, len(text))
         self._sums = np.zeros(len(text) + 1, np.uint64)
         np.cumsum(values[text] * powers[: len(text)], out=self._sums[1:])
 

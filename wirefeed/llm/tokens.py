@@ -43,7 +43,7 @@ def _hashes(data: np.ndarray, edges: np.ndarray, apart: np.ndarray) -> tuple[np.
     first[inner] |= token[inner]
     last[inner - 1] |= token[inner - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    powers, inverse = powers_of(_BASE, 1 << max(20, int(len(data)).bit_length()))
+    powers, inverse = powers_of(_BASE, len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * powers[: len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts]), np.diff(np.searchsorted(starts, edges))

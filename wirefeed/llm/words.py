@@ -88,7 +88,7 @@ def byte_pair_encoding(content: bytes) -> tiktoken.Encoding:
 class EncodedWords(dict):
     """Word to the little-endian 32-bit ids of its tokens; words beside white space are never kept."""
 
-    LIMIT = 1_000_000
+    LIMIT = 400_000
 
     def __init__(self, content: bytes):
         super().__init__()
