@@ -52,9 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """All stages over the stored documents.  Each result is written before the next stage reads it."""
+    """All stages over the stored documents.
+
+    Each result is written before the next stage reads it, and deleted after that.
+    """
     workspace = Workspace(spark, "corpus-pipeline")
     docs = catalog.read_table(spark, tables, "documents")
     for number, (_, stage) in enumerate(STAGES):
         docs = workspace.store(stage(spark, docs, tables), f"stage-{number}")
+        if number:
+            workspace.drop(f"stage-{number - 1}")
     return docs
