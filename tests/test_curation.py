@@ -126,3 +126,12 @@ def test_small_operators(spark):
     assert dedup_by_key(a, ["ID"], [F.col("batch").desc()]).first()["Title"] == "y"
     register_view(a, "batches_view")
     assert spark.sql("SELECT count(*) FROM batches_view").first()[0] == 2
+
+
+def test_search_sees_titles_as_curated(spark):
+    from wirefeed.functions.text import upper_title
+    from wirefeed.operators.search import filter_keyword
+
+    titles = spark.createDataFrame([("Große Straße",)], "title string").select(upper_title(F.col("title")).alias("title"))
+    assert filter_keyword(titles, "STRASSE", ["title"]).count() == 1
+    assert filter_keyword(titles, "straße", ["title"]).count() == 0

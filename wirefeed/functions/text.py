@@ -48,6 +48,15 @@ def upper_title(col: Column) -> Column:
     return F.upper(col)
 
 
+def lower_text(col: Column) -> Column:
+    """Lower-case a text that may have been upper-cased before.
+
+    Spark drops the upper-casing from ``lower(upper(x))``, although that turns
+    ``ß`` into ``ss``.  The empty text in between keeps both.
+    """
+    return F.lower(F.concat(col, F.lit("")))
+
+
 def lower_code(col: Column) -> Column:
     """Lower-case a country code, the join key of the country lookup."""
     return F.lower(col)

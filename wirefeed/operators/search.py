@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wirefeed.functions.text import search_text
+from wirefeed.functions.text import lower_text, search_text
 from wirefeed.session import shared_dir
 
 
@@ -19,7 +19,7 @@ def filter_keyword(df: DataFrame, q: str, columns: Sequence[str] = ("title", "su
     values never match; accents are not folded and white space is kept.
     """
     needle = F.lit(search_text(q).lower())
-    hits = [F.coalesce(F.lower(F.col(c)).contains(needle), F.lit(False)) for c in columns]
+    hits = [F.coalesce(lower_text(F.col(c)).contains(needle), F.lit(False)) for c in columns]
     return df.where(reduce(lambda a, b: a | b, hits))
 
 

@@ -219,7 +219,7 @@ def crawl_yield_per_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 # SQL statements of the same results over the stored tables (DuckDB dialect).
-_PAGES = """
+PAGES_WITH_FAULTS_SQL = """
 SELECT *,
        CASE WHEN http_status <> 200 THEN 'http_error'
             WHEN body IS NULL OR NOT json_valid(body) THEN 'invalid_json'
@@ -252,7 +252,7 @@ FROM r, range(0, CAST(ceil(req_number / p) AS BIGINT)) t(page_no)
 
 QUARANTINE_BAD_PAGES_SQL = f"""
 SELECT page_id, crawl_run, keywords, language, page_offset, http_status, fault AS reason, error
-FROM ({_PAGES}) WHERE fault IS NOT NULL
+FROM ({PAGES_WITH_FAULTS_SQL}) WHERE fault IS NOT NULL
 """
 
 CRAWL_RUN_SUMMARY_SQL = f"""
@@ -262,11 +262,11 @@ SELECT crawl_run, count(*) AS pages,
        count(*) FILTER (WHERE n_news = 0) AS empty_pages,
        coalesce(sum(n_news), 0) AS articles,
        min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
-FROM ({_PAGES}) GROUP BY crawl_run
+FROM ({PAGES_WITH_FAULTS_SQL}) GROUP BY crawl_run
 """
 
 RESUME_CRAWL_OFFSETS_SQL = f"""
-WITH p AS ({_PAGES}),
+WITH p AS ({PAGES_WITH_FAULTS_SQL}),
 o AS (
     SELECT keywords, language, sort, direction, page_offset,
            bool_or(fault IS NULL) AS any_good, bool_or(fault IS NOT NULL) AS any_bad
@@ -290,7 +290,7 @@ FROM (
 
 _ELEMENTS = f"""
 SELECT p.page_id, p.crawl_run, p.keywords, p.language, e.key::INTEGER AS position, e.value AS article
-FROM ({_PAGES}) p, json_each(p.body, '$.news') e
+FROM ({PAGES_WITH_FAULTS_SQL}) p, json_each(p.body, '$.news') e
 WHERE p.fault IS NULL
 """
 
@@ -359,7 +359,7 @@ def planned_page_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 PLANNED_PAGE_COVERAGE_SQL = f"""
 WITH plan AS ({PLAN_SEARCH_PAGES_SQL}),
-good AS (SELECT DISTINCT keywords, language, sort, direction, page_offset FROM ({_PAGES}) WHERE fault IS NULL)
+good AS (SELECT DISTINCT keywords, language, sort, direction, page_offset FROM ({PAGES_WITH_FAULTS_SQL}) WHERE fault IS NULL)
 SELECT p.request_id, count(*) AS planned_pages, count(g.page_offset) AS covered_pages,
        coalesce(list_sort(list(p.page_offset) FILTER (WHERE g.page_offset IS NULL)), []::BIGINT[]) AS missing_offsets
 FROM plan p

@@ -5,14 +5,25 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirefeed import catalog
 from wirefeed.functions.times import ntz
 from wirefeed.operators.curation import add_country_name, shape_curated
 from wirefeed.operators.dedup import filter_valid_id, latest_per_key
-from wirefeed.plans.crawl import CRAWL_PAGES_TO_LANDING_SQL, PLAN_SEARCH_PAGES_SQL, plan_pages, valid_keywords
+from wirefeed.plans.crawl import (
+    CRAWL_PAGES_TO_LANDING_SQL,
+    DEFAULT_DIRECTION,
+    DEFAULT_LANGUAGE,
+    DEFAULT_SORT,
+    MAX_PAGE_SIZE,
+    PAGES_WITH_FAULTS_SQL,
+    PLAN_SEARCH_PAGES_SQL,
+    QUERY,
+    plan_pages,
+    valid_keywords,
+)
 from wirefeed.plans.warehouse import UPSERT_WAREHOUSE_ARTICLES_SQL, upsert_articles
 from wirefeed.schemas import CURATED, CURATED_COLUMNS, SEARCHED, SEARCHED_COLUMNS, WAREHOUSE, WAREHOUSE_COLUMNS
 from wirefeed.session import new_run_dir
@@ -136,6 +147,38 @@ def daily_news_load(
     return read_warehouse(spark, root, home)
 
 
+def plan_incremental_crawl(spark: SparkSession, root: str, max_page_size: int = MAX_PAGE_SIZE) -> DataFrame:
+    """The page calls that fetch what some request wants and no fetched page has delivered, each result once.
+
+    Requests and pages of a search are ranges of result positions.  The starts
+    and ends of these ranges are added up per position, so repeated requests and
+    pages cost nothing further; a running count then tells where a position is
+    wanted and not held.
+    """
+    requests = catalog.search_requests(spark, root).where(valid_keywords(F.col("keywords")) & (F.col("req_number") > 0))
+    defaults = {"language": DEFAULT_LANGUAGE, "sort": DEFAULT_SORT, "direction": DEFAULT_DIRECTION}
+    search = ["keywords", *(F.coalesce(c, F.lit(value)).alias(c) for c, value in defaults.items())]
+    wanted = requests.select(*search, F.col("req_offset").alias("low"), F.col("req_number").alias("size"), F.lit(1).alias("wanted"), F.lit(0).alias("held"))
+    pages = with_page_state(catalog.api_pages(spark, root)).where(F.col("fault").isNull())
+    held = pages.select(*QUERY, F.col("page_offset").alias("low"), F.col("page_size").cast("long").alias("size"), F.lit(0).alias("wanted"), F.lit(1).alias("held"))
+    # Pages of searches that nobody asks for don't matter.
+    held = held.join(wanted.select(*QUERY).distinct(), QUERY, "left_semi")
+    edges = wanted.unionByName(held).select(
+        *QUERY, "wanted", "held", F.explode(F.array(F.struct("low", F.lit(1).alias("step")), F.struct((F.col("low") + F.col("size")).alias("low"), F.lit(-1).alias("step")))).alias("edge")
+    )
+    changes = edges.groupBy(*QUERY, F.col("edge.low").alias("low")).agg(
+        F.sum(F.col("wanted") * F.col("edge.step")).alias("wanted"), F.sum(F.col("held") * F.col("edge.step")).alias("held")
+    )
+    order = Window.partitionBy(*QUERY).orderBy("low")
+    missing = (F.sum("wanted").over(order) > 0) & (F.sum("held").over(order) == 0)
+    states = changes.select(*QUERY, "low", missing.alias("missing"))
+    # Only where it changes whether positions are missing does a run begin or end.
+    turns = states.withColumn("before", F.lag("missing", 1, False).over(order)).where(F.col("missing") != F.col("before"))
+    runs = turns.withColumn("end", F.lead("low").over(order)).where("missing")
+    calls = runs.select(*QUERY, "end", F.explode(F.sequence("low", F.col("end") - 1, F.lit(max_page_size).cast("long"))).alias("page_offset"))
+    return calls.select(*QUERY, "page_offset", F.least(F.lit(max_page_size), F.col("end") - F.col("page_offset")).cast("int").alias("page_size"))
+
+
 # SQL statements of the same results over the stored tables (DuckDB dialect).
 _FOUND = f"""
 WITH answers AS (
@@ -167,3 +210,42 @@ fresh AS (
 landed_articles AS (SELECT * FROM main.landed_articles UNION ALL BY NAME SELECT * FROM fresh)
 {UPSERT_WAREHOUSE_ARTICLES_SQL.replace("WITH s", ", s", 1)}
 """
+
+PLAN_INCREMENTAL_CRAWL_SQL = f"""
+WITH w AS (
+    SELECT keywords, coalesce(language, 'en') AS language, coalesce(sort, 'publish-time') AS sort,
+           coalesce(direction, 'ASC') AS direction, req_offset AS low, req_offset + req_number AS high
+    FROM search_requests WHERE length(keywords) BETWEEN 3 AND 100 AND req_number > 0
+),
+h AS (
+    SELECT keywords, language, sort, direction, page_offset AS low, page_offset + page_size AS high
+    FROM ({PAGES_WITH_FAULTS_SQL}) WHERE fault IS NULL
+),
+points AS (
+    SELECT keywords, language, sort, direction, unnest([low, high]) AS low
+    FROM (SELECT * FROM w UNION ALL SELECT * FROM h)
+),
+parts AS (
+    SELECT *, lead(low) OVER (PARTITION BY keywords, language, sort, direction ORDER BY low) AS high
+    FROM (SELECT DISTINCT * FROM points)
+),
+gaps AS (
+    SELECT * FROM parts p
+    WHERE high IS NOT NULL
+      AND EXISTS (SELECT 1 FROM w WHERE (w.keywords, w.language, w.sort, w.direction) = (p.keywords, p.language, p.sort, p.direction)
+                  AND w.low <= p.low AND w.high >= p.high)
+      AND NOT EXISTS (SELECT 1 FROM h WHERE (h.keywords, h.language, h.sort, h.direction) = (p.keywords, p.language, p.sort, p.direction)
+                      AND h.low <= p.low AND h.high >= p.high)
+),
+marked AS (
+    SELECT *, coalesce(lag(high) OVER q <> low, true) AS begins FROM gaps
+    WINDOW q AS (PARTITION BY keywords, language, sort, direction ORDER BY low)
+),
+runs AS (
+    SELECT keywords, language, sort, direction, min(low) AS low, max(high) AS high
+    FROM (SELECT *, sum(begins::INT) OVER (PARTITION BY keywords, language, sort, direction ORDER BY low) AS run FROM marked)
+    GROUP BY keywords, language, sort, direction, run
+)
+SELECT keywords, language, sort, direction, page_offset, CAST(least(100000, high - page_offset) AS INTEGER) AS page_size
+FROM (SELECT *, unnest(range(low, high, 100000)) AS page_offset FROM runs)
+"""

@@ -11,9 +11,12 @@ from wirefeed import catalog
 from wirefeed.operators.dedup import filter_valid_id
 from wirefeed.operators.merge import classify_changes, merge_upsert
 from wirefeed.plans.articles import CURATED_ARTICLES_SQL, curated
-from wirefeed.schemas import CURATED_COLUMNS, CURATED_VALUE_COLUMNS, WAREHOUSE, WAREHOUSE_COLUMNS
+from wirefeed.schemas import CURATED, CURATED_COLUMNS, CURATED_VALUE_COLUMNS, WAREHOUSE, WAREHOUSE_COLUMNS
 from wirefeed.session import new_run_dir
+from wirefeed.sinks.files import sink_csv, sink_parquet
+from wirefeed.sinks.jdbc import merge_statement
 from wirefeed.sinks.versions import read_latest, write_version
+from wirefeed.sources.files import scan_csv_schema
 
 # Default audit time of upsert jobs, so reruns are reproducible.
 DEFAULT_RUN_TIME = dt.datetime(2026, 1, 1, 5, 0, 0)
@@ -69,6 +72,33 @@ def warehouse_only_rows(spark: SparkSession, root: str) -> DataFrame:
     return catalog.warehouse_articles(spark, root).join(curated_ids, "id", "left_anti").select(*WAREHOUSE_COLUMNS)
 
 
+# The greatest lengths, in characters, that the relational articles table declares.
+TARGET_LENGTHS = {
+    "authors": 100, "source_country": 2, "summary": 50_000, "title": 2000, "url": 500, "source_country_name": 100
+}
+
+
+def prepare_database_upsert(spark: SparkSession, root: str, out: str | None = None, table: str = "articles") -> DataFrame:
+    """Everything a relational upsert of curated articles needs, without a database.
+
+    ``<out>/load`` gets the rows that the target can hold as lossless CSV,
+    ``<out>/quarantine`` the others with the columns at fault, and
+    ``<out>/statement`` the upsert statement, which reads the loaded rows from a
+    staging table.  Returns all rows as written, with ``too_long``.
+    """
+    out = out or new_run_dir(spark, "database_upsert")
+    names = [F.when(F.length(c) > n, F.lit(c)) for c, n in TARGET_LENGTHS.items()]
+    checked = curated(spark, root).withColumn("too_long", F.filter(F.array(*names), lambda n: n.isNotNull()))
+    sink_parquet(checked, f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    sink_csv(checked.where(F.size("too_long") == 0).select(*CURATED_COLUMNS), f"{out}/load")
+    sink_parquet(checked.where(F.size("too_long") > 0), f"{out}/quarantine")
+    statement = merge_statement(table, f"{table}_staging", CURATED_COLUMNS, ["id"], "updated")
+    spark.createDataFrame([(statement,)], "value string").coalesce(1).write.text(f"{out}/statement")
+    loaded = scan_csv_schema(spark, f"{out}/load", CURATED).withColumn("too_long", F.array().cast("array<string>"))
+    return loaded.unionByName(spark.read.schema(checked.schema).parquet(f"{out}/quarantine"))
+
+
 _CHANGED = " OR ".join(f"s.{c} IS DISTINCT FROM t.{c}" for c in CURATED_VALUE_COLUMNS)
 
 UPSERT_WAREHOUSE_ARTICLES_SQL = f"""
@@ -104,3 +134,9 @@ WAREHOUSE_ONLY_ROWS_SQL = """
 SELECT * FROM warehouse_articles
 WHERE id NOT IN (SELECT id FROM landed_articles WHERE id <> -1)
 """
+
+PREPARE_DATABASE_UPSERT_SQL = f"""
+SELECT *, list_filter([{", ".join(f"CASE WHEN length({c}) > {n} THEN '{c}' END" for c, n in TARGET_LENGTHS.items())}],
+                      lambda c: c IS NOT NULL) AS too_long
+FROM ({CURATED_ARTICLES_SQL})
+"""
