@@ -33,7 +33,7 @@ from wirefeed.llm.payload import Workspace, pack, shuffle_width, unpack
 from wirefeed.llm.tokens import WHITE_SPACE, mixed, token_hashes
 
 #: Tokens of a block.
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 1_500_000
 
 #: Counts up to this one are discounted.
 LOW = 5
