@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from wirefeed.llm import minhash, repeats
 
@@ -63,6 +64,27 @@ def test_groups_equal_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_loosely_related_texts_are_compared_by_band_only(spark, monkeypatch):
+    """Texts that share half their words form one large group without links."""
+    draw = random.Random(4)
+    shared = " ".join(f"w{i}" for i in range(100))
+    texts = [f"{shared} " + " ".join(f"x{draw.random()}" for _ in range(100)) for _ in range(1000)]
+    compared = []
+    confirmed = minhash._confirmed
+
+    def counting(rows, percent):
+        blocks = rows.groupBy("block").agg(F.count_if("first").alias("a"), F.count_if(~F.col("first")).alias("b"))
+        compared.append(blocks.selectExpr("sum(if(b = 0, a * (a - 1) / 2, a * b)) AS pairs").first().pairs or 0)
+        return confirmed(rows, percent)
+
+    monkeypatch.setattr(minhash, "BLOCK_DOCS", 100)
+    monkeypatch.setattr(minhash, "_confirmed", counting)
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[3] + " end"])), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicate_groups(docs).collect()}
+    assert got == {i: i for i in range(1000)} | {1000: 3}
+    assert 1000 < sum(compared) < 0.15 * 1000 * 999 / 2
+
+
 def test_one_row_of_each_group_stays(spark):
     draw = random.Random(6)
     first, second, third = ("".join(draw.choice("abcdef ") for _ in range(900)) for _ in range(3))

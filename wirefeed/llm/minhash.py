@@ -6,9 +6,12 @@ the second, shifted around the circle by one more place for every coordinate,
 ranks them.  Coordinates are joined into bands; documents that agree in a band
 are candidates and may lie in one group.
 
-Groups are confirmed on full shingle sets.  A task compares the sets of one
-group, or of two blocks of a large one, and returns only the links that connect
-what was not yet connected, so thousands of near copies never become pairs.
+Links are confirmed on full shingle sets.  A task compares the documents of one
+small group and returns only the links that connect what was not yet connected,
+so thousands of near copies never become pairs.  In a large group each document
+first meets the one that it shares most bands with.  After that only documents
+that share a band and are still apart are compared, so a chain of loosely
+related texts costs no more than its bands.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirefeed import catalog
@@ -29,7 +32,7 @@ from wirefeed.operators.components import component_labels
 #: 40 bands of 6 coordinates miss a pair of similarity 0.8 with a probability below 1 in 100,000.
 BANDS, ROWS = 40, 6
 
-#: Documents of one group that a task compares with each other.
+#: Documents that a task compares with each other.
 BLOCK_DOCS = 1024
 
 #: By this much a signature may underrate a pair that is still compared in full (over six standard deviations).
@@ -123,23 +126,32 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _links(percent: int):
-    """Links that join the documents of each group of rows, found on their full sets."""
+    """Links that join the documents of each block of rows, found on their full sets.
 
-    def join(nodes: np.ndarray, sets: list[np.ndarray], first: np.ndarray) -> list[tuple[int, int]]:
-        parent = list(range(len(sets)))
+    Rows of one ``component`` are joined already.  Where ``first`` differs within
+    a block, only rows with different values of it are compared.
+    """
+
+    def join(nodes: np.ndarray, sets: list[np.ndarray], first: np.ndarray, component: np.ndarray) -> list[tuple[int, int]]:
+        _, start, place = np.unique(component, return_index=True, return_inverse=True)
+        parent = start[place].tolist()
 
         def root(i: int) -> int:
             while parent[i] != i:
                 parent[i] = i = parent[parent[i]]
             return i
 
-        if len(sets) > 8:
+        def partners(i: int) -> np.ndarray:
+            apart = component[i + 1 :] != component[i]
+            if not first.all():
+                apart &= first[i + 1 :] != first[i]
+            return np.flatnonzero(apart) + i + 1
+
+        if (min(first.sum(), (~first).sum()) or len(sets)) > 8:
             marks = np.stack([signature(s) for s in sets])
             pairs, agree = [], []
             for i in range(len(sets) - 1):
-                others = np.arange(i + 1, len(sets))
-                if not first.all():
-                    others = others[first[others] != first[i]]
+                others = partners(i)
                 same = (marks[others] == marks[i]).mean(axis=1)
                 near = same >= percent / 100 - MARGIN
                 pairs.append(np.c_[np.full(near.sum(), i), others[near]])
@@ -147,7 +159,7 @@ def _links(percent: int):
             order = np.argsort(-np.concatenate(agree), kind="stable")
             pairs = np.concatenate(pairs)[order].tolist()
         else:
-            pairs = [(i, j) for i in range(len(sets)) for j in range(i + 1, len(sets)) if first.all() or first[i] != first[j]]
+            pairs = [(i, j) for i in range(len(sets)) for j in partners(i).tolist()]
         links = []
         for i, j in pairs:
             a, b = root(i), root(j)
@@ -163,13 +175,51 @@ def _links(percent: int):
         links: list[tuple[int, int]] = []
         for group in whole_groups(batches, "block"):
             sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
-            links += join(group["node"].to_numpy(), sets, group["first"].to_numpy())
+            links += join(group["node"].to_numpy(), sets, group["first"].to_numpy(), group["component"].to_numpy())
         if links:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["src", "dst"])
 
     return run
 
 
+def _confirmed(rows: DataFrame, percent: int) -> DataFrame:
+    """Links ``(src, dst)`` within each block of ``rows`` (``block``, ``node``, ``first``, ``component``, ``shingles``)."""
+    rows = rows.select("block", "node", "first", "component", "shingles").repartition(shuffle_width(rows.sparkSession), "block")
+    return rows.sortWithinPartitions("block").mapInArrow(_links(percent), "src long, dst long")
+
+
+def _blocks(members: Column) -> Column:
+    return F.ceil(members / BLOCK_DOCS)
+
+
+def _stars(candidates: DataFrame) -> DataFrame:
+    """Each ``src`` in one block with the ``dst`` that it shares most bands with; popular ones have several blocks."""
+    shared = candidates.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("bands"))
+    closest = shared.groupBy("src").agg(F.max(F.struct("bands", "dst")).alias("closest")).select("src", "closest.dst")
+    blocks = closest.groupBy("dst").agg(_blocks(F.count(F.lit(1))).alias("blocks"))
+    around = closest.join(blocks, "dst").select("dst", F.pmod(F.xxhash64("src"), "blocks").alias("slot"), F.col("src").alias("node"), F.lit(False).alias("first"))
+    centers = blocks.select("dst", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("slot"), F.col("dst").alias("node"), F.lit(True).alias("first"))
+    return around.unionByName(centers).select(F.xxhash64("dst", "slot").alias("block"), "node", "first", F.col("node").alias("component"))
+
+
+def _still_apart(in_buckets: DataFrame, tables: Workspace) -> DataFrame:
+    """Blocks of the documents (``node``, ``component``) of each ``bucket`` that holds several components.
+
+    Two documents of a large bucket meet in the block of their two parts.
+    Buckets with the same documents are compared once.
+    """
+    buckets = in_buckets.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.bit_xor(F.xxhash64("node")).alias("members"), _blocks(F.count(F.lit(1))).alias("blocks"),
+    )
+    buckets = buckets.where("low < high").groupBy("members", "blocks").agg(F.min("bucket").alias("bucket"))
+    placed = in_buckets.join(tables.store(buckets.select("bucket", "blocks"), "mixed-buckets"), "bucket")
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    return placed.select(F.xxhash64("bucket", low, high).alias("block"), "node", (F.col("own") == low).alias("first"), "component")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
@@ -200,7 +250,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     buckets = store(buckets.where("center < last").select("bucket", "center"), "buckets")
     candidates = in_buckets.join(buckets, "bucket").where("node <> center").select(F.col("node").alias("src"), F.col("center").alias("dst"))
     clusters = component_labels(candidates).withColumnRenamed("component", "cluster")
-    sizes = store(clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks")), "sizes")
+    sizes = store(clusters.groupBy("cluster").agg((F.count(F.lit(1)) > BLOCK_DOCS).alias("large")), "sizes")
 
     wanted = clusters.join(sets.select("node", "digest"), "node")
     full = store(
@@ -208,17 +258,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .mapInArrow(_wanted_sets(words), "node long, cluster long, shingles binary"),
         "full-sets",
     )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = full.join(sizes, "cluster").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    # Two documents of a large group meet in the task of their two blocks; ``first`` tells the blocks apart.
-    pairs = placed.select(
-        F.xxhash64("cluster", low, high).alias("block"), "node", (F.col("own") == low).alias("first"), "shingles"
-    )
-    links = pairs.repartition(shuffle_width(spark), "block").sortWithinPartitions("block").mapInArrow(_links(percent), "src long, dst long")
+    small = full.join(sizes.where("NOT large"), "cluster")
+    links = _confirmed(small.select(F.col("cluster").alias("block"), "node", F.lit(True).alias("first"), F.col("node").alias("component"), "shingles"), percent)
+    if not sizes.where("large").isEmpty():
+        large = store(full.join(sizes.where("large"), "cluster").select("node", "shingles"), "large-groups")
+        nodes = large.select("node")
+        stars = _stars(candidates.join(nodes, F.col("src") == F.col("node")))
+        closest = store(_confirmed(stars.join(large, "node"), percent), "closest-links")
+        joined = nodes.join(component_labels(closest), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        apart = _still_apart(in_buckets.join(store(joined, "joined"), "node"), tables)
+        links = links.unionByName(closest).unionByName(_confirmed(apart.join(large, "node"), percent))
     edges = links.unionByName(copies.select(F.col("doc_id").alias("src"), F.col("node").alias("dst")))
     labels = component_labels(edges)
-    tables.drop("sketches", "sets", "buckets", "sizes", "full-sets")
+    tables.drop("sketches", "sets", "buckets", "sizes", "full-sets", "large-groups", "closest-links", "joined", "mixed-buckets")
     return (
         results.join(labels, F.col("doc_id") == F.col("node"), "left")
         .withColumn("component_id", F.coalesce("component", "doc_id"))
