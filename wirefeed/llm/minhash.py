@@ -154,12 +154,14 @@ def _links(percent: int):
                 others = partners(i)
                 same = (marks[others] == marks[i]).mean(axis=1)
                 near = same >= percent / 100 - MARGIN
-                pairs.append(np.c_[np.full(near.sum(), i), others[near]])
-                agree.append(same[near])
+                pairs.append(np.c_[np.full(near.sum(), i), others[near]].astype(np.int32))
+                agree.append(same[near].astype(np.float32))
             order = np.argsort(-np.concatenate(agree), kind="stable")
-            pairs = np.concatenate(pairs)[order].tolist()
+            near_pairs = np.concatenate(pairs)
+            # As Python numbers half a million pairs would take 70 MB.
+            pairs = (pair for at in range(0, len(order), 4096) for pair in near_pairs[order[at : at + 4096]].tolist())
         else:
-            pairs = [(i, j) for i in range(len(sets)) for j in partners(i).tolist()]
+            pairs = ((i, j) for i in range(len(sets)) for j in partners(i).tolist())
         links = []
         for i, j in pairs:
             a, b = root(i), root(j)
