@@ -87,11 +87,34 @@ def _runs_of(text: bytes, passage: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield first + low, last - first, place[first] - first, grams[place[first]].view(np.int64), content.view(np.int64)
 
 
-def _runs(passage: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _WordHashes(dict):
+    """Word to the first bytes of its hash."""
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= 100_000:
+            self.clear()
+        self[word] = found = xxhash.xxh3_64_digest(word.encode())[:WORD_BYTES]
+        return found
+
+
+def _reader(in_words: bool) -> Callable[[pa.Array], Iterator[bytes]]:
+    """Gives the bytes of texts, or with ``in_words`` the hashes of their words."""
+    hashes = _WordHashes()
+
+    def read(texts: pa.Array) -> Iterator[bytes]:
+        if in_words:
+            return (b"".join(map(hashes.__getitem__, t.as_py().split())) for t in texts)
+        return (t.as_py() for t in texts.cast(pa.binary()))
+
+    return read
+
+
+def _runs(passage: int, in_words: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    read = _reader(in_words)
     for batch in batches:
         docs, found = [], []
-        for doc, text_hash, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).cast(pa.binary())):
-            for run in _runs_of(text.as_py(), passage):
+        for doc, text_hash, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), read(batch.column(2))):
+            for run in _runs_of(text, passage):
                 docs.append((doc, text_hash, len(run[0])))
                 found.append(run)
         if found:
@@ -106,12 +129,12 @@ def _runs(passage: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             )
 
 
-def _cut_runs(passage: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_runs(passage: int, in_words: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each run that a document was asked for."""
+    read = _reader(in_words)
     for batch in batches:
         rows = []
-        for doc, text_hash, wanted, text in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3).cast(pa.binary())):
-            text = text.as_py()
+        for doc, text_hash, wanted, text in zip(*(c.to_pylist() for c in batch.columns[:3]), read(batch.column(3))):
             for w in wanted:
                 part = text[w["start"] : w["start"] + w["windows"] + passage - 1]
                 rows.append((doc, text_hash, w["start"], w["windows"], w["anchor"], w["gram"], w["crowd"], part))
@@ -203,10 +226,11 @@ def _blocks(passage: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             )
 
 
-def repeated_spans(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
+def repeated_spans(docs: DataFrame, passage: int = PASSAGE_BYTES, in_words: bool = False) -> DataFrame:
     """``(doc, text_hash, start, end)``: byte ranges, perhaps overlapping, that cover exactly the repeated windows.
 
-    ``docs`` has ``doc``, ``text_hash`` and ``text`` (a string or bytes), none of them null; a window has ``passage`` bytes.
+    ``docs`` has ``doc``, ``text_hash`` and ``text``, none of them null; a window has ``passage`` bytes.  With
+    ``in_words`` the bytes are those of the words' hashes, ``WORD_BYTES`` for each.
     """
     spark = docs.sparkSession
     tables = Workspace(spark, "repeated-passages")
@@ -218,7 +242,7 @@ def repeated_spans(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
     def elsewhere(runs: DataFrame, counts: DataFrame) -> DataFrame:
         return runs.join(counts.where("places > 1").select("gram", "content"), ["gram", "content"], "left_semi")
 
-    runs = store(docs.select(*_DOC, "text").mapInArrow(partial(_runs, passage), _RUN), "runs")
+    runs = store(docs.select(*_DOC, "text").mapInArrow(partial(_runs, passage, in_words), _RUN), "runs")
     grams = store(runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "grams")
     runs = store(runs.join(grams, "gram", "left_semi"), "runs-of-repeated-grams")
     tables.drop("runs", "grams")
@@ -237,7 +261,7 @@ def repeated_spans(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
     wanted = wanted.groupBy(*_DOC).agg(F.collect_list(F.struct("start", "windows", "anchor", "gram", "crowd")).alias("wanted"))
     parts = store(
         docs.join(wanted, _DOC).select(*_DOC, "wanted", "text").mapInArrow(
-            partial(_cut_runs, passage), "doc long, text_hash long, start int, windows int, anchor int, gram long, crowd long, part binary"
+            partial(_cut_runs, passage, in_words), "doc long, text_hash long, start int, windows int, anchor int, gram long, crowd long, part binary"
         ),
         "parts",
     )
@@ -269,27 +293,9 @@ def repeated_spans(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
     return found
 
 
-class _WordHashes(dict):
-    """Word to the first bytes of its hash."""
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= 100_000:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_digest(word.encode())[:WORD_BYTES]
-        return found
-
-
-def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = _WordHashes()
-    for batch in batches:
-        texts = [b"".join(map(hashes.__getitem__, text.as_py().split())) for text in batch.column(2)]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.binary())], names=[*_DOC, "text"])
-
-
 def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
     """Like :func:`repeated_spans` for passages of ``words`` words; ``start`` and ``end`` count words."""
-    hashed = docs.select(*_DOC, "text").mapInArrow(_hash_words, "doc long, text_hash long, text binary")
-    return repeated_spans(hashed, words * WORD_BYTES).select(
+    return repeated_spans(docs, words * WORD_BYTES, in_words=True).select(
         *_DOC, F.ceil(F.col("start") / WORD_BYTES).cast("int").alias("start"), F.floor(F.col("end") / WORD_BYTES).cast("int").alias("end")
     )
 
