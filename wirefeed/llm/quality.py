@@ -156,18 +156,16 @@ def _cut(scores: DataFrame, labels: DataFrame) -> float:
     return float((edges[best] + edges[best + 1]) / 2)
 
 
-def importance_resampling(
-    docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",)
-) -> tuple[DataFrame, np.ndarray, float]:
+def importance_resampling(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, np.ndarray, float]:
     """Scores of all documents, the bucket ratios and the least importance that is kept.
 
     ``k`` is the number of documents above the log ratio that parts good from
     bad labelled ones.  Documents of equal importance are kept or rejected
-    together.  The scores are stored, with the columns ``keep`` beside them.
+    together.  The scores are stored.
     """
     ratios = log_ratios(docs, labels)
     path = new_run_dir(docs.sparkSession, "importance")
-    with_importance(docs, ratios, keep).write.parquet(path)
+    with_importance(docs, ratios).write.parquet(path)
     scores = docs.sparkSession.read.parquet(path)
     above = scores.where(F.col("log_ratio") > F.lit(_cut(scores, labels))).count()
     return scores, ratios, _kth_largest(scores, "importance", above)
@@ -179,8 +177,9 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Repeated rows are kept or rejected together, and so are ties; null and empty
     texts are judged like a text of no weight.  Without labels nothing is cut.
     """
-    scores, _, least = importance_resampling(docs, labels, docs.columns)
-    return scores.where(F.col("importance") >= F.lit(least)).select("doc.*")
+    _, ratios, least = importance_resampling(docs, labels)
+    # Scored anew: keeping whole rows beside their scores would store the corpus once more.
+    return with_importance(docs, ratios, docs.columns).where(F.col("importance") >= F.lit(least)).select("doc.*")
 
 
 def document_importance(spark: SparkSession, root: str) -> DataFrame:
