@@ -125,6 +125,27 @@ def test_landed_titles(spark, title, expected):
     assert crawl.crawl_to_landing_rows(pages).first().title == expected
 
 
+def test_numbers_keep_their_spelling(spark):
+    """Numbers that land as text do so as the page writes them; strings that look like JSON stay as they are."""
+    # Articles made up for this test.
+    body = r'''{"news": [
+        {"id": 7, "title": 7.0, "url": 1e3, "summary": "costs: 7.0, \"1e3\", 2.50]", "source_country": -0.50,
+         "authors": [2.50, 12345678901234567890123, 3, "a 1.0", {"x": [1.10, "2.0"]}, null]},
+        {"id": 7.0, "title": 12, "authors": 0.00}, {"id": 1e0, "authors": 1.50, "publish_date": 2025.0},
+        {"id": 12345678901234567890, "authors": {"n": 1.0}}, {"id": 1234567890123456789, "authors": -0.0e5}
+    ]}'''
+    rows = crawl.crawl_to_landing_rows(spark.createDataFrame([page(1, body)], PAGES)).orderBy("position").collect()
+    first = rows[0]
+    assert (first.title, first.url, first.source_country) == ("7.0", "1e3", "-0.50")
+    assert first.summary == 'costs: 7.0, "1e3", 2.50]'
+    assert first.authors == ["2.50", "12345678901234567890123", "3", "a 1.0", '{"x":[1.10,"2.0"]}']
+    assert [r.authors for r in rows[1:]] == [[], ["1.50"], ['{"n":1.0}'], []]
+    assert [r.id for r in rows] == [7, -1, -1, -1, 1234567890123456789]
+    assert rows[1].title == "12" and rows[2].publish_time is None
+    broken = ['{"news": [{7.0: 1}]}', '{"news": [07.5]}', '{"news": [7.0.0]}', '{"news": [7.]}', '{"news": [1.5 2.5]}']
+    assert crawl.crawl_to_landing_rows(spark.createDataFrame([page(1, b) for b in broken], PAGES)).count() == 0
+
+
 def test_page_faults(spark):
     # Bodies made up for this test, some broken on purpose.
     bodies = {
@@ -162,6 +183,30 @@ def test_pages_land_once(spark, tables, scratch):
     assert sorted(quarantined) == sorted(r.page_id for r in crawl.quarantine_bad_pages(spark, tables).collect())
 
 
+def test_landing_goes_on_after_a_stop(spark, scratch, monkeypatch):
+    """A page lands once, whether a call stopped before, between or after its writes, or the store has no page table yet."""
+    pages = spark.createDataFrame([page(i, '{"news": [{"id": %d}]}' % i if i % 3 else "broken") for i in range(1, 10)], PAGES)
+    pages = pages.selectExpr("*", "'news' AS keywords")
+    store = f"{scratch}/landing"
+    crawl.sink_landing(crawl.crawl_to_landing_rows(pages.where("page_id = 1")), store)
+
+    def stop(*args, **kwargs):
+        raise OSError("stopped for this test")
+
+    crawl.land_pages(pages.where("page_id < 4"), store)
+    for step, upto in (("sink_landing", 6), ("sink_parquet", 8)):
+        with monkeypatch.context() as patched:
+            patched.setattr(crawl, step, stop)
+            with pytest.raises(OSError):
+                crawl.land_pages(pages.where(f"page_id < {upto}"), store)
+    crawl.land_pages(pages, store)
+    with monkeypatch.context() as patched:
+        patched.setattr(crawl, "read_landing_store", stop)  # the stored articles aren't needed any more
+        crawl.land_pages(pages, store)
+    assert sorted(r.id for r in spark.read.json(store).select("id").collect()) == [1, 2, 4, 5, 7, 8]
+    assert sorted(r.page_id for r in spark.read.parquet(f"{store}_quarantine").collect()) == [3, 6, 9]
+
+
 def test_crawled_pages_are_curated(spark, tables):
     rows = crawl.curate_crawled_pages(spark, tables).collect()
     fetched = {p["page_id"]: p["fetched_at"] for p in pq.read_table(os.path.join(tables, "api_pages.parquet"), columns=["page_id", "fetched_at"]).to_pylist()}

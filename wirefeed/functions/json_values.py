@@ -10,6 +10,11 @@ integer literal within 64 bits is ``BIGINT``; a literal with a fraction is a
 ``DECIMAL`` (``7.0`` becomes ``DECIMAL(1,0)``); an integer literal beyond 64
 bits is a ``DECIMAL(p,0)`` outside the ``BIGINT`` range; exponents and very
 long literals are ``DOUBLE``.
+
+None of these keeps the spelling of the page, such as ``7.0`` or ``1e3``.  Where
+a number may end up as text, :func:`spell_numbers` therefore turns such literals
+into marked strings before the page is parsed; the cleaning rules below take
+them for the numbers that they are and return them as they were written.
 """
 
 from __future__ import annotations
@@ -19,10 +24,30 @@ from pyspark.sql import functions as F
 
 from wirefeed.functions.text import NOT_GIVEN, clean_text, strip_unicode
 
+# In front of a number that is kept as text: a private character, which no news text needs.
+_MARK = "\ue000"
+
+# From the end of the last match on: strings, plain integers and anything that isn't a number; then a
+# number with a fraction or an exponent, or of 39 digits and more, that isn't the key of an object.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_PLAIN = r"-?+(?:0|[1-9][0-9]{0,37}+)(?![0-9.eE+-])"
+_SPELLED = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?![0-9.eE+-]|\s*+:)"
+_NEXT_SPELLED = rf'(?s)\G((?:[^"0-9-]++|{_STRING}|{_PLAIN})*+)({_SPELLED})'
+
 _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
 
 
+def spell_numbers(body: Column) -> Column:
+    """JSON text whose numbers keep their spelling through parsing; integers of up to 38 digits stay numbers."""
+    return F.regexp_replace(body, _NEXT_SPELLED, f'$1"{_MARK}$2"')
+
+
+def _as_written(text: Column) -> Column:
+    """Text of a parsed value with the numbers of :func:`spell_numbers` as the page had them."""
+    return F.regexp_replace(text, f'^{_MARK}|"{_MARK}([0-9.eE+-]+)"', "$1")
+
+
 def variant_type(v: Column) -> Column:
     """``schema_of_variant`` of a value; NULL for a SQL NULL."""
     return F.schema_of_variant(v)
@@ -89,14 +114,14 @@ def clean_text_value(v: Column, default: str = NOT_GIVEN) -> Column:
 
     A non-string scalar is cleaned as its JSON text, so ``0`` gives ``"0"``.
     """
-    return clean_text(F.when(~is_json_null(v), variant_text(v)), default)
+    return clean_text(F.when(~is_json_null(v), _as_written(variant_text(v))), default)
 
 
 def _is_falsy(v: Column) -> Column:
     t = variant_type(v)
     return (
         is_json_null(v)
-        | ((t == F.lit("STRING")) & (variant_text(v) == F.lit("")))
+        | ((t == F.lit("STRING")) & variant_text(v).rlike(rf"\A(?:{_MARK}-?[0.]+(?:[eE].*)?)?\z"))
         | ((t == F.lit("BOOLEAN")) & ~F.try_variant_get(v, "$", "boolean"))
         | (
             (t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL("))
@@ -119,12 +144,12 @@ def normalize_authors(v: Column) -> Column:
     items = F.try_variant_get(v, "$", "array<variant>")
     one_item = F.transform(
         F.filter(items, lambda e: ~is_json_null(e)),
-        lambda e: F.when(variant_type(e) == F.lit("STRING"), strip_unicode(variant_text(e))).otherwise(
-            F.to_json(e)
+        lambda e: _as_written(
+            F.when(variant_type(e) == F.lit("STRING"), strip_unicode(variant_text(e))).otherwise(F.to_json(e))
         ),
     )
     single = F.array(
-        F.when(variant_type(v) == F.lit("STRING"), strip_unicode(variant_text(v))).otherwise(F.to_json(v))
+        _as_written(F.when(variant_type(v) == F.lit("STRING"), strip_unicode(variant_text(v))).otherwise(F.to_json(v)))
     )
     return (
         F.when(_is_falsy(v), F.array().cast("array<string>"))

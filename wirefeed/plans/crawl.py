@@ -12,7 +12,7 @@ from wirefeed.operators.dedup import filter_valid_id, latest_per_key
 from wirefeed.schemas import CRAWLED, CRAWLED_COLUMNS, CURATED_COLUMNS, LANDED_PAGES
 from wirefeed.session import new_run_dir
 from wirefeed.sinks.files import path_exists, sink_landing, sink_parquet
-from wirefeed.sinks.versions import read_latest, write_version
+from wirefeed.sinks.versions import committed_versions, read_increments, read_latest, version_path, write_version
 from wirefeed.sources.api_pages import (
     clean_elements,
     crawl_to_landing_rows,
@@ -29,6 +29,7 @@ DEFAULT_LANGUAGE = "en"
 DEFAULT_SORT = "publish-time"
 DEFAULT_DIRECTION = "ASC"
 QUERY = ["keywords", "language", "sort", "direction"]
+PAGE_IDS = "page_id long"
 
 
 def valid_keywords(col) -> F.Column:
@@ -90,25 +91,44 @@ def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _stored_page_ids(spark: SparkSession, store: str, quarantine: str) -> DataFrame:
+    """Ids of all pages whose articles are in the landing store, or that are in quarantine."""
+    ids = spark.createDataFrame([], PAGE_IDS)
+    if path_exists(spark, store):
+        ids = ids.union(read_landing_store(spark, store, LANDED_PAGES).select("page_id"))
+    if path_exists(spark, quarantine):
+        ids = ids.union(spark.read.parquet(quarantine).select("page_id"))
+    return ids.distinct()
+
+
 def land_pages(pages: DataFrame, store: str, quarantine: str | None = None) -> None:
     """Append the articles of fetched pages to the landing store, one batch per crawl run.
 
-    Pages whose ``page_id`` is in the store or in ``quarantine`` already are
-    skipped, so landing the same pages again, or later pages of a landed run,
-    gives every page exactly once.  Pages that yield no articles because of a
-    fault are written to ``quarantine`` (next to the store unless given).
+    Pages that were landed or put into ``quarantine`` before are skipped, so
+    landing the same pages again, or later pages of a landed run, gives every
+    page exactly once.  Pages that yield no articles because of a fault are
+    written to ``quarantine`` (next to the store unless given).
+
+    The ids of landed pages are kept in ``<store>_pages``, so landing a page
+    doesn't read the stored articles.  Only for a store without such a table, or
+    after a call that stopped midway, does the next call look into the store.
     """
     spark = pages.sparkSession
-    quarantine = quarantine or f"{store.rstrip('/')}_quarantine"
-    fresh = pages
-    if path_exists(spark, store):
-        landed = read_landing_store(spark, store, LANDED_PAGES).select("page_id").distinct()
-        fresh = fresh.join(landed, "page_id", "left_anti")
-    if path_exists(spark, quarantine):
-        fresh = fresh.join(spark.read.parquet(quarantine).select("page_id").distinct(), "page_id", "left_anti")
+    store = store.rstrip("/")
+    quarantine = quarantine or f"{store}_quarantine"
+    started, landed = f"{store}_pages/started", f"{store}_pages/landed"
+    begun, done = committed_versions(spark, started), committed_versions(spark, landed)
+    stopped = set(begun) - set(done)
+    if stopped or not done and (path_exists(spark, store) or path_exists(spark, quarantine)):
+        found = _stored_page_ids(spark, store, quarantine).join(read_increments(spark, landed, PAGE_IDS), "page_id", "left_anti")
+        write_version(found, landed, version=max(stopped, default=1))
+    fresh = pages.join(read_increments(spark, landed, PAGE_IDS), "page_id", "left_anti")
+    call = 1 + max([1, *begun, *done])
+    write_version(fresh.select("page_id"), started, version=call)
     sink_landing(crawl_to_landing_rows(fresh), store, mode="append")
     bad = with_page_state(fresh).where(F.col("fault").isNotNull()).drop("_news")
     sink_parquet(bad, quarantine, mode="append")
+    write_version(spark.read.schema(PAGE_IDS).parquet(version_path(started, call)), landed, version=call)
 
 
 def crawl_pages_to_landing(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -137,7 +157,7 @@ def filter_raw_language(spark: SparkSession, root: str, language: str = "en") ->
 
     The filter runs on the raw element, before cleaning drops the member.
     """
-    elements = unnest_response(catalog.api_pages(spark, root))
+    elements = unnest_response(catalog.api_pages(spark, root), spelled=True)
     return clean_elements(elements.where(string_member_equals(F.col("article"), "language", language)))
 
 

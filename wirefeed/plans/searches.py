@@ -60,7 +60,7 @@ def land_searches(
     )
     faulty = with_page_state(pages).where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason")
     write_version(invalid.unionByName(faulty.select(*PROBLEM_COLUMNS)), f"{store}_problems/{run}", version=crawl_run)
-    articles = unnest_response(pages, keep=("request_id", "page_no")).select(
+    articles = unnest_response(pages, keep=("request_id", "page_no"), spelled=True).select(
         "request_id", "page_no", "position", *clean_article(F.col("article")),
         F.lit(crawl_run).cast("int").alias("batch"), ntz(run_time).alias("landed_at"),
     )

@@ -17,6 +17,7 @@ from wirefeed.functions.json_values import (
     member,
     normalize_authors,
     sanitize_id,
+    spell_numbers,
     variant_type,
 )
 from wirefeed.functions.times import parse_publish_time
@@ -38,7 +39,7 @@ def _read_body(body: Column, shape: str) -> Column:
     return F.when(F.size(page) == 1, page[0])
 
 
-def with_page_state(pages: DataFrame) -> DataFrame:
+def with_page_state(pages: DataFrame, spelled: bool = False) -> DataFrame:
     """Add ``_news`` (the article list of a good page) and ``fault`` (why a page yields nothing).
 
     Faults, in order: ``http_error`` (status not 200, whatever the body),
@@ -46,11 +47,13 @@ def with_page_state(pages: DataFrame) -> DataFrame:
     ``no_news_list`` (not an object, or ``news`` missing or not a list).  A
     good page (``fault`` NULL) may still have an empty list.  Of a repeated key
     in an article the last value counts; the session setting for this is turned on.
+    ``spelled`` keeps the spelling of numbers for :func:`clean_article`, which
+    makes marked strings of some.
     """
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ok = F.col("http_status") == F.lit(OK)
     body = F.when(ok, F.col("body"))
-    news = _read_body(body, "struct<news: array<variant>>")["news"]
+    news = _read_body(spell_numbers(body) if spelled else body, "struct<news: array<variant>>")["news"]
     # Only pages without a list are read again, to tell broken text from another shape.
     is_json = _read_body(body, "string").isNotNull() | (F.trim(body) == F.lit("null"))
     fault = (
@@ -60,13 +63,14 @@ def with_page_state(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_news", news).withColumn("fault", fault)
 
 
-def unnest_response(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "crawl_run")) -> DataFrame:
+def unnest_response(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "crawl_run"), spelled: bool = False) -> DataFrame:
     """One row per element of the ``news`` list of every good page.
 
     ``position`` is the 0-based index in the list; ``article`` is the element
     itself as a variant, objects or not.  Pages that yield no list give no rows.
+    Elements that are to be cleaned are read with ``spelled``, see :func:`with_page_state`.
     """
-    staged = with_page_state(pages)
+    staged = with_page_state(pages, spelled)
     return staged.where(F.col("fault").isNull()).select(
         *keep, F.posexplode("_news").alias("position", "article")
     ).withColumn("position", F.col("position").cast("int"))
@@ -106,7 +110,7 @@ def clean_elements(elements: DataFrame) -> DataFrame:
 
 def crawl_to_landing_rows(pages: DataFrame) -> DataFrame:
     """Fetched pages to cleaned landed article rows: ``batch`` = crawl run, ``landed_at`` = fetch time."""
-    elements = unnest_response(pages, keep=("page_id", "crawl_run", "fetched_at"))
+    elements = unnest_response(pages, keep=("page_id", "crawl_run", "fetched_at"), spelled=True)
     return elements.select(
         "page_id", "position", *clean_article(F.col("article")), F.col("crawl_run").alias("batch"),
         F.col("fetched_at").alias("landed_at"),
