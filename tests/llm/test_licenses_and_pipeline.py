@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
+import pytest
 from conftest import bag
 
 import corpus_pipeline
-from wirefeed.llm.licenses import file_licenses
+from wirefeed.llm.licenses import NOTICES, SIMILAR, file_licenses
 
 
 def test_licenses_of_a_tree(spark):
@@ -60,6 +65,62 @@ def test_wrapped_notices_and_openings_of_license_texts(spark):
     assert got == {f"{i}/a": name for i, name in enumerate(expected.values())}
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice.
+2. Redistributions in binary form must reproduce the above copyright notice.
+"""
+BSD_THIRD = """3. Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without
+specific prior written permission.
+"""
+ZERO = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted"""
+
+
+def test_licenses_that_share_their_words(spark):
+    expected = {
+        BSD: "BSD-2-Clause", BSD + BSD_THIRD: "BSD-3-Clause", ZERO + ".": "0BSD",
+        ZERO + ", provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+        "// SPDX-License-Identifier: Apache-2.0\nint x;": "Apache-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "MIT License\n\nCopyright (c) 2020 A. Person": "MIT", "Many like the MIT License a lot": None,
+        "This file is not licensed under the Apache License, Version 2.0": None,
+        "Do not remove this. Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file': "Apache-2.0",
+    }
+    files = spark.createDataFrame([(f"{i:02}/a", text) for i, text in enumerate(expected)], "path string, text string")
+    got = [r.license for r in file_licenses(files).orderBy("path").collect()]
+    assert dict(zip(expected, got)) == expected
+
+
+def test_scores_equal_plain_cosines(spark):
+    """The score is the greatest cosine of any notice with as many words of the text."""
+
+    def terms(text):
+        return [t for t in (w.strip("\"',.;:()#/*") for w in text.lower().split()) if t]
+
+    notices = [(needed.split(), terms(notice)) for _, needed, notice in NOTICES]
+    held = Counter(t for _, notice in notices for t in set(notice))
+
+    def cosine(a, b):
+        a, b = ({t: n * (math.log((1 + len(NOTICES)) / (1 + held[t])) + 1) for t, n in Counter(x).items()} for x in (a, b))
+        return sum(a[t] * b.get(t, 0) for t in a) / math.sqrt(sum(v * v for v in a.values()) * sum(v * v for v in b.values()))
+
+    draw = random.Random(5)
+    texts = []
+    for _ in range(60):
+        words = draw.choice(notices)[1].copy()
+        for i in range(draw.randrange(4)):
+            words.insert(draw.randrange(len(words)), draw.choice([f"code{i}", "license", "version", "the"]))
+        texts.append(" ".join(["some", "words", *words, "and", "more"]))
+    files = spark.createDataFrame([(f"{i:02}/a", text) for i, text in enumerate(texts)], "path string, text string")
+    for row, text in zip(file_licenses(files).orderBy("path").collect(), texts):
+        words = terms(text)
+        windows = ((needed, notice, words[i : i + len(notice)]) for needed, notice in notices for i in range(max(len(words) - len(notice), 0) + 1))
+        best = max((cosine(notice, window) for needed, notice, window in windows if set(needed) <= set(window)), default=0)
+        assert row.score == (pytest.approx(best, abs=1e-6) if best >= SIMILAR else 0)
+
+
 def test_pipeline_stages(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     total = docs.count()

@@ -4,7 +4,8 @@ Short license notices, the usual headers of source files and the openings of ful
 license texts are compared with every stretch of as many words of a file, by the
 cosine of their TF-IDF vectors.  Line ends and comment marks don't count, so a
 notice may be wrapped.  Words weigh by how few of the notices have them, so a
-text gets the same result whatever files are scanned with it.  A file without a
+text gets the same result whatever files are scanned with it.  A notice that is
+denied ("not licensed under ...") doesn't count.  A file without a
 notice of its own takes the license of the nearest directory above it that holds
 a licence file.
 """
@@ -21,10 +22,12 @@ from pyspark.sql import functions as F
 
 from wirefeed.llm.payload import Workspace, whole_texts
 
+#: License that a text is under if it holds this license's notice and that of the longer license too.
+PARTS = {"BSD-2-Clause": "BSD-3-Clause", "0BSD": "ISC"}
+
 _GNU = "under the terms of the GNU {}General Public License as published by the Free Software Foundation"
 
-#: SPDX identifier, the words that a match must hold, and the notice.
-NOTICES = (
+_NOTICES = (
     ("MIT", "mit", "Released under the MIT License."),
     ("MIT", "permission", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "apache 2.0", "Licensed under the Apache License, Version 2.0"),
@@ -51,8 +54,10 @@ NOTICES = (
     ("BSD-2-Clause", "bsd 2-clause", "BSD 2-Clause License"),
     ("BSD-3-Clause", "bsd 3-clause", "BSD 3-Clause License"),
     ("BSD-3-Clause", "bsd-style", "Use of this source code is governed by a BSD-style license"),
-    ("BSD-3-Clause", "redistribution", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("ISC", "permission", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    ("BSD-2-Clause", "redistribution", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-3-Clause", "endorse", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("0BSD", "permission", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    ("ISC", "provided appear", "provided that the above copyright notice and this permission notice appear in all copies"),
     ("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain"),
     ("CC0-1.0", "cc0 1.0", "dedicated to the public domain under CC0 1.0"),
     ("CC0-1.0", "cc0 1.0", "CC0 1.0 Universal"),
@@ -64,6 +69,23 @@ NOTICES = (
     ("CC-BY-NC-4.0", "attribution-noncommercial 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
 )
 
+_TAG = "SPDX-License-Identifier"
+_NAMES = sorted({name for name, *_ in _NOTICES})
+_TAGGED = [(n, n) for n in _NAMES] + [(n, n + ending) for n in _NAMES if "GPL" in n for ending in ("-only", "-or-later")]
+
+#: SPDX identifier, the words that a match must hold, and the notice.
+NOTICES = _NOTICES + tuple((name, f"{_TAG} {tag}".lower(), f"{_TAG}: {tag}") for name, tag in _TAGGED)
+
+#: Names that count as a notice where they fill a line; within a sentence they may only mention a license.
+HEADINGS = {
+    "mit license": "MIT", "the mit license": "MIT", "the mit license mit": "MIT", "apache license 2.0": "Apache-2.0",
+    "isc license": "ISC", "the unlicense": "Unlicense", "bsd zero clause license": "0BSD", "zero-clause bsd": "0BSD",
+    "simplified bsd license": "BSD-2-Clause", "new bsd license": "BSD-3-Clause",
+}
+
+#: Words that deny the notice that holds them or follows within a few words of the same sentence.
+DENIALS = {"not", "no", "never", "isn't", "aren't"}
+
 #: Least cosine of a stretch of words with a notice.
 SIMILAR = 0.7
 
@@ -78,7 +100,20 @@ def _terms(line: str) -> list[str]:
     return [t for t in (_EDGES.sub("", w) for w in line.lower().split()) if t]
 
 
+def _denied(words: list[str], start: int, end: int) -> bool:
+    """Whether the notice at these words, or the sentence just before it, says no."""
+    if not DENIALS.isdisjoint(words[start:end]):
+        return True
+    for word in reversed(words[max(start - 4, 0) : start]):
+        if word[-1] in ".;:!?":
+            break
+        if word in DENIALS:
+            return True
+    return False
+
+
 _VOCABULARY = {t: i + 1 for i, t in enumerate(sorted({t for *_, notice in NOTICES for t in _terms(notice)}))}
+_HEADING_TERMS = {_VOCABULARY[t] for heading in HEADINGS for t in heading.split() if t in _VOCABULARY}
 
 
 class _Terms(dict):
@@ -101,7 +136,7 @@ def _rarity() -> np.ndarray:
 
 
 def _match(rarity: np.ndarray):
-    """Best notice of each text, of equal ones the first in the text."""
+    """Best notice of each text, of equal ones the first in the text; headings count where nothing else is found."""
     notices = []
     for name, needed, notice in NOTICES:
         vector = np.zeros(len(rarity))
@@ -111,13 +146,15 @@ def _match(rarity: np.ndarray):
     telling = {needed[0] for _, needed, _, _ in notices}
 
     def best(text: str, terms: _Terms) -> tuple[str | None, float]:
-        own = list(map(terms.__getitem__, text.lower().split()))
+        split = text.lower().split()
+        own = list(map(terms.__getitem__, split))
         present = set(own)
         if telling.isdisjoint(present):
-            return None, 0.0
-        words = np.array([t for t in own if t >= 0])
+            return heading(text, present)
+        places = np.flatnonzero(np.array(own) >= 0)
+        words = np.array(own)[places]
         squares = np.r_[0, np.cumsum(rarity[words] ** 2)]
-        top = (0.0, 0, None)
+        tops = {}
         for name, needed, length, weights in notices:
             if not present.issuperset(needed):
                 continue
@@ -129,14 +166,26 @@ def _match(rarity: np.ndarray):
             for t in needed:
                 held = np.r_[0, np.cumsum(words == t)]
                 bounds[held[length:] == held[:-length]] = 0
+            top = tops.get(name, (0.0, 0, name))
             for i in np.flatnonzero(bounds >= max(SIMILAR, top[0]) - 1e-9).tolist():
                 found, counts = np.unique(words[i : i + length], return_counts=True)
                 # Different words outside the notices share number 0, but not a place in the vector.
                 counts = np.where(found == 0, np.sqrt(counts), counts)
                 score = round(float(dots[i] / np.linalg.norm(counts * rarity[found])), 9)
-                if score >= SIMILAR:
-                    top = max(top, (score, -i, name), key=lambda x: x[:2])
-        return top[2], top[0]
+                if score >= SIMILAR and (score, -i) > top[:2] and not _denied(split, places[i], places[i + length - 1] + 1):
+                    tops[name] = top = (score, -i, name)
+        found = [top for name, top in tops.items() if PARTS.get(name) not in tops]
+        if not found:
+            return heading(text, present)
+        score, _, name = max(found, key=lambda x: x[:2])
+        return name, score
+
+    def heading(text: str, present: set[int]) -> tuple[str | None, float]:
+        if not _HEADING_TERMS.isdisjoint(present):
+            for line in text.splitlines():
+                if len(line) < 200 and (name := HEADINGS.get(" ".join(_terms(line)))):
+                    return name, 1.0
+        return None, 0.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = _Terms()
