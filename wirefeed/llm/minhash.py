@@ -250,7 +250,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     in_buckets = sets.select("node", F.explode("bands").alias("bucket"))
     buckets = in_buckets.groupBy("bucket").agg(F.min("node").alias("center"), F.max("node").alias("last"))
     buckets = store(buckets.where("center < last").select("bucket", "center"), "buckets")
-    candidates = in_buckets.join(buckets, "bucket").where("node <> center").select(F.col("node").alias("src"), F.col("center").alias("dst"))
+    candidates = in_buckets.join(buckets, "bucket").where("node <> center")
+    candidates = store(candidates.select(F.col("node").alias("src"), F.col("center").alias("dst")), "candidates")
     clusters = component_labels(candidates).withColumnRenamed("component", "cluster")
     sizes = store(clusters.groupBy("cluster").agg((F.count(F.lit(1)) > BLOCK_DOCS).alias("large")), "sizes")
 
@@ -268,11 +269,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         stars = _stars(candidates.join(nodes, F.col("src") == F.col("node")))
         closest = store(_confirmed(stars.join(large, "node"), percent), "closest-links")
         joined = nodes.join(component_labels(closest), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-        apart = _still_apart(in_buckets.join(store(joined, "joined"), "node"), tables)
+        # Joined before the bands become rows, so each document is moved once.
+        placed = sets.join(store(joined, "joined"), "node").select("node", "component", F.explode("bands").alias("bucket"))
+        apart = _still_apart(placed, tables)
         links = links.unionByName(closest).unionByName(_confirmed(apart.join(large, "node"), percent))
     edges = links.unionByName(copies.select(F.col("doc_id").alias("src"), F.col("node").alias("dst")))
     labels = component_labels(edges)
-    tables.drop("sketches", "sets", "buckets", "sizes", "full-sets", "large-groups", "closest-links", "joined", "mixed-buckets")
+    tables.drop("sketches", "sets", "buckets", "candidates", "sizes", "full-sets", "large-groups", "closest-links", "joined", "mixed-buckets")
     return (
         results.join(labels, F.col("doc_id") == F.col("node"), "left")
         .withColumn("component_id", F.coalesce("component", "doc_id"))
