@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wirefeed import catalog
 from wirefeed.functions.text import NOT_GIVEN, search_text
 from wirefeed.operators.curation import add_country_name, curate, curated_columns
-from wirefeed.operators.lookup import check_lookup
+from wirefeed.operators.lookup import join_lookup
 from wirefeed.operators.search import filter_keyword, page_offset_limit
 from wirefeed.session import shared_dir
 
@@ -31,13 +31,11 @@ def country_match_report(spark: SparkSession, root: str) -> DataFrame:
     """Per curated country code: whether the lookup knows it, its name and its article count."""
     codes = curated_columns(catalog.landed_articles(spark, root), "source_country")
     counts = codes.groupBy("source_country").agg(F.count(F.lit(1)).alias("articles"))
-    countries = catalog.country_codes(spark, root)
-    check_lookup(countries, "Code")
-    dim = F.broadcast(countries.select(F.lower("Code").alias("_code"), F.col("Name").alias("country_name")))
-    return counts.join(dim, counts["source_country"] == dim["_code"], "left").select(
+    countries = catalog.country_codes(spark, root).withColumn("country", F.struct("Code", "Name"))
+    return join_lookup(counts, countries, "source_country", "Code", "country", "country").select(
         "source_country",
-        F.col("_code").isNotNull().alias("matched"),
-        "country_name",
+        F.col("country").isNotNull().alias("matched"),
+        F.col("country.Name").alias("country_name"),
         "articles",
     )
 
