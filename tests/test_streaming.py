@@ -121,6 +121,17 @@ def test_hourly_counts_stream(spark, tables):
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_small_change_files_share_listing_tasks(spark, scratch, monkeypatch):
+    key, seen, run = "spark.sql.sources.parallelPartitionDiscovery.parallelism", [], order_streams.run_replica_stream
+    before = spark.conf.get(key)
+    monkeypatch.setattr(order_streams, "run_replica_stream", lambda *args: seen.append(int(spark.conf.get(key))) or run(*args))
+    full_load(spark.createDataFrame([], "order_id long"), f"{scratch}/replica", ["order_id"])
+    spark.createDataFrame([], ORDER_CHANGE).write.json(f"{scratch}/changes")
+    assert order_streams.catch_up_changes(spark, f"{scratch}/changes", f"{scratch}/replica", f"{scratch}/checkpoint") == 0
+    assert seen == [2 * spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(key) == before
+
+
 def test_catch_up_runs_converge(spark, tables, scratch):
     changes = catalog.order_changes(spark, tables)
     files = sorted(r[0] for r in changes.select("source_file").distinct().collect())
