@@ -98,6 +98,13 @@ def test_every_token_is_packed_once(spark, tables, tokenizer_as_loaded):
     check_packing(packing.packed_pieces(spark, tables).collect(), expected)
 
 
+def test_tokens_are_moved_once(spark, capsys):
+    docs = spark.createDataFrame([(i, f"text {i}", f"s{i}") for i in range(70)], "doc_id long, text string, source string")
+    packing.pack_documents(docs).explain("formatted")
+    moves = [step for step in capsys.readouterr().out.split("\n\n") if "Exchange\n" in step and "packed" in step]
+    assert len(moves) == 1
+
+
 def test_odd_rows_are_packed(spark, tokenizer_as_loaded):
     from pyspark.sql import functions as F
 

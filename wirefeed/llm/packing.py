@@ -11,6 +11,9 @@ served in parts of that length.
 When a document's turn comes depends only on its queue's credit per round and on
 the tokens before it there.  All partitions therefore work out the turns at the
 same time, and sums over stretches of rounds give the places.
+
+Only numbers take part in this.  The tokens themselves are moved once, to the
+places found for them.
 """
 
 from __future__ import annotations
@@ -49,7 +52,7 @@ def _tokenize(ranks, added: dict[str, int]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded, task, used = EncodedWords(ranks.value), TaskContext.get().partitionId(), {}
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        end, number = np.array([END_OF_DOCUMENT], "<u4").tobytes(), task << 33
         for batch in batches:
             rows = []
             for key, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
@@ -59,7 +62,8 @@ def _tokenize(ranks, added: dict[str, int]):
                     at = used.get(source, 0)
                     used[source] = at + len(part) // 4
                     # Half the bytes of a vocabulary of up to 65,536 tokens are zero; zstd removes them.
-                    rows.append((key, source, task, at, start // 4, len(part) // 4, len(own) // 4, pa.compress(part, codec="zstd", asbytes=True)))
+                    rows.append((number, key, source, task, at, start // 4, len(part) // 4, len(own) // 4, pa.compress(part, codec="zstd", asbytes=True)))
+                    number += 1
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], names=list(_PARTS))
 
@@ -67,7 +71,7 @@ def _tokenize(ranks, added: dict[str, int]):
 
 
 _PARTS = {
-    "doc_id": "long", "source": "string", "task": "long", "at": "long", "start": "long", "length": "long", "doc_tokens": "long",
+    "part": "long", "doc_id": "long", "source": "string", "task": "long", "at": "long", "start": "long", "length": "long", "doc_tokens": "long",
     "packed": "binary",
 }
 _TYPES = [{"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[t] for t in _PARTS.values()]
@@ -147,6 +151,7 @@ def pack_documents(docs: DataFrame, mixture: Mapping[str, float] | None = None,
         ", ".join(f"{name} {kind}" for name, kind in _PARTS.items()),
     ).write.parquet(path)
     tokens = spark.read.parquet(path)
+    packed, tokens = tokens.select(F.col("part").alias("_part"), "packed"), tokens.drop("packed")
 
     held = tokens.groupBy("task", "source").agg(F.sum("length").alias("held"))
     named = sorted(mixture or ())
@@ -177,11 +182,12 @@ def pack_documents(docs: DataFrame, mixture: Mapping[str, float] | None = None,
     def started(starts: DataFrame) -> DataFrame:
         return tokens.join(starts, (F.col("task") == F.col("_task")) & F.col("source").eqNullSafe(F.col("_source")))
 
-    columns = ["doc_id", "queue", "first", "start", "length", "doc_tokens", "packed"]
+    columns = ["part", "doc_id", "queue", "first", "start", "length", "doc_tokens"]
     placed = started(starts.where(F.col("queue") < len(named))).withColumn("first", F.col("_before") + F.col("at")).select(columns)
     if totals[len(named) :].any():
         placed = placed.unionByName(_interleaved(started(starts.where(F.col("queue") >= len(named)))).select(columns))
-    ordered = _in_order(placed, shares).select("doc_id", "start", "length", "doc_tokens", "place", "packed")
+    ordered = _in_order(placed, shares).join(packed, F.col("part") == F.col("_part"))
+    ordered = ordered.select("doc_id", "start", "length", "doc_tokens", "place", "packed")
     return ordered.mapInArrow(
         _cut, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )
