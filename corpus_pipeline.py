@@ -11,6 +11,7 @@ from wirefeed.llm.payload import Workspace
 from wirefeed.llm.pii import mask_personal_data
 from wirefeed.llm.quality import keep_good_documents
 from wirefeed.llm.repeats import drop_repeats
+from wirefeed.session import passing_run_dirs
 
 
 #: Passages of over 50 words are removed where they repeat, besides those of 400 bytes and more.
@@ -55,11 +56,13 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     """All stages over the stored documents.
 
     Each result is written before the next stage reads it, and deleted after that.
+    What a stage wrote for itself goes with its end.
     """
     workspace = Workspace(spark, "corpus-pipeline")
     docs = catalog.read_table(spark, tables, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        docs = workspace.store(stage(spark, docs, tables), f"stage-{number}")
+        with passing_run_dirs(spark):
+            docs = workspace.store(stage(spark, docs, tables), f"stage-{number}")
         if number:
             workspace.drop(f"stage-{number - 1}")
     return docs

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -11,6 +12,7 @@ from conftest import bag
 
 import corpus_pipeline
 from wirefeed.llm.licenses import NOTICES, SIMILAR, file_licenses
+from wirefeed.session import shared_dir
 
 
 def test_licenses_of_a_tree(spark):
@@ -132,3 +134,11 @@ def test_pipeline_stages(spark, tables):
     assert docs.count() < total
     packed = corpus_pipeline.run(spark, tables)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_stages_leave_only_their_result(spark, tables, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("near copies", corpus_pipeline.drop_near_copies)])
+    before = set(os.listdir(shared_dir(spark)))
+    assert corpus_pipeline.run(spark, tables).count() > 0
+    made = {name.rsplit("-", 1)[0] for name in set(os.listdir(shared_dir(spark))) - before if name.count("-") < 4}
+    assert made == {"corpus-pipeline"}

@@ -28,6 +28,7 @@ from wirefeed import catalog
 from wirefeed.llm.payload import Workspace, shuffle_width, whole_groups, whole_texts
 from wirefeed.llm.tokens import WHITE_SPACE, token_hashes
 from wirefeed.operators.components import component_labels
+from wirefeed.operators.sparse import join_few
 
 #: 40 bands of 6 coordinates miss a pair of similarity 0.8 with a probability below 1 in 100,000.
 BANDS, ROWS = 40, 6
@@ -255,9 +256,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     clusters = component_labels(candidates).withColumnRenamed("component", "cluster")
     sizes = store(clusters.groupBy("cluster").agg((F.count(F.lit(1)) > BLOCK_DOCS).alias("large")), "sizes")
 
-    wanted = clusters.join(sets.select("node", "digest"), "node")
+    wanted = store(clusters.join(sets.select("node", "digest"), "node"), "wanted")
     full = store(
-        texts.join(wanted, F.col("doc_id") == F.col("node")).select("node", "digest", "text", "cluster")
+        join_few(texts.withColumnRenamed("doc_id", "node"), wanted, ["node"]).select("node", "digest", "text", "cluster")
         .mapInArrow(_wanted_sets(words), "node long, cluster long, shingles binary"),
         "full-sets",
     )
@@ -275,7 +276,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         links = links.unionByName(closest).unionByName(_confirmed(apart.join(large, "node"), percent))
     edges = links.unionByName(copies.select(F.col("doc_id").alias("src"), F.col("node").alias("dst")))
     labels = component_labels(edges)
-    tables.drop("sketches", "sets", "buckets", "candidates", "sizes", "full-sets", "large-groups", "closest-links", "joined", "mixed-buckets")
+    tables.drop("sketches", "sets", "buckets", "candidates", "sizes", "wanted", "full-sets", "large-groups", "closest-links", "joined", "mixed-buckets")
     return (
         results.join(labels, F.col("doc_id") == F.col("node"), "left")
         .withColumn("component_id", F.coalesce("component", "doc_id"))
@@ -296,8 +297,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = tables.store(groups.select(F.col("doc_id").alias("_row"), "component_id"), "groups")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    gone = groups.select("_row").join(first.select("first._row"), "_row", "left_anti")
-    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
+    gone = tables.store(groups.select("_row").join(first.select("first._row"), "_row", "left_anti"), "gone")
+    return join_few(rows, gone, ["_row"], "left_anti").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
