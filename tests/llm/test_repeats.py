@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wirefeed.llm import repeats, suffixes
@@ -121,3 +123,23 @@ def test_stored_documents(spark, data_dir):
         expected[row.doc_id] = (len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
     got = {r[0]: tuple(r[1:]) for r in repeats.repeat_removal_digests(spark, root).collect()}
     assert got == expected
+
+
+def test_sorting_small_groups_takes_little_memory():
+    draw = np.random.default_rng(3)
+    shared = [draw.bytes(2 * L) for _ in range(2000)]
+    parts = [text[:-1] + bytes([last]) for text in shared for last in (0, 1)]
+    n, size = len(parts), {"start": 0, "windows": L + 1, "anchor": L // 2}
+    rows = pa.table(
+        {"doc": pa.array(range(n), pa.int64()), "text_hash": pa.array([0] * n, pa.int64())}
+        | {name: pa.array([x] * n, pa.int32()) for name, x in size.items()}
+        | {"gram": pa.array([i // 2 for i in range(n)], pa.int64()), "crowd": pa.array([2] * n, pa.int64()), "part": pa.array(parts, pa.binary())}
+    )
+    tracemalloc.start()
+    try:
+        found = sum(spans.num_rows for spans in repeats._sort_groups(L, iter(rows.to_batches(max_chunksize=1000))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == n
+    assert peak < 100_000_000
