@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirefeed.session import shared_dir
+from wirefeed.session import freeing_shuffles, shared_dir
 
 MAX_ROUNDS = 64
 
@@ -70,13 +70,8 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return (row[0], row[1])
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node that has an edge; ``component`` is the smallest node it reaches.
-
-    ``edges`` has ``src`` and ``dst`` of the same type; edges with a null end
-    and edges from a node to itself are ignored.
-    """
-    shared_dir(edges.sparkSession)
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Edges from every node to the smallest node of its component."""
     current = (
         edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
@@ -94,6 +89,18 @@ def component_labels(edges: DataFrame) -> DataFrame:
         current, seen = stepped, fingerprint
     else:
         raise RuntimeError("connected components did not converge")
+    return stepped
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that has an edge; ``component`` is the smallest node it reaches.
+
+    ``edges`` has ``src`` and ``dst`` of the same type; edges with a null end
+    and edges from a node to itself are ignored.
+    """
+    shared_dir(edges.sparkSession)
+    with freeing_shuffles(edges.sparkSession):
+        stepped = _contracted(edges)
     # Now every edge points from a node to its component's smallest node.
     centers = stepped.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return stepped.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(centers)
