@@ -32,3 +32,19 @@ def test_rows_without_a_match_are_not_moved(spark, scratch):
     places = sparse.join_few(rows, few, ["id"], "left_anti").groupBy(F.spark_partition_id().alias("task")).count().orderBy("task").collect()
     assert sum(p["count"] for p in places) == 99_000
     assert sum(p["count"] for p in places[-tasks:]) > 80_000
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_selected_rows_stay_in_place(spark, scratch, monkeypatch, words):
+    monkeypatch.setattr(sparse, "MAX_VALUE_WORDS", words)
+    # Half of all rows share one value, which a join would bring together in one task.
+    rows = spark.range(0, 40_000, 1, 4).select("id", F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).cast("long").alias("k"))
+    rows.write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows").withColumn("task", F.spark_partition_id())
+    few = spark.createDataFrame([(7,), (11,), (-5,)], "k long")
+    found = sparse.select_few(rows, few, "k")
+    assert found.columns == rows.columns
+    assert found.where(F.col("task") != F.spark_partition_id()).count() == 0
+    assert found.where("k IN (7, 11)").count() == 20_002
+    assert found.count() < 22_000
+    assert sparse.select_few(rows, few.limit(0), "k").count() == 0
