@@ -124,6 +124,21 @@ def test_missing_path_is_an_error(spark, scratch):
         scan_json_infer(spark, f"{scratch}/missing").collect()
 
 
+def test_arrays_with_whole_elements_on_a_line(spark, scratch):
+    from wirefeed.sources.files import scan_json_infer
+
+    os.makedirs(f"{scratch}/arrays")
+    for name, text in {
+        "a": '[{"a": [1], "b": "x]"},\n {"a": [], "b": ","}, {"a": null, "b": "["}\n]\n', "b": '[\n{"a": [2, 3]}\n,{"b": "y"}]', "c": "[]",
+    }.items():
+        with open(f"{scratch}/arrays/{name}.json", "w") as f:
+            f.write(text)
+    found, plain = (scan_json_infer(spark, f"{scratch}/arrays", whole_elements=w) for w in (True, False))
+    assert found.schema == plain.schema
+    assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+    assert found.count() == 5
+
+
 def test_values_that_formats_confuse(spark, scratch):
     import datetime as dt
 

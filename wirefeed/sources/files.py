@@ -9,16 +9,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wirefeed.sinks.files import JSON_LINES, LOSSLESS_CSV
 
 
-def scan_json_infer(spark: SparkSession, path: str, multi_line: bool = True, **opts) -> DataFrame:
+def scan_json_infer(
+    spark: SparkSession, path: str, multi_line: bool = True, whole_elements: bool = False, **opts
+) -> DataFrame:
     """Read JSON with an inferred schema; a top-level array gives one row per element.
 
-    Field names come out sorted.  A missing path raises.
+    Field names come out sorted.  A missing path raises.  Spark reads a file with
+    ``multi_line`` in one task.  Large arrays are read in many with
+    ``whole_elements``, which says that no element goes over the end of a line;
+    one that does comes out as a corrupt record.
     """
+    if whole_elements:
+        # Each line becomes an array of its own, without the comma or bracket at either end.
+        inside = F.regexp_replace("value", r"^\s*[\[,]?\s*|\s*[,\]]?\s*$", "")
+        arrays = spark.read.text(path).select(inside.alias("value")).where("value != ''").select(F.concat(F.lit("["), "value", F.lit("]")))
+        return spark.read.options(**opts).json(arrays.rdd.map(lambda row: row[0]))
     return spark.read.options(multiLine=str(multi_line).lower(), **opts).json(path)
 
 
